@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse import model as M
+from wardhouse.operators.profile import percent_of_total
 from wardhouse.sources import Sources
 
 
@@ -16,22 +17,6 @@ def _encounters(spark: SparkSession, root: str) -> tuple[Sources, DataFrame]:
     return src, M.encounter_model(src.encounters)
 
 
-def share_of_total(df: DataFrame, value: str, name: str = "share") -> DataFrame:
-    """value * 100 / total of all rows as decimal(5,2), half up; NULL when the total is 0 or NULL.
-
-    The total is one aggregate row joined back by a constant key: the grouped rows are never
-    moved into a single window partition.
-    """
-    total = df.agg(F.sum(value).alias("_total")).withColumn("_one", F.lit(1))
-    pct = F.try_divide(F.col(value).cast("decimal(38,6)") * 100, F.col("_total"))
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .withColumn(name, F.when(F.col("_total") != 0, F.round(pct, 2).cast("decimal(5,2)")))
-        .drop("_one", "_total")
-    )
-
-
 def total_cost(spark: SparkSession, root: str) -> DataFrame:
     """Total Cost: the sum of base encounter cost (not the claim) over all clean encounters."""
     _, enc = _encounters(spark, root)
@@ -61,7 +46,7 @@ def report_payer_share(
     if cities:
         enc = enc.where(F.col("City").isin(list(cities)))
     per_payer = enc.groupBy("PayerName").agg(F.sum("BaseEncounterCost").alias("total_cost"))
-    return share_of_total(per_payer, "total_cost").select("PayerName", "total_cost", "share")
+    return percent_of_total(per_payer, "total_cost", "share").select("PayerName", "total_cost", "share")
 
 
 def cascading_city_slicer(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -41,6 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own temporary one will do.
+        found = tempfile.mkdtemp(prefix="wardhouse-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

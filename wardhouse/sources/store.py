@@ -64,7 +64,9 @@ class TableStore:
         done = self.latest(name)
         version = 1 if done is None else done + 1
         target = self.path(name, version)
-        writer = df.write.mode("overwrite")
+        # A version folder is always written whole; static overwrite keeps the _SUCCESS marker
+        # at its root whatever the session's partition overwrite mode.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

@@ -135,3 +135,82 @@ def first_clinical_line(lines: DataFrame, date_col: str, take: list[str]) -> Dat
     ).where(F.col("encounter").isNotNull())
     best = ranked.groupBy("encounter").agg(F.min("_line").alias("_line"))
     return best.select("encounter", *[F.col(f"_line.{c}").alias(c) for c in take])
+
+
+# -- Reference SQL ---------------------------------------------------------------------------
+# The same model written as DuckDB SQL over tables registered under their source names. Tests
+# run each query's SQL next to its DataFrame plan and compare the results.
+
+_ISO = "'%Y-%m-%dT%H:%M:%SZ'"
+_US = "'%m/%d/%Y %I:%M:%S %p'"
+
+
+def event_time_sql(col: str) -> str:
+    return f"coalesce(try_strptime({col}, {_ISO}), try_strptime({col}, {_US}))"
+
+
+def money_sql(col: str) -> str:
+    return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(18,2))"
+
+
+# Common table expressions: clean encounters (``clean``) and the conformed model (``enc``).
+ENCOUNTER_MODEL_SQL = f"""
+raw_enc AS (
+    SELECT trim(id, ' ') AS id, start, stop, patient, organization, provider, payer, encounterclass,
+           code, description, base_encounter_cost, total_claim_cost, payer_coverage, reasoncode,
+           reasondescription
+    FROM encounters WHERE id IS NOT NULL),
+uniq_enc AS (SELECT DISTINCT * FROM raw_enc),
+clean AS (
+    SELECT * FROM uniq_enc
+    WHERE id IN (SELECT id FROM uniq_enc GROUP BY id HAVING count(*) = 1)),
+typed_enc AS (
+    SELECT id, trim(patient, ' ') AS patient, trim(organization, ' ') AS organization,
+           trim(provider, ' ') AS provider, trim(payer, ' ') AS payer,
+           lower(trim(encounterclass, ' ')) AS EncounterClass,
+           {event_time_sql('start')} AS start_time,
+           {event_time_sql('stop')} AS stop_time,
+           {money_sql('base_encounter_cost')} AS BaseEncounterCost,
+           {money_sql('total_claim_cost')} AS TotalClaimCost,
+           {money_sql('payer_coverage')} AS PayerCoverage
+    FROM clean),
+enc AS (
+    SELECT *,
+           CAST(year(start_time) AS INTEGER) AS Year,
+           CAST(quarter(start_time) AS INTEGER) AS Quarter,
+           CAST(month(start_time) AS INTEGER) AS Month,
+           CAST(day(start_time) AS INTEGER) AS Day,
+           CAST(strftime(start_time, '%Y%m%d') AS INTEGER) AS DateKey,
+           CAST(TotalClaimCost - PayerCoverage AS DECIMAL(18,2)) AS PatientResponsibility,
+           CAST(date_diff('hour', start_time, stop_time) AS INTEGER) AS Enc_Duration_Hours
+    FROM typed_enc)"""
+
+# Payer names by trimmed id (the last file line wins).
+PAYER_NAMES_SQL = """
+payer_names AS (
+    SELECT pid, name AS PayerName FROM (
+        SELECT trim(id, ' ') AS pid, name,
+               row_number() OVER (PARTITION BY trim(id, ' ') ORDER BY source_file DESC, line_no DESC) AS rn
+        FROM payers) WHERE rn = 1)"""
+
+# Encounters with their payer name ('Unknown' when NULL or unmatched).
+PAYER_NAME_SQL = PAYER_NAMES_SQL + """,
+enc_payer AS (
+    SELECT enc.*, coalesce(p.PayerName, 'Unknown') AS PayerName
+    FROM enc LEFT JOIN payer_names p ON enc.payer = p.pid)"""
+
+# Organization attributes by trimmed id and encounters with their organization (Unknown if none).
+ORGANIZATION_SQL = """
+org_attrs AS (
+    SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS OrgID, name AS OrgName, city AS City, state AS State
+    FROM organizations WHERE id IS NOT NULL
+    ORDER BY trim(id, ' '), name NULLS FIRST, city NULLS FIRST, state NULLS FIRST),
+enc_org AS (
+    SELECT enc.*, o.OrgID, coalesce(o.OrgName, 'Unknown') AS OrgName,
+           coalesce(o.City, 'Unknown') AS City, coalesce(o.State, 'Unknown') AS State
+    FROM enc LEFT JOIN org_attrs o ON enc.organization = o.OrgID)"""
+
+
+def with_ctes(*parts: str) -> str:
+    """A WITH clause joining CTE fragments."""
+    return "WITH " + ",".join(parts)

@@ -270,3 +270,90 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+
+_ENC = M.with_ctes(M.ENCOUNTER_MODEL_SQL)
+_ENC_PAYER = M.with_ctes(M.ENCOUNTER_MODEL_SQL, M.PAYER_NAME_SQL)
+_ENC_ORG = M.with_ctes(M.ENCOUNTER_MODEL_SQL, M.ORGANIZATION_SQL)
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _money_text_sql(col: str) -> str:
+    return f"CASE WHEN {col} = '' THEN CAST(0 AS DECIMAL(18,2)) ELSE CAST({col} AS DECIMAL(18,2)) END"
+
+
+def _valid_sql(col: str) -> str:
+    return f"({col} = '' OR regexp_full_match({col}, {_DECIMAL}))"
+
+
+PATIENT_UNCOVERED_DEBT_TOP_SQL = f"""{_ENC},
+per AS (SELECT patient, sum(PatientResponsibility) AS uncovered, count(*) AS encounters
+        FROM enc WHERE patient IS NOT NULL GROUP BY patient)
+SELECT CAST(row_number() OVER (ORDER BY uncovered DESC, patient) AS INTEGER) AS rank, patient, uncovered, encounters
+FROM per WHERE uncovered IS NOT NULL ORDER BY uncovered DESC, patient LIMIT 20"""
+
+MEDICATION_COST_BY_PAYER_SQL = f"""{M.with_ctes(M.PAYER_NAMES_SQL)},
+lines AS (
+    SELECT DISTINCT start, stop, patient, payer, encounter, code, description, base_cost, payer_coverage,
+           dispenses, totalcost, reasoncode, reasondescription FROM medications),
+valid AS (
+    SELECT trim(payer, ' ') AS payer, {_money_text_sql('totalcost')} AS total, {_money_text_sql('payer_coverage')} AS cov
+    FROM lines
+    WHERE {_valid_sql('base_cost')} AND {_valid_sql('payer_coverage')} AND {_valid_sql('totalcost')})
+SELECT coalesce(p.PayerName, 'Unknown') AS PayerName, count(*) AS lines, sum(total) AS total_cost,
+       sum(cov) AS covered, sum(total) - sum(cov) AS uncovered
+FROM valid LEFT JOIN payer_names p ON valid.payer = p.pid GROUP BY 1"""
+
+PROCEDURE_VOLUME_BY_ORGANIZATION_SQL = f"""{_ENC},
+lines AS (SELECT DISTINCT date, patient, encounter, code, description, base_cost, reasoncode, reasondescription
+          FROM procedures),
+valid AS (SELECT trim(encounter, ' ') AS enc_id, trim(patient, ' ') AS patient, {_money_text_sql('base_cost')} AS cost
+          FROM lines WHERE {_valid_sql('base_cost')}),
+orgs AS (SELECT DISTINCT trim(id, ' ') AS OrgID FROM organizations)
+SELECT o.OrgID, count(*) AS procedures, sum(cost) AS base_cost, count(DISTINCT v.patient) AS patients
+FROM valid v LEFT JOIN enc e ON v.enc_id = e.id LEFT JOIN orgs o ON e.organization = o.OrgID
+GROUP BY o.OrgID"""
+
+PAYER_STATISTICS_RECONCILIATION_SQL = f"""{_ENC},
+computed AS (SELECT payer AS PayerID, sum(PayerCoverage) AS computed_covered,
+                    sum(PatientResponsibility) AS computed_uncovered FROM enc WHERE payer IS NOT NULL GROUP BY 1)
+SELECT trim(id, ' ') AS PayerID, name AS PayerName,
+       CASE WHEN regexp_full_match(amount_covered, {_DECIMAL}) THEN CAST(amount_covered AS DECIMAL(18,2)) END AS published_covered,
+       CASE WHEN regexp_full_match(amount_uncovered, {_DECIMAL}) THEN CAST(amount_uncovered AS DECIMAL(18,2)) END AS published_uncovered,
+       computed_covered, computed_uncovered
+FROM payers LEFT JOIN computed ON trim(payers.id, ' ') = computed.PayerID"""
+
+ORGANIZATION_UTILIZATION_CHECK_SQL = f"""{_ENC},
+reported AS (SELECT trim(id, ' ') AS OrgID, max(utilization) AS reported FROM organizations WHERE id IS NOT NULL GROUP BY 1),
+counts AS (SELECT organization AS OrgID, count(*) AS encounters FROM enc WHERE organization IS NOT NULL GROUP BY 1)
+SELECT r.OrgID, reported, coalesce(encounters, 0) AS encounters, coalesce(encounters, 0) - reported AS difference
+FROM reported r LEFT JOIN counts USING (OrgID)"""
+
+COST_BY_AGE_BAND_SQL = f"""{_ENC},
+births AS (SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS pid, birthdate FROM patients
+           WHERE id IS NOT NULL ORDER BY trim(id, ' '), extracted_at DESC),
+aged AS (
+    SELECT e.*, year(start_time) - year(birthdate)
+               - CASE WHEN month(start_time) < month(birthdate)
+                        OR (month(start_time) = month(birthdate) AND day(start_time) < day(birthdate)) THEN 1 ELSE 0 END AS age
+    FROM enc e LEFT JOIN births b ON e.patient = b.pid)
+SELECT CASE WHEN age IS NULL OR age < 0 THEN 'Unknown' WHEN age <= 17 THEN '0-17' WHEN age <= 34 THEN '18-34'
+            WHEN age <= 49 THEN '35-49' WHEN age <= 64 THEN '50-64' ELSE '65+' END AS age_band,
+       sum(TotalClaimCost) AS claim_cost, count(DISTINCT patient) AS patients, count(*) AS encounters
+FROM aged GROUP BY 1"""
+
+COST_YEAR_OVER_YEAR_SQL = f"""{_ENC_ORG},
+per AS (SELECT State, Year, sum(TotalClaimCost) AS claim_cost FROM enc_org WHERE Year IS NOT NULL GROUP BY 1, 2)
+SELECT a.State, a.Year, a.claim_cost, b.claim_cost AS prev_claim_cost, a.claim_cost - b.claim_cost AS change
+FROM per a LEFT JOIN per b ON a.State = b.State AND a.Year = b.Year + 1"""
+
+COVID_MONTHLY_COST_IMPACT_SQL = f"""{_ENC},
+covid AS (SELECT DISTINCT trim(encounter, ' ') AS enc_id FROM conditions WHERE contains(lower(description), 'covid'))
+SELECT strftime(start_time, '%Y-%m') AS month,
+       count(*) FILTER (WHERE c.enc_id IS NOT NULL) AS covid_encounters,
+       sum(TotalClaimCost) FILTER (WHERE c.enc_id IS NOT NULL) AS covid_claim_cost,
+       count(*) FILTER (WHERE c.enc_id IS NULL) AS other_encounters,
+       sum(TotalClaimCost) FILTER (WHERE c.enc_id IS NULL) AS other_claim_cost
+FROM enc LEFT JOIN covid c ON enc.id = c.enc_id WHERE start_time IS NOT NULL GROUP BY 1"""

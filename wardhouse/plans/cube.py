@@ -120,3 +120,56 @@ def cube_payer_class_year(spark: SparkSession, root: str) -> DataFrame:
         F.sum("TotalClaimCost").alias("claim_cost"),
         F.count(F.lit(1)).alias("encounters"),
     ).select("grouping_id", *cols, "total_cost", "claim_cost", "encounters")
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+
+_ENC = M.with_ctes(M.ENCOUNTER_MODEL_SQL)
+_ENC_PAYER = M.with_ctes(M.ENCOUNTER_MODEL_SQL, M.PAYER_NAME_SQL)
+_ENC_ORG = M.with_ctes(M.ENCOUNTER_MODEL_SQL, M.ORGANIZATION_SQL)
+_MEASURES_SQL = "sum(BaseEncounterCost) AS total_cost, sum(TotalClaimCost) AS claim_cost, count(*) AS encounters"
+
+ROLLUP_CALENDAR_SQL = f"""{_ENC}
+SELECT CASE grouping(Year, Quarter, Month, Day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'quarter'
+            WHEN 7 THEN 'year' ELSE 'all' END AS level,
+       Year, Quarter, Month, Day, {_MEASURES_SQL}
+FROM enc GROUP BY ROLLUP (Year, Quarter, Month, Day)"""
+
+ROLLUP_LOCATION_SQL = f"""{_ENC_ORG}
+SELECT CASE grouping(State, City, OrgID, OrgName) WHEN 0 THEN 'org' WHEN 3 THEN 'city' WHEN 7 THEN 'state'
+            ELSE 'all' END AS level,
+       State, City, OrgID, OrgName, {_MEASURES_SQL}
+FROM enc_org GROUP BY GROUPING SETS ((State, City, OrgID, OrgName), (State, City), (State), ())"""
+
+DRILL_DOWN_MONTH_SQL = f"""{_ENC}
+SELECT Day, {_MEASURES_SQL} FROM enc WHERE Year = 2018 AND Quarter = 1 AND Month = 1 GROUP BY Day"""
+
+SLICE_PAYER_SQL = f"""{_ENC_PAYER}
+SELECT Year, {_MEASURES_SQL} FROM enc_payer WHERE PayerName = 'Medicaid' GROUP BY Year"""
+
+DICE_PAYER_COVID_SQL = f"""{_ENC_PAYER},
+chosen AS (
+    SELECT encounter, description FROM (
+        SELECT trim(encounter, ' ') AS encounter, description,
+               row_number() OVER (
+                   PARTITION BY trim(encounter, ' ')
+                   ORDER BY try_strptime(start, '%Y-%m-%d') IS NULL, try_strptime(start, '%Y-%m-%d'),
+                            trim(code, ' '), description) AS rn
+        FROM conditions WHERE encounter IS NOT NULL) WHERE rn = 1)
+SELECT {_MEASURES_SQL}
+FROM enc_payer JOIN chosen ON enc_payer.id = chosen.encounter
+WHERE PayerName = 'Medicaid' AND contains(lower(chosen.description), 'covid')"""
+
+PIVOT_PAYER_YEAR_SQL = f"""{_ENC_PAYER}
+SELECT PayerName,
+       sum(BaseEncounterCost) FILTER (WHERE Year < 2018) AS earlier,
+       sum(BaseEncounterCost) FILTER (WHERE Year = 2018) AS y2018,
+       sum(BaseEncounterCost) FILTER (WHERE Year = 2019) AS y2019,
+       sum(BaseEncounterCost) FILTER (WHERE Year = 2020) AS y2020,
+       sum(BaseEncounterCost) FILTER (WHERE Year IS NULL) AS unknown
+FROM enc_payer GROUP BY PayerName"""
+
+CUBE_PAYER_CLASS_YEAR_SQL = f"""{_ENC_PAYER}
+SELECT CAST(grouping(PayerName, EncounterClass, Year) AS INTEGER) AS grouping_id,
+       PayerName, EncounterClass, Year, {_MEASURES_SQL}
+FROM enc_payer GROUP BY CUBE (PayerName, EncounterClass, Year)"""

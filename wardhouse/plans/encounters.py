@@ -105,3 +105,42 @@ def approx_claim_cost_quantiles(spark: SparkSession, root: str, accuracy: int =
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+
+_ENC = M.with_ctes(M.ENCOUNTER_MODEL_SQL)
+
+PARSE_ENCOUNTER_TIMES_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)}
+SELECT c.id AS EncounterID, e.start_time, e.stop_time,
+       (c.start IS NULL OR e.start_time IS NOT NULL) AS start_valid,
+       (c.stop IS NULL OR e.stop_time IS NOT NULL) AS stop_valid
+FROM clean c JOIN enc e USING (id)"""
+
+ENCOUNTER_DURATION_SQL = f"""{_ENC}
+SELECT id AS EncounterID, Enc_Duration_Hours FROM enc"""
+
+PATIENT_RESPONSIBILITY_SQL = f"""{_ENC}
+SELECT id AS EncounterID, PatientResponsibility FROM enc"""
+
+DERIVE_DATE_KEY_SQL = f"""{_ENC}
+SELECT id AS EncounterID, DateKey FROM enc"""
+
+ENCOUNTER_DETAIL_SQL = f"""{_ENC}
+SELECT id AS EncounterID, BaseEncounterCost, TotalClaimCost, PayerCoverage, PatientResponsibility FROM enc"""
+
+DEDUPE_ENCOUNTERS_SQL = """
+WITH t AS (
+    SELECT trim(id, ' ') AS id, start, stop, patient, organization, provider, payer, encounterclass, code,
+           description, base_encounter_cost, total_claim_cost, payer_coverage, reasoncode, reasondescription
+    FROM encounters WHERE id IS NOT NULL),
+per_row AS (SELECT *, count(*) AS copies FROM t GROUP BY ALL)
+SELECT id, sum(copies)::BIGINT AS raw_rows, count(*) AS distinct_rows,
+       CASE WHEN count(*) > 1 THEN 'conflict' WHEN sum(copies) > 1 THEN 'repeated' ELSE 'single' END AS status
+FROM per_row GROUP BY id"""
+
+LENGTH_OF_STAY_BY_CLASS_SQL = f"""{_ENC}
+SELECT EncounterClass, count(*) AS encounters,
+       avg(epoch_us(stop_time) - epoch_us(start_time)) / 3600000000.0 AS avg_hours,
+       max(epoch_us(stop_time) - epoch_us(start_time)) / 3600000000.0 AS max_hours
+FROM enc WHERE stop_time >= start_time GROUP BY EncounterClass"""

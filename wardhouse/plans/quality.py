@@ -311,3 +311,88 @@ def condition_prevalence(spark: SparkSession, root: str) -> DataFrame:
         F.min(C.clinical_date("start")).alias("first_start"),
     )
     return last.join(stats, "code").select("code", "description", "patients", "lines", "first_start")
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_TABLES
+)
+
+PROFILE_COMPLETENESS_SQL = """
+SELECT count(*) AS total_records, count(id) AS non_null_ids, count(DISTINCT id) AS unique_patients,
+       count(*) FILTER (WHERE first IS NULL) AS missing_first_names,
+       count(*) FILTER (WHERE last IS NULL) AS missing_last_names,
+       count(*) FILTER (WHERE birthdate IS NULL) AS missing_birthdays
+FROM patients"""
+
+PROFILE_TEXT_LENGTH_SQL = " UNION ALL ".join(
+    f"""SELECT '{label}' AS table_name, CAST(max(length(rtrim(description, ' '))) AS INTEGER) AS max_description_length,
+       CAST(trunc(sum(length(rtrim(description, ' '))) / count(description)) AS INTEGER) AS avg_length FROM {t}"""
+    for t, label in TEXT_PROFILE_TABLES
+)
+
+PROFILE_BIRTHDATE_RANGE_SQL = """
+SELECT min(birthdate) AS oldest_patient, max(birthdate) AS youngest_patient, count(*) AS row_count,
+       count(*) FILTER (WHERE birthdate > DATE '2021-03-01') AS future_count
+FROM patients"""
+
+PROFILE_ENCOUNTER_COST_SQL = """
+SELECT min(base_encounter_cost) AS min_cost, max(base_encounter_cost) AS max_cost,
+       avg(base_encounter_cost) AS avg_cost
+FROM encounters"""
+
+GENDER_SHARE_SQL = """
+SELECT gender, count(*) AS count,
+       CAST(round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS DECIMAL(5,2)) AS percentage
+FROM patients GROUP BY gender"""
+
+RACE_FREQUENCY_SQL = """
+SELECT race, count(*) AS count FROM patients GROUP BY race ORDER BY count DESC, race ASC NULLS LAST"""
+
+DISTINCT_PROVIDERS_SQL = "SELECT count(DISTINCT provider) AS providers FROM encounters"
+
+DUPLICATE_KEYS_SQL = """
+SELECT * FROM (
+    SELECT 'encounters' AS table_name, id AS key, count(*) AS occurrences FROM encounters
+    WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+    UNION ALL
+    SELECT 'organizations', id, count(*) FROM organizations WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+ORDER BY occurrences DESC, table_name, key"""
+
+CHECK_HIERARCHY_SQL = """
+SELECT city, count(*) AS state_count FROM (
+    SELECT DISTINCT city, state FROM organizations WHERE city IS NOT NULL AND state IS NOT NULL)
+GROUP BY city HAVING count(*) > 1"""
+
+PROVIDER_KEY_MATCH_SQL = """
+SELECT count(*) AS matched_providers FROM (SELECT DISTINCT provider FROM encounters WHERE provider IS NOT NULL) e
+WHERE EXISTS (SELECT 1 FROM providers p WHERE trim(p.id, ' ') = trim(e.provider, ' '))"""
+
+COVID_FLAG_SQL = """
+SELECT description, CASE WHEN contains(lower(description), 'covid') THEN 'Yes' ELSE 'No' END AS IsCovidFlag
+FROM (SELECT DISTINCT description FROM conditions WHERE description IS NOT NULL)"""
+
+CONDITION_PREVALENCE_SQL = """
+WITH lines AS (SELECT DISTINCT start, stop, patient, encounter, code, description FROM conditions),
+last AS (
+    SELECT code, description FROM (
+        SELECT trim(code, ' ') AS code, description,
+               row_number() OVER (PARTITION BY trim(code, ' ') ORDER BY source_file DESC, line_no DESC) AS rn
+        FROM conditions) WHERE rn = 1),
+stats AS (
+    SELECT trim(code, ' ') AS code, count(DISTINCT trim(patient, ' ')) AS patients, count(*) AS lines,
+           min(coalesce(CAST(try_strptime(start, '%Y-%m-%d') AS DATE),
+                        CAST(coalesce(try_strptime(start, '%Y-%m-%dT%H:%M:%SZ'),
+                                      try_strptime(start, '%m/%d/%Y %I:%M:%S %p')) AS DATE))) AS first_start
+    FROM lines GROUP BY 1)
+SELECT last.code, last.description, patients, lines, first_start FROM last JOIN stats USING (code)"""
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{ct}.{cc}' AS relationship, count(*) AS checked_rows,
+       count(*) FILTER (WHERE p.k IS NULL) AS orphan_rows,
+       count(DISTINCT c.k) FILTER (WHERE p.k IS NULL) AS orphan_keys
+FROM (SELECT trim({cc}, ' ') AS k FROM {ct} WHERE trim({cc}, ' ') <> '') c
+LEFT JOIN (SELECT DISTINCT trim({pc}, ' ') AS k FROM {pt}) p ON c.k = p.k"""
+    for ct, cc, pt, pc in FOREIGN_KEYS
+)

@@ -174,3 +174,90 @@ def top_providers_by_patients(spark: SparkSession, root: str, k: int = 10) -> Da
     provs = src.providers.select(F.trim("id").alias("ProviderID"), "name").where(F.col("ProviderID").isNotNull())
     names = provs.groupBy("ProviderID").agg(F.min("name").alias("ProviderName"))
     return _top_by_patients(enc.withColumn("ProviderID", F.col("provider")), "ProviderID", names, "ProviderName", k)
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+
+_ENC = M.with_ctes(M.ENCOUNTER_MODEL_SQL)
+_ENC_PAYER = M.with_ctes(M.ENCOUNTER_MODEL_SQL, M.PAYER_NAME_SQL)
+_ENC_ORG = M.with_ctes(M.ENCOUNTER_MODEL_SQL, M.ORGANIZATION_SQL)
+
+TOTAL_COST_SQL = f"""{_ENC}
+SELECT sum(BaseEncounterCost) AS total_cost FROM enc"""
+
+REPORT_COST_MATRIX_SQL = f"""{_ENC_ORG}
+SELECT CAST(grouping(State, City, Year) AS INTEGER) AS grouping_id, State, City, Year,
+       sum(BaseEncounterCost) AS total_cost
+FROM enc_org GROUP BY GROUPING SETS ((State, City, Year), (State, Year), (Year), (State, City), (State), ())"""
+
+REPORT_PAYER_SHARE_SQL = f"""{_ENC_PAYER},
+per AS (SELECT PayerName, sum(BaseEncounterCost) AS total_cost FROM enc_payer GROUP BY PayerName)
+SELECT PayerName, total_cost,
+       CAST(round(CAST(total_cost AS DECIMAL(38,6)) * 100 / nullif(sum(total_cost) OVER (), 0), 2) AS DECIMAL(5,2)) AS share
+FROM per"""
+
+CASCADING_CITY_SLICER_SQL = """
+SELECT DISTINCT state AS State, city AS City FROM organizations
+WHERE state IN ('Massachusetts') AND city IS NOT NULL"""
+
+REPORT_TIME_DRILL_SQL = f"""{_ENC}
+SELECT CASE grouping(Year, Quarter, Month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' ELSE 'year' END AS level,
+       Year, Quarter, Month, sum(BaseEncounterCost) AS total_cost
+FROM enc GROUP BY GROUPING SETS ((Year), (Year, Quarter), (Year, Quarter, Month))"""
+
+REPORT_DRILL_THROUGH_SQL = f"""{_ENC_PAYER},
+latest AS (
+    SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS pid, first, last FROM patients
+    WHERE id IS NOT NULL ORDER BY trim(id, ' '), extracted_at DESC),
+cond AS (
+    SELECT encounter, description FROM (
+        SELECT trim(encounter, ' ') AS encounter, description,
+               row_number() OVER (PARTITION BY trim(encounter, ' ')
+                   ORDER BY try_strptime(start, '%Y-%m-%d') IS NULL, try_strptime(start, '%Y-%m-%d'),
+                            trim(code, ' '), description) AS rn
+        FROM conditions WHERE encounter IS NOT NULL) WHERE rn = 1),
+med AS (
+    SELECT encounter, description FROM (
+        SELECT trim(encounter, ' ') AS encounter, description,
+               row_number() OVER (PARTITION BY trim(encounter, ' ')
+                   ORDER BY {M.event_time_sql('start')} IS NULL, {M.event_time_sql('start')},
+                            trim(code, ' '), description) AS rn
+        FROM medications WHERE encounter IS NOT NULL) WHERE rn = 1)
+SELECT e.id AS EncounterID, l.first AS FirstName, l.last AS LastName, c.description AS Condition,
+       m.description AS Medication, e.BaseEncounterCost AS cost
+FROM enc_payer e LEFT JOIN latest l ON e.patient = l.pid
+LEFT JOIN cond c ON e.id = c.encounter LEFT JOIN med m ON e.id = m.encounter
+WHERE e.PayerName = 'Medicaid'"""
+
+COST_BY_ENCOUNTER_CLASS_SQL = f"""{_ENC}
+SELECT EncounterClass, sum(TotalClaimCost) AS claim_cost, sum(BaseEncounterCost) AS total_cost,
+       count(*) AS encounters
+FROM enc WHERE start_time >= TIMESTAMP '2020-03-01' AND start_time < TIMESTAMP '2021-01-01'
+GROUP BY EncounterClass"""
+
+PAYER_COVERAGE_GAP_SQL = f"""{_ENC_PAYER}
+SELECT PayerName, sum(TotalClaimCost) AS claim_cost, sum(PayerCoverage) AS covered,
+       sum(PatientResponsibility) AS uncovered,
+       CASE WHEN sum(TotalClaimCost) <> 0 THEN CAST(sum(PatientResponsibility) AS DOUBLE) / CAST(sum(TotalClaimCost) AS DOUBLE) END
+           AS uncovered_share
+FROM enc_payer GROUP BY PayerName"""
+
+TOP_ORGANIZATIONS_BY_PATIENTS_SQL = f"""{_ENC},
+names AS (SELECT trim(id, ' ') AS OrgID, min(name) AS OrgName FROM organizations WHERE id IS NOT NULL GROUP BY 1),
+per AS (
+    SELECT organization AS OrgID, count(DISTINCT patient) AS patients, count(*) AS encounters
+    FROM enc WHERE organization IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY patients DESC, encounters DESC, per.OrgID) AS INTEGER) AS rank,
+       per.OrgID, OrgName, patients, encounters
+FROM per JOIN names USING (OrgID)
+ORDER BY patients DESC, encounters DESC, per.OrgID LIMIT 10"""
+
+TOP_PROVIDERS_BY_PATIENTS_SQL = f"""{_ENC},
+names AS (SELECT trim(id, ' ') AS ProviderID, min(name) AS ProviderName FROM providers WHERE id IS NOT NULL GROUP BY 1),
+per AS (
+    SELECT provider AS ProviderID, count(DISTINCT patient) AS patients, count(*) AS encounters
+    FROM enc WHERE provider IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY patients DESC, encounters DESC, per.ProviderID) AS INTEGER) AS rank,
+       per.ProviderID, ProviderName, patients, encounters
+FROM per JOIN names USING (ProviderID)
+ORDER BY patients DESC, encounters DESC, per.ProviderID LIMIT 10"""

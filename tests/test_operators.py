@@ -117,3 +117,11 @@ def test_components_match_brute_force_with_chains_and_a_hot_value(spark):
     df = spark.createDataFrame(pairs, "node string, value string")
     got = {r.node: r.component for r in components_by_shared_values(df).collect()}
     assert got == _brute_components(pairs)
+
+
+def test_fingerprinted_clean_rows_tell_apart_rows_that_differ_only_in_nulls(spark):
+    rows = [("k", None, "x", "wide"), ("k", "x", None, "wide"), ("m", "a", "b", "t"), ("m", "a", "b", "t"), ("n", "a", "b", "t1"), ("n", "a", "b", "t2")]
+    df = spark.createDataFrame(rows, "id string, a string, b string, text string")
+    got = sorted(tuple(r) for r in clean_rows(df, "id", ["id", "a"]).collect())
+    assert got == [("m", "a")]
+    assert sorted(tuple(r) for r in clean_rows(df, "id").collect()) == [("m", "a", "b", "t")]

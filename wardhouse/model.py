@@ -14,9 +14,28 @@ from wardhouse.operators.dedupe import clean_rows, last_row_wins, trim_keys
 UNKNOWN = "Unknown"
 
 
-def clean_encounters(encounters: DataFrame) -> DataFrame:
-    """Encounters with trimmed ids, identical rows once, and ids whose rows differ left out."""
-    return clean_rows(encounters, "id")
+# Raw encounter columns the conformed model uses; the long free-text columns are left behind.
+MODEL_COLUMNS = [
+    "id",
+    "start",
+    "stop",
+    "patient",
+    "organization",
+    "provider",
+    "payer",
+    "encounterclass",
+    "base_encounter_cost",
+    "total_claim_cost",
+    "payer_coverage",
+]
+
+
+def clean_encounters(encounters: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Encounters with trimmed ids, identical rows once, and ids whose rows differ left out.
+
+    With ``carry`` only those columns are kept (rows are still compared on all columns).
+    """
+    return clean_rows(encounters, "id", carry)
 
 
 def conform_encounters(clean: DataFrame) -> DataFrame:
@@ -52,8 +71,11 @@ def conform_encounters(clean: DataFrame) -> DataFrame:
 
 
 def encounter_model(encounters: DataFrame) -> DataFrame:
-    """Clean and conformed encounters: the base of every cube and report query."""
-    return conform_encounters(clean_encounters(encounters))
+    """Clean and conformed encounters: the base of every cube and report query.
+
+    Only the columns the model needs cross the de-duplication shuffles (see ``clean_rows``).
+    """
+    return conform_encounters(clean_encounters(encounters, MODEL_COLUMNS))
 
 
 def payer_names(payers: DataFrame) -> DataFrame:

@@ -32,18 +32,48 @@ def key_status(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def clean_rows(df: DataFrame, key: str) -> DataFrame:
+def row_fingerprint(cols: list[str]) -> list[Column]:
+    """Two independent 64-bit hashes of whole rows: a 128-bit fingerprint of their contents.
+
+    Spark's hash skips NULL values, so each column also contributes its NULL flag; otherwise rows
+    that differ only in which column is NULL would hash alike.
+    """
+    values = [v for c in cols for v in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*values), F.xxhash64(F.lit("wardhouse"), *values)]
+
+
+def clean_rows(df: DataFrame, key: str, carry: list[str] | None = None) -> DataFrame:
     """One row per clean key: key trimmed, identical rows once, keys whose rows differ left out.
 
-    Copies are removed by an aggregate over whole rows (combined map-side, balanced because rows
-    spread over all columns); contents per key are counted by a second, map-side combined
-    aggregate; and a semi join keeps the keys with one content. No step gathers all rows of one
-    key into a single task, so a hot key cannot stall the job (AQE splits skewed join partitions).
+    A single aggregate on the key keeps, per key, the smallest and the largest row: the key is
+    clean exactly when the two are equal, and then either one is its row. The aggregate combines
+    map-side, so each task sends one partial row per key through the one shuffle, and a key
+    holding a large share of all rows costs no more than any other.
+
+    With ``carry``, only those columns travel through the shuffle: rows are compared through a
+    128-bit fingerprint of all their columns (two independent 64-bit hashes) instead of in full,
+    so wide text a query does not use is never shuffled. Two different rows of one key would have
+    to collide in both hashes to be taken as copies.
     """
     trimmed = trim_keys(df, key).where(F.col(key).isNotNull())
-    distinct = trimmed.dropDuplicates()
-    single = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_contents")).where(F.col("_contents") == 1)
-    return distinct.join(single.select(key), key, "left_semi")
+    if carry is None:
+        values = [c for c in trimmed.columns if c != key]
+        row = F.struct(*[F.col(c) for c in values])
+        per_key = trimmed.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        same = F.col("_lo").eqNullSafe(F.col("_hi"))
+        return per_key.where(same).select(key, *[F.col(f"_lo.{c}").alias(c) for c in values])
+    values = [c for c in carry if c != key]
+    fp1, fp2 = row_fingerprint(trimmed.columns)
+    narrow = trimmed.select(key, *values, fp1.alias("_fp1"), fp2.alias("_fp2"))
+    per_key = narrow.groupBy(key).agg(
+        F.min("_fp1").alias("_lo1"),
+        F.max("_fp1").alias("_hi1"),
+        F.min("_fp2").alias("_lo2"),
+        F.max("_fp2").alias("_hi2"),
+        F.min(F.struct(*[F.col(c) for c in values])).alias("_row"),
+    )
+    same = (F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))
+    return per_key.where(same).select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:

@@ -60,7 +60,9 @@ def procedure_volume_by_organization(spark: SparkSession, root: str) -> DataFram
     procs = procs.select(
         F.trim("encounter").alias("_enc"), F.trim("patient").alias("_patient"), C.money_text("base_cost").alias("_cost")
     )
-    enc = M.clean_encounters(src.encounters).select(F.col("id").alias("_enc"), F.trim("organization").alias("_org"))
+    enc = M.clean_encounters(src.encounters, ["id", "organization"]).select(
+        F.col("id").alias("_enc"), F.trim("organization").alias("_org")
+    )
     orgs = src.organizations.select(F.trim("id").alias("OrgID")).distinct()
     placed = procs.join(enc, "_enc", "left").join(orgs, F.col("_org") == F.col("OrgID"), "left")
     return placed.groupBy("OrgID").agg(
@@ -94,7 +96,7 @@ def organization_utilization_check(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     orgs = src.organizations.select(F.trim("id").alias("OrgID"), "utilization").where(F.col("OrgID").isNotNull())
     reported = orgs.groupBy("OrgID").agg(F.max("utilization").alias("reported"))
-    enc = M.clean_encounters(src.encounters).select(F.trim("organization").alias("OrgID"))
+    enc = M.clean_encounters(src.encounters, ["id", "organization"]).select(F.trim("organization").alias("OrgID"))
     counts = enc.where(F.col("OrgID").isNotNull()).groupBy("OrgID").agg(F.count(F.lit(1)).alias("encounters"))
     out = reported.join(counts, "OrgID", "left").withColumn("encounters", F.coalesce("encounters", F.lit(0)).cast("long"))
     return out.withColumn("difference", F.col("encounters") - F.col("reported")).select(

@@ -14,7 +14,7 @@ from wardhouse.sources import Sources, TableStore
 
 def parse_encounter_times(spark: SparkSession, root: str) -> DataFrame:
     """Start and stop text as timestamps, with flags for non-NULL text that did not convert."""
-    enc = M.clean_encounters(Sources(spark, root).encounters)
+    enc = M.clean_encounters(Sources(spark, root).encounters, ["id", "start", "stop"])
     start, stop = C.event_time("start"), C.event_time("stop")
     return enc.select(
         F.col("id").alias("EncounterID"),
@@ -89,7 +89,7 @@ def approx_claim_cost_quantiles(spark: SparkSession, root: str, accuracy: int =
     so a class holding most encounters costs no more than the others; its rank error is at most
     1/accuracy of the class size.
     """
-    enc = M.clean_encounters(Sources(spark, root).encounters)
+    enc = M.clean_encounters(Sources(spark, root).encounters, ["id", "encounterclass", "total_claim_cost"])
     claims = enc.select(C.encounter_class("encounterclass").alias("EncounterClass"), "total_claim_cost").where(
         F.col("total_claim_cost").isNotNull()
     )

@@ -282,7 +282,9 @@ def lookup_current_patient(spark: SparkSession, root: str, warehouse_dir: str |
     """Each clean encounter's patient resolved to the current Type 2 version."""
     src = Sources(spark, root)
     dim = W.load_patient_dim(_store(spark, warehouse_dir), src.patients).where(F.col("IsCurrent"))
-    enc = M.clean_encounters(src.encounters).select(F.col("id").alias("EncounterID"), F.trim("patient").alias("_p"))
+    enc = M.clean_encounters(src.encounters, ["id", "patient"]).select(
+        F.col("id").alias("EncounterID"), F.trim("patient").alias("_p")
+    )
     cur = dim.select(
         F.col("PatientID"), F.col("Address").alias("CurrentAddress"), F.col("LastName").alias("CurrentLastName")
     )
@@ -321,7 +323,7 @@ def patient_version_audit(spark: SparkSession, root: str, warehouse_dir: str | N
 def attach_clinical_keys(spark: SparkSession, root: str) -> DataFrame:
     """One condition, medication and procedure code per clean encounter."""
     src = Sources(spark, root)
-    ids = M.clean_encounters(src.encounters).select(F.col("id").alias("EncounterID"))
+    ids = M.clean_encounters(src.encounters, ["id"]).select(F.col("id").alias("EncounterID"))
     return W.clinical_keys(ids, src.conditions, src.medications, src.procedures)
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wardhouse.plans import analytics, cube, encounters, quality, reports
+from wardhouse.plans import analytics, cube, encounters, loads, quality, reports
 from wardhouse.sources import SOURCE_TABLES
 
 PAIRS = {
@@ -59,6 +59,15 @@ PAIRS = {
     "cost_by_age_band": (analytics.cost_by_age_band, analytics.COST_BY_AGE_BAND_SQL),
     "cost_year_over_year": (analytics.cost_year_over_year, analytics.COST_YEAR_OVER_YEAR_SQL),
     "covid_monthly_cost_impact": (analytics.covid_monthly_cost_impact, analytics.COVID_MONTHLY_COST_IMPACT_SQL),
+    "approx_top_medications": (analytics.approx_top_medications, analytics.APPROX_TOP_MEDICATIONS_SQL),
+    "check_primary_keys": (quality.check_primary_keys, quality.CHECK_PRIMARY_KEYS_SQL),
+    "quarantine_invalid_rows": (quality.quarantine_invalid_rows, quality.QUARANTINE_INVALID_ROWS_SQL),
+    "attach_clinical_keys": (loads.attach_clinical_keys, loads.ATTACH_CLINICAL_KEYS_SQL),
+    "assign_surrogate_keys": (loads.assign_surrogate_keys, loads.ASSIGN_SURROGATE_KEYS_SQL),
+    "new_dimension_keys": (loads.new_dimension_keys, loads.NEW_DIMENSION_KEYS_SQL),
+    "existing_dimension_keys": (loads.existing_dimension_keys, loads.EXISTING_DIMENSION_KEYS_SQL),
+    "lookup_current_patient": (loads.lookup_current_patient, loads.LOOKUP_CURRENT_PATIENT_SQL),
+    "patient_version_audit": (loads.patient_version_audit, loads.PATIENT_VERSION_AUDIT_SQL),
 }
 
 

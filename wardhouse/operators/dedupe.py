@@ -17,11 +17,13 @@ def key_status(df: DataFrame, key: str) -> DataFrame:
     """Per trimmed non-NULL key: raw rows, distinct row contents and a status.
 
     ``single`` is one row, ``repeated`` several identical rows, ``conflict`` rows that differ.
-    Both steps are aggregates that combine map-side, so a key holding a large share of all rows
-    still reaches each reducer as one partial row per task.
+    Rows are compared through their 128-bit fingerprint (see :func:`row_fingerprint`), so only
+    the key and two longs cross the shuffles. Both steps are aggregates that combine map-side, so
+    a key holding a large share of all rows reaches each reducer as one partial row per task.
     """
     trimmed = trim_keys(df, key).where(F.col(key).isNotNull())
-    per_row = trimmed.groupBy(*trimmed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fp1, fp2 = row_fingerprint(trimmed.columns)
+    per_row = trimmed.groupBy(key, fp1.alias("_fp1"), fp2.alias("_fp2")).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(key)
         .agg(F.sum("_copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conform import text_length
+from wardhouse.operators.dedupe import row_fingerprint
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -87,8 +88,9 @@ def numeric_profile(df: DataFrame, col: str) -> DataFrame:
 def key_profile(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """Rows, NULL keys, distinct keys, keys on several rows and keys whose rows differ.
 
-    Keys are trimmed. Two map-side combined aggregates: whole rows with their copy counts, then
-    contents and rows per key; the totals are one more aggregate over that per-key table.
+    Keys are trimmed. Two map-side combined aggregates: row fingerprints with their copy counts,
+    then contents and rows per key; the totals are one more aggregate over that per-key table.
+    Rows are compared through 128-bit fingerprints, so wide text never crosses a shuffle.
     """
     trimmed = df.withColumns({k: F.trim(k) for k in keys if dict(df.dtypes)[k] == "string"})
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -96,7 +98,12 @@ def key_profile(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(has_null).alias("null_keys"),
     )
-    rows = trimmed.where(~has_null).groupBy(*trimmed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fp1, fp2 = row_fingerprint(trimmed.columns)
+    rows = (
+        trimmed.where(~has_null)
+        .groupBy(*keys, fp1.alias("_fp1"), fp2.alias("_fp2"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     per_key = rows.groupBy(*keys).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_contents"))
     key_totals = per_key.agg(
         F.count(F.lit(1)).alias("distinct_keys"),

@@ -359,3 +359,8 @@ SELECT strftime(start_time, '%Y-%m') AS month,
        count(*) FILTER (WHERE c.enc_id IS NULL) AS other_encounters,
        sum(TotalClaimCost) FILTER (WHERE c.enc_id IS NULL) AS other_claim_cost
 FROM enc LEFT JOIN covid c ON enc.id = c.enc_id WHERE start_time IS NOT NULL GROUP BY 1"""
+
+APPROX_TOP_MEDICATIONS_SQL = """
+WITH c AS (SELECT trim(code, ' ') AS code, CAST(count(*) AS DOUBLE) AS n FROM medications GROUP BY 1),
+t AS (SELECT CAST(count(*) AS DOUBLE) AS total FROM medications)
+SELECT code, n AS approx_lines, n / total AS share FROM c, t WHERE n / total >= 0.01"""

@@ -351,3 +351,56 @@ def existing_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     return existing_keys(_extract_ids(patients, F.max), _extract_ids(patients, F.min), "id")
 
 
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+
+
+def _first_line_sql(table: str, date_col: str, value: str) -> str:
+    when = f"coalesce({M.event_time_sql(date_col)}, try_strptime({date_col}, '%Y-%m-%d'))"
+    return f"""SELECT encounter, {value} FROM (
+        SELECT trim(encounter, ' ') AS encounter, trim(code, ' ') AS {value},
+               row_number() OVER (PARTITION BY trim(encounter, ' ') ORDER BY {when} IS NULL, {when}, trim(code, ' ')) AS rn
+        FROM {table} WHERE encounter IS NOT NULL) WHERE rn = 1"""
+
+
+ATTACH_CLINICAL_KEYS_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
+cond AS ({_first_line_sql("conditions", "start", "ConditionCode")}),
+med AS ({_first_line_sql("medications", "start", "MedicationID")}),
+proc AS ({_first_line_sql("procedures", "date", "ProcedureCode")})
+SELECT clean.id AS EncounterID, ConditionCode, MedicationID, ProcedureCode
+FROM clean LEFT JOIN cond ON clean.id = cond.encounter LEFT JOIN med ON clean.id = med.encounter
+LEFT JOIN proc ON clean.id = proc.encounter"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS EncounterSK
+FROM (SELECT DISTINCT trim(id, ' ') AS id FROM encounters WHERE id IS NOT NULL)"""
+
+_EXTRACT_IDS_SQL = """(SELECT DISTINCT trim(id, ' ') AS id FROM patients
+     WHERE id IS NOT NULL AND extracted_at = (SELECT {pick}(extracted_at) FROM patients))"""
+
+NEW_DIMENSION_KEYS_SQL = f"""
+SELECT id FROM {_EXTRACT_IDS_SQL.format(pick="max")}
+EXCEPT SELECT id FROM {_EXTRACT_IDS_SQL.format(pick="min")}"""
+
+EXISTING_DIMENSION_KEYS_SQL = f"""
+SELECT id FROM {_EXTRACT_IDS_SQL.format(pick="max")}
+INTERSECT SELECT id FROM {_EXTRACT_IDS_SQL.format(pick="min")}"""
+
+_LATEST_PATIENT_SQL = """latest AS (
+    SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS pid, address, last FROM patients
+    WHERE id IS NOT NULL ORDER BY trim(id, ' '), extracted_at DESC)"""
+
+LOOKUP_CURRENT_PATIENT_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL, _LATEST_PATIENT_SQL)}
+SELECT enc.id AS EncounterID, l.pid AS PatientID, l.address AS CurrentAddress, l.last AS CurrentLastName
+FROM enc LEFT JOIN latest l ON enc.patient = l.pid"""
+
+PATIENT_VERSION_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT trim(id, ' ') AS pid, extracted_at, address FROM patients WHERE id IS NOT NULL),
+l AS (SELECT *, lag(address) OVER (PARTITION BY pid ORDER BY extracted_at) AS prev,
+             row_number() OVER (PARTITION BY pid ORDER BY extracted_at) AS rn FROM p)
+SELECT pid AS PatientID,
+       1 + count(*) FILTER (WHERE rn > 1 AND prev IS DISTINCT FROM address) AS versions,
+       CAST(1 AS BIGINT) AS current_versions, CAST(0 AS BIGINT) AS overlaps,
+       arg_max(address, extracted_at) AS current_address
+FROM l GROUP BY pid"""

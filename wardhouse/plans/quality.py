@@ -228,10 +228,9 @@ def _too_long(col: str) -> object:
 
 def invalid_values(src: Sources) -> DataFrame:
     """Every bad value of the staged sources: unreadable times, non-numeric money, over-long text."""
-    enc = src.encounters.dropDuplicates()
     parts = [
         _bad_values(
-            enc,
+            src.encounters,
             "encounters",
             F.trim("id"),
             [
@@ -240,7 +239,7 @@ def invalid_values(src: Sources) -> DataFrame:
                 ("description", "too_long", _too_long("description")),
             ],
             positioned=False,
-        ).dropDuplicates(),
+        ).dropDuplicates(),  # repeated rows report once; only the few bad values are compared
         _bad_values(
             src.medications,
             "medications",
@@ -396,3 +395,72 @@ FROM (SELECT trim({cc}, ' ') AS k FROM {ct} WHERE trim({cc}, ' ') <> '') c
 LEFT JOIN (SELECT DISTINCT trim({pc}, ' ') AS k FROM {pt}) p ON c.k = p.k"""
     for ct, cc, pt, pc in FOREIGN_KEYS
 )
+
+
+def _key_profile_sql(table: str, keys: list[str]) -> str:
+    from wardhouse.sources import SOURCE_SCHEMAS
+
+    fields = SOURCE_SCHEMAS[table].fields
+    key_exprs = [f"trim({k}, ' ') AS k_{k}" if dict((f.name, f.dataType.simpleString()) for f in fields)[k] == "string" else f"{k} AS k_{k}" for k in keys]
+    others = [f.name for f in fields if f.name not in keys]
+    null_test = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_names = ", ".join(f"k_{k}" for k in keys)
+    return f"""SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM {table}) AS row_count,
+       (SELECT count(*) FROM {table} WHERE {null_test}) AS null_keys,
+       count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n_rows >= 2) AS shared_keys,
+       count(*) FILTER (WHERE n_contents >= 2) AS conflicting_keys
+FROM (SELECT {key_names}, sum(copies) AS n_rows, count(*) AS n_contents FROM (
+        SELECT {", ".join(key_exprs)}, {", ".join(others)}, count(*) AS copies
+        FROM {table} WHERE NOT ({null_test}) GROUP BY ALL) GROUP BY {key_names})"""
+
+
+CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(_key_profile_sql(t, k) for t, k in PRIMARY_KEYS.items())
+
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+_FEED_TIME_SQL = (
+    "coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S.%g'), try_strptime({c}, '%m/%d/%Y %I:%M:%S %p'))"
+)
+
+
+def _bad_sql(table: str, record: str, positioned: bool, column: str, reason: str, failed: str, distinct: bool = False) -> str:
+    position = "source_file, line_no" if positioned else "CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS BIGINT) AS line_no"
+    return (
+        f"SELECT {'DISTINCT ' if distinct else ''}'{table}' AS table_name, {record} AS record, {position}, "
+        f"'{column}' AS column_name, '{reason}' AS reason, {column} AS bad_value FROM {table} WHERE {failed}"
+    )
+
+
+def _bad_money_sql(col: str) -> str:
+    return f"{col} IS NOT NULL AND NOT ({col} = '' OR regexp_full_match({col}, {_DECIMAL_SQL}))"
+
+
+def _enc_time_bad_sql(col: str) -> str:
+    from wardhouse.model import event_time_sql
+
+    return f"{col} IS NOT NULL AND {event_time_sql(col)} IS NULL"
+
+
+QUARANTINE_INVALID_ROWS_SQL = " UNION ALL ".join(
+    [
+        _bad_sql("encounters", "trim(id, ' ')", False, "start", "bad_time", _enc_time_bad_sql("start"), True),
+        _bad_sql("encounters", "trim(id, ' ')", False, "stop", "bad_time", _enc_time_bad_sql("stop"), True),
+        _bad_sql("encounters", "trim(id, ' ')", False, "description", "too_long", "length(description) > 1000", True),
+        *[
+            _bad_sql("medications", "CAST(NULL AS VARCHAR)", True, c, "bad_money", _bad_money_sql(c))
+            for c in ("base_cost", "payer_coverage", "totalcost")
+        ],
+        _bad_sql("medications", "CAST(NULL AS VARCHAR)", True, "description", "too_long", "length(description) > 1000"),
+        _bad_sql("procedures", "CAST(NULL AS VARCHAR)", True, "base_cost", "bad_money", _bad_money_sql("base_cost")),
+        _bad_sql("procedures", "CAST(NULL AS VARCHAR)", True, "description", "too_long", "length(description) > 1000"),
+        _bad_sql(
+            "completions",
+            "CAST(NULL AS VARCHAR)",
+            True,
+            "accm_txn_complete_time",
+            "bad_time",
+            "accm_txn_complete_time IS NOT NULL AND " + _FEED_TIME_SQL.format(c="accm_txn_complete_time") + " IS NULL",
+        ),
+    ]
+)

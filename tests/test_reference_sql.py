@@ -11,6 +11,7 @@ import pytest
 
 from wardhouse.plans import analytics, cube, encounters, loads, quality, reports
 from wardhouse.sources import SOURCE_TABLES
+from wardhouse.streaming import jobs
 
 PAIRS = {
     "rollup_calendar": (cube.rollup_calendar, cube.ROLLUP_CALENDAR_SQL),
@@ -68,6 +69,24 @@ PAIRS = {
     "existing_dimension_keys": (loads.existing_dimension_keys, loads.EXISTING_DIMENSION_KEYS_SQL),
     "lookup_current_patient": (loads.lookup_current_patient, loads.LOOKUP_CURRENT_PATIENT_SQL),
     "patient_version_audit": (loads.patient_version_audit, loads.PATIENT_VERSION_AUDIT_SQL),
+    "load_encounter_fact": (loads.load_encounter_fact, loads.LOAD_ENCOUNTER_FACT_SQL),
+    "apply_encounter_completions": (loads.apply_encounter_completions, loads.APPLY_ENCOUNTER_COMPLETIONS_SQL),
+    "computed_process_hours": (loads.computed_process_hours, loads.COMPUTED_PROCESS_HOURS_SQL),
+    "open_encounters": (loads.open_encounters, loads.OPEN_ENCOUNTERS_SQL),
+    "completion_latency_buckets": (loads.completion_latency_buckets, loads.COMPLETION_LATENCY_BUCKETS_SQL),
+    "build_cube_summary": (loads.build_cube_summary, loads.BUILD_CUBE_SUMMARY_SQL),
+    "evolve_fact_columns": (loads.evolve_fact_columns, loads.EVOLVE_FACT_COLUMNS_SQL),
+    "load_condition_dimension": (loads.load_condition_dimension, loads.LOAD_CONDITION_DIMENSION_SQL),
+    "load_medication_dimension": (loads.load_medication_dimension, loads.LOAD_MEDICATION_DIMENSION_SQL),
+    "load_procedure_dimension": (loads.load_procedure_dimension, loads.LOAD_PROCEDURE_DIMENSION_SQL),
+    "load_payer_dimension": (loads.load_payer_dimension, loads.LOAD_PAYER_DIMENSION_SQL),
+    "load_organization_dimension": (loads.load_organization_dimension, loads.LOAD_ORGANIZATION_DIMENSION_SQL),
+    "load_provider_dimension": (loads.load_provider_dimension, loads.LOAD_PROVIDER_DIMENSION_SQL),
+    "delete_organization_rows": (loads.delete_organization_rows, loads.DELETE_ORGANIZATION_ROWS_SQL),
+    "stream_daily_org_cost": (jobs.stream_daily_org_cost, jobs.STREAM_DAILY_ORG_COST_SQL),
+    "stream_encounter_fact_append": (jobs.stream_encounter_fact_append, jobs.STREAM_ENCOUNTER_FACT_APPEND_SQL),
+    "stream_completions_into_fact": (jobs.stream_completions_into_fact, jobs.STREAM_COMPLETIONS_INTO_FACT_SQL),
+    "ingest_clinical_files_stream": (jobs.ingest_clinical_files_stream, jobs.INGEST_CLINICAL_FILES_STREAM_SQL),
 }
 
 

@@ -404,3 +404,125 @@ SELECT pid AS PatientID,
        CAST(1 AS BIGINT) AS current_versions, CAST(0 AS BIGINT) AS overlaps,
        arg_max(address, extracted_at) AS current_address
 FROM l GROUP BY pid"""
+
+_AS_OF_SQL = f"TIMESTAMP '{AS_OF:%Y-%m-%d %H:%M:%S}'"
+_FEED_SQL = "coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S.%g'), try_strptime({c}, '%m/%d/%Y %I:%M:%S %p'))"
+
+# The loaded fact with business keys (``fact``) and the winning completion per id (``win``).
+FACT_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
+pats AS (SELECT DISTINCT trim(id, ' ') AS k FROM patients WHERE id IS NOT NULL),
+pays AS (SELECT DISTINCT trim(id, ' ') AS k FROM payers WHERE id IS NOT NULL),
+provs AS (SELECT DISTINCT trim(id, ' ') AS k FROM providers WHERE id IS NOT NULL),
+orgs AS (SELECT DISTINCT trim(id, ' ') AS k FROM organizations WHERE id IS NOT NULL),
+cond AS ({_first_line_sql("conditions", "start", "ConditionCode")}),
+med AS ({_first_line_sql("medications", "start", "MedicationID")}),
+proc AS ({_first_line_sql("procedures", "date", "ProcedureCode")}),
+fact AS (
+    SELECT enc.id AS EncounterID, pats.k AS PatientID, pays.k AS PayerID, provs.k AS ProviderID, orgs.k AS OrgID,
+           ConditionCode, MedicationID, ProcedureCode, DateKey, EncounterClass, BaseEncounterCost, TotalClaimCost,
+           PayerCoverage, PatientResponsibility, Enc_Duration_Hours, {_AS_OF_SQL} AS accm_txn_create_time
+    FROM enc LEFT JOIN pats ON enc.patient = pats.k LEFT JOIN pays ON enc.payer = pays.k
+    LEFT JOIN provs ON enc.provider = provs.k LEFT JOIN orgs ON enc.organization = orgs.k
+    LEFT JOIN cond ON enc.id = cond.encounter LEFT JOIN med ON enc.id = med.encounter
+    LEFT JOIN proc ON enc.id = proc.encounter),
+feed AS (
+    SELECT trim(txn_id, ' ') AS txn_id, {_FEED_SQL.format(c="accm_txn_complete_time")} AS t, source_file, line_no
+    FROM completions WHERE txn_id IS NOT NULL),
+win AS (
+    SELECT txn_id, t FROM (
+        SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY source_file DESC, line_no DESC) AS rn
+        FROM feed WHERE t IS NOT NULL) WHERE rn = 1),
+done AS (
+    SELECT fact.*, win.t AS accm_txn_complete_time,
+           CAST(date_diff('hour', fact.accm_txn_create_time, win.t) AS INTEGER) AS txn_process_time_hours
+    FROM fact LEFT JOIN win ON fact.EncounterID = win.txn_id)"""
+
+LOAD_ENCOUNTER_FACT_SQL = f"""{FACT_SQL}
+SELECT *, CAST(NULL AS TIMESTAMP) AS accm_txn_complete_time, CAST(NULL AS INTEGER) AS txn_process_time_hours
+FROM fact"""
+
+APPLY_ENCOUNTER_COMPLETIONS_SQL = f"""{FACT_SQL}
+SELECT EncounterID, accm_txn_create_time, accm_txn_complete_time, txn_process_time_hours FROM done"""
+
+COMPUTED_PROCESS_HOURS_SQL = f"""{FACT_SQL}
+SELECT EncounterID, txn_process_time_hours FROM done"""
+
+OPEN_ENCOUNTERS_SQL = f"""{FACT_SQL}
+SELECT EncounterID, EncounterClass, DateKey FROM done WHERE accm_txn_complete_time IS NULL"""
+
+COMPLETION_LATENCY_BUCKETS_SQL = f"""{FACT_SQL}
+SELECT CASE WHEN txn_process_time_hours < 0 THEN 'negative' WHEN txn_process_time_hours <= 24 THEN '0-24'
+            WHEN txn_process_time_hours <= 72 THEN '25-72' WHEN txn_process_time_hours <= 720 THEN '73-720'
+            ELSE 'over 720' END AS bucket,
+       count(*) AS encounters, avg(txn_process_time_hours) AS avg_hours
+FROM done WHERE txn_process_time_hours IS NOT NULL GROUP BY 1"""
+
+BUILD_CUBE_SUMMARY_SQL = f"""{FACT_SQL}
+SELECT DateKey, PayerID, OrgID, EncounterClass, sum(BaseEncounterCost) AS BaseEncounterCost,
+       sum(TotalClaimCost) AS TotalClaimCost, sum(PayerCoverage) AS PayerCoverage,
+       sum(PatientResponsibility) AS PatientResponsibility,
+       CAST(sum(txn_process_time_hours) AS BIGINT) AS txn_process_time_hours, count(*) AS encounters
+FROM done GROUP BY DateKey, PayerID, OrgID, EncounterClass"""
+
+EVOLVE_FACT_COLUMNS_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)}
+SELECT id AS EncounterID, CAST(NULL AS TIMESTAMP) AS accm_txn_create_time,
+       CAST(NULL AS TIMESTAMP) AS accm_txn_complete_time, CAST(NULL AS INTEGER) AS txn_process_time_hours
+FROM clean"""
+
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _last_line_sql(table: str, key: str, cols: str, where: str = "TRUE") -> str:
+    return f"""SELECT * FROM (
+        SELECT trim({key}, ' ') AS k, {cols},
+               row_number() OVER (PARTITION BY trim({key}, ' ') ORDER BY source_file DESC, line_no DESC) AS rn
+        FROM {table} WHERE {where}) WHERE rn = 1 AND k IS NOT NULL"""
+
+
+LOAD_CONDITION_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS ConditionSK, k AS ConditionCode, description AS Description,
+       CASE WHEN contains(lower(description), 'covid') THEN 'Yes' ELSE 'No' END AS IsCovidFlag,
+       {_AS_OF_SQL} AS InsertDate
+FROM ({_last_line_sql("conditions", "code", "description")})"""
+
+
+def _priced_dimension_sql(table: str, sk: str, key: str) -> str:
+    valid = f"base_cost = '' OR regexp_full_match(base_cost, {_DECIMAL_SQL})"
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS {sk}, k AS {key}, description AS Description,
+       CASE WHEN base_cost = '' THEN CAST(0 AS DECIMAL(18,2)) ELSE CAST(base_cost AS DECIMAL(18,2)) END AS BaseCost,
+       {_AS_OF_SQL} AS InsertDate
+FROM ({_last_line_sql(table, "code", "description, base_cost", valid)})"""
+
+
+LOAD_MEDICATION_DIMENSION_SQL = _priced_dimension_sql("medications", "MedicationSK", "MedicationID")
+LOAD_PROCEDURE_DIMENSION_SQL = _priced_dimension_sql("procedures", "ProcedureSK", "ProcedureCode")
+
+LOAD_PAYER_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS PayerSK, k AS PayerID, name AS PayerName,
+       address AS Address, city AS City, state_headquartered AS State, zip AS Zip, phone AS Phone,
+       {_AS_OF_SQL} AS InsertDate
+FROM ({_last_line_sql("payers", "id", "name, address, city, state_headquartered, zip, phone")})"""
+
+_ORG_DIM_SQL = f"""org_dim AS (
+    SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS OrgSK, k AS OrgID, name AS OrgName, address AS Address,
+           city AS City, state AS State, zip AS Zip, phone AS Phone, {_AS_OF_SQL} AS InsertDate
+    FROM (SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS k, name, address, city, state, zip, phone
+          FROM organizations WHERE id IS NOT NULL
+          ORDER BY trim(id, ' '), name NULLS FIRST, address NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
+                   zip NULLS FIRST, phone NULLS FIRST))"""
+
+LOAD_ORGANIZATION_DIMENSION_SQL = f"""WITH {_ORG_DIM_SQL}
+SELECT * FROM org_dim"""
+
+DELETE_ORGANIZATION_ROWS_SQL = f"""WITH {_ORG_DIM_SQL}
+SELECT OrgID, OrgName, City, State FROM org_dim"""
+
+LOAD_PROVIDER_DIMENSION_SQL = f"""WITH {_ORG_DIM_SQL},
+provs AS (
+    SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS k, name, gender, speciality, trim(organization, ' ') AS org
+    FROM providers WHERE id IS NOT NULL
+    ORDER BY trim(id, ' '), name NULLS FIRST, gender NULLS FIRST, speciality NULLS FIRST, trim(organization, ' ') NULLS FIRST)
+SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS ProviderSK, k AS ProviderID, name AS ProviderName,
+       gender AS Gender, speciality AS Specialty, org_dim.OrgID, org_dim.OrgSK AS OrgKey, {_AS_OF_SQL} AS InsertDate
+FROM provs LEFT JOIN org_dim ON provs.org = org_dim.OrgID"""

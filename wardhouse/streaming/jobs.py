@@ -15,10 +15,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse import model as M
 from wardhouse.functions import conform as C
 from wardhouse.operators.dedupe import clean_rows
 from wardhouse.operators.keys import assign_surrogate_keys, current_max_key
 from wardhouse.plans import warehouse as W
+from wardhouse.plans.loads import FACT_SQL
 from wardhouse.session import work_dir
 from wardhouse.sources import SOURCE_SCHEMAS, Sources, TableStore, source_path
 
@@ -334,3 +336,32 @@ __all__ = [
     "stream_daily_org_cost",
     "stream_encounter_fact_append",
 ]
+
+
+# -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
+# A stream's final result equals the batch result over everything that arrived.
+
+STREAM_DAILY_ORG_COST_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)}
+SELECT organization, CAST(start_time AS DATE) AS day, sum(TotalClaimCost) AS claim_cost, count(*) AS encounters
+FROM enc WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_ENCOUNTER_FACT_APPEND_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)}
+SELECT id AS EncounterID, DateKey, TotalClaimCost, Enc_Duration_Hours FROM enc"""
+
+STREAM_COMPLETIONS_INTO_FACT_SQL = f"""{FACT_SQL}
+SELECT EncounterID, accm_txn_complete_time, txn_process_time_hours FROM done"""
+
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _bad_line_sql(cols: tuple[str, ...]) -> str:
+    if not cols:
+        return "FALSE"
+    return " OR ".join(f"NOT ({c} = '' OR regexp_full_match({c}, {_DECIMAL_SQL}))" for c in cols)
+
+
+INGEST_CLINICAL_FILES_STREAM_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS staged_lines, count(*) FILTER (WHERE {_bad_line_sql(MONEY_CHECKS[t])}) AS bad_lines,
+       count(DISTINCT source_file) AS files FROM {t}"""
+    for t in CLINICAL_TABLES
+)

@@ -410,18 +410,20 @@ class Warehouse:
 
 
 def stage(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
-    """Replace every staging table by a column-for-column copy of its source (declared schema)."""
+    """Replace every staging table by a column-for-column copy of its source (declared schema).
+
+    Rows loaded are counted while each table is written (an observed metric of the write), so
+    reporting them costs no second pass over the data.
+    """
+    from pyspark.sql import Observation
+
     src = Sources(spark, root)
-    counts = []
+    loaded = []
     for order, name in enumerate(STAGING_ORDER, start=1):
-        staged = store.write(f"stage_{name}", src.table(name))
-        counts.append(staged.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(name).alias("table_name"), "rows_loaded", F.lit(order).alias("load_order")
-        ))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        seen = Observation(f"stage_{name}")
+        store.write(f"stage_{name}", src.table(name).observe(seen, F.count(F.lit(1)).alias("rows")))
+        loaded.append((name, int(seen.get["rows"]), order))
+    return spark.createDataFrame(loaded, "table_name string, rows_loaded long, load_order int")
 
 
 def row_counts(store: TableStore) -> DataFrame:

@@ -31,6 +31,7 @@ PAIRS = {
     "payer_coverage_gap": (reports.payer_coverage_gap, reports.PAYER_COVERAGE_GAP_SQL),
     "top_organizations_by_patients": (reports.top_organizations_by_patients, reports.TOP_ORGANIZATIONS_BY_PATIENTS_SQL),
     "top_providers_by_patients": (reports.top_providers_by_patients, reports.TOP_PROVIDERS_BY_PATIENTS_SQL),
+    "provider_specialty_cost": (reports.provider_specialty_cost, reports.PROVIDER_SPECIALTY_COST_SQL),
     "parse_encounter_times": (encounters.parse_encounter_times, encounters.PARSE_ENCOUNTER_TIMES_SQL),
     "encounter_duration": (encounters.encounter_duration, encounters.ENCOUNTER_DURATION_SQL),
     "patient_responsibility": (encounters.patient_responsibility, encounters.PATIENT_RESPONSIBILITY_SQL),

@@ -261,3 +261,36 @@ SELECT CAST(row_number() OVER (ORDER BY patients DESC, encounters DESC, per.Prov
        per.ProviderID, ProviderName, patients, encounters
 FROM per JOIN names USING (ProviderID)
 ORDER BY patients DESC, encounters DESC, per.ProviderID LIMIT 10"""
+
+
+def provider_specialty_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Claim cost, encounters and distinct patients per provider specialty.
+
+    Specialty is the provider's speciality trimmed and upper-cased (it arrives mostly upper case,
+    sometimes mixed); encounters whose provider is NULL or unknown, or has no specialty, fall under
+    'Unknown'. Distinct patients are counted from de-duplicated (specialty, patient) pairs, so a
+    specialty holding most encounters costs one partial row per patient and task.
+    """
+    src = Sources(spark, root)
+    enc = M.encounter_model(src.encounters)
+    provs = src.providers.select(F.trim("id").alias("_pid"), F.upper(F.trim("speciality")).alias("_spec"))
+    specs = provs.where(F.col("_pid").isNotNull()).groupBy("_pid").agg(F.min("_spec").alias("Specialty"))
+    joined = enc.join(specs, enc["provider"] == specs["_pid"], "left").withColumn(
+        "Specialty", F.coalesce(F.col("Specialty"), F.lit(M.UNKNOWN))
+    )
+    pairs = joined.groupBy("Specialty", "patient").agg(
+        F.sum("TotalClaimCost").alias("_claim"), F.count(F.lit(1)).alias("_n")
+    )
+    return pairs.groupBy("Specialty").agg(
+        F.sum("_claim").alias("claim_cost"),
+        F.sum("_n").alias("encounters"),
+        F.count("patient").alias("patients"),
+    )
+
+
+PROVIDER_SPECIALTY_COST_SQL = f"""{_ENC},
+specs AS (SELECT trim(id, ' ') AS pid, min(upper(trim(speciality, ' '))) AS Specialty
+          FROM providers WHERE id IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.Specialty, 'Unknown') AS Specialty, sum(TotalClaimCost) AS claim_cost, count(*) AS encounters,
+       count(DISTINCT patient) AS patients
+FROM enc LEFT JOIN specs s ON enc.provider = s.pid GROUP BY 1"""

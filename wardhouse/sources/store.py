@@ -3,8 +3,8 @@
 Parquet files cannot be updated in place, and a plan must never overwrite the files it is reading.
 So every write of a table goes to a new version folder ``<root>/<table>/v<NNNNNN>``; a version is
 complete once Spark has written its ``_SUCCESS`` marker, and readers take the newest complete one.
-A job that stops half way leaves an incomplete folder that the next write replaces, which is what
-makes every load restartable.
+A job that stops half way leaves an incomplete folder that readers ignore and the next write steps
+over, which is what makes every load restartable. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -61,12 +61,10 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the stored table."""
-        done = self.latest(name)
-        version = 1 if done is None else done + 1
+        known = self._version_numbers(name)
+        version = known[-1] + 1 if known else 1
         target = self.path(name, version)
-        # A version folder is always written whole; static overwrite keeps the _SUCCESS marker
-        # at its root whatever the session's partition overwrite mode.
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

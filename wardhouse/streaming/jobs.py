@@ -1,15 +1,16 @@
 """Streaming loads: sources read as streams of files, applied to the warehouse exactly once.
 
 Every job is a Structured Streaming query with a checkpoint, whose micro-batches are applied by
-``foreachBatch``. Each batch first lands its raw rows in a folder named after the batch id, so a
-batch replayed after a stop overwrites its own output instead of adding a copy; every table the
-batch then updates is rebuilt from that landed data by idempotent steps. Stopping and restarting
+``foreachBatch``. Each batch first lands its raw rows as an attempt under a folder named after the batch id, and
+readers take one complete attempt per batch, so a batch replayed after a stop adds no copy; every
+table the batch then updates is rebuilt from that landed data by idempotent steps. Stopping and restarting
 a job at any point therefore gives the same final tables as one uninterrupted run, and the same
 tables as the batch jobs.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +49,41 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
-def land_batch(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Write one micro-batch under its own batch folder (a replay overwrites it) and read it back."""
-    target = f"{folder}/batch={batch_id:012d}"
-    batch.write.mode("overwrite").parquet(target)
-    return batch.sparkSession.read.parquet(target)
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def land_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch as a new attempt under its batch folder.
+
+    A batch replayed after a stop writes another attempt of the same rows; readers take one
+    complete attempt per batch, so nothing is counted twice and nothing is overwritten.
+    """
+    target = f"{folder}/b{batch_id:012d}/a{uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(target)
 
 
 def landed(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Everything landed so far (the batch folders) as one table."""
-    if not _is_directory(spark, folder):
+    """Everything landed so far: the first complete attempt of every batch, as one table."""
+    chosen = []
+    for batch_dir in _list_dirs(spark, folder):
+        complete = [a for a in _list_dirs(spark, batch_dir) if _is_complete(spark, a)]
+        if complete:
+            chosen.append(complete[0])
+    if not chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(*chosen)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, name: str | None = None):
@@ -99,7 +123,7 @@ class EncounterFactStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, self.raw_dir, batch_id)
         touched = batch.select(F.trim("id").alias("EncounterID")).where(F.col("EncounterID").isNotNull()).distinct()
-        raw = landed(self.spark, self.raw_dir, SOURCE_SCHEMAS["encounters"]).drop("batch")
+        raw = landed(self.spark, self.raw_dir, SOURCE_SCHEMAS["encounters"])
         rows = raw.join(touched, F.trim("id") == F.col("EncounterID"), "left_semi")
         src = Sources(self.spark, self.root)
         sources = {name: src.table(name) for name in ("conditions", "medications", "procedures")}
@@ -215,7 +239,7 @@ class DailyOrgCostStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, self.raw_dir, batch_id)
         touched = batch.select(F.trim("id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        raw = landed(self.spark, self.raw_dir, SOURCE_SCHEMAS["encounters"]).drop("batch")
+        raw = landed(self.spark, self.raw_dir, SOURCE_SCHEMAS["encounters"])
         rows = raw.join(touched, F.trim(raw["id"]) == touched["id"], "left_semi")
         clean = clean_rows(rows, "id")
         start = C.event_time("start")

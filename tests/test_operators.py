@@ -125,3 +125,10 @@ def test_fingerprinted_clean_rows_tell_apart_rows_that_differ_only_in_nulls(spar
     got = sorted(tuple(r) for r in clean_rows(df, "id", ["id", "a"]).collect())
     assert got == [("m", "a")]
     assert sorted(tuple(r) for r in clean_rows(df, "id").collect()) == [("m", "a", "b", "t")]
+
+
+def test_surrogate_keys_on_whole_rows_keep_the_rows(spark):
+    rows = spark.createDataFrame([(f"k{i:03d}", i * 2) for i in range(200)], "k string, v int").repartition(5)
+    out = assign_surrogate_keys(rows, ["k"], "sk", 100, num_partitions=4, whole_rows=True)
+    got = {r.k: (r.v, r.sk) for r in out.collect()}
+    assert got == {f"k{i:03d}": (i * 2, 101 + i) for i in range(200)}

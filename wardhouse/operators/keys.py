@@ -22,6 +22,7 @@ def assign_surrogate_keys(
     sk: str,
     start: int = 0,
     num_partitions: int | None = None,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Number the distinct ``keys`` of ``rows`` start+1 .. start+n in ascending key order.
 
@@ -29,17 +30,22 @@ def assign_surrogate_keys(
     sorted, each partition numbers its rows locally, and a running total of the partition sizes
     (one small row per partition, broadcast) gives every partition its offset. The ranged rows are
     checkpointed first, because range bounds come from a sample and must not be drawn twice.
+
+    Returns (keys, sk). With ``whole_rows`` the rows, which must already be unique on ``keys``,
+    travel through the range partitioning themselves and come back with ``sk`` added, which
+    saves joining the keys back to them.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     keys = list(keys)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_id = F.spark_partition_id()
+    ranged = rows if whole_rows else rows.select(*keys)
+    ranged = ranged.repartitionByRange(parts, *keys)
+    if not whole_rows:
+        ranged = ranged.dropDuplicates(keys)
     ranged = (
-        rows.select(*keys)
-        .repartitionByRange(parts, *keys)
-        .dropDuplicates(keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_part", part_id)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part_id.cast("long"), 33))
         .checkpoint(eager=True)
@@ -51,9 +57,12 @@ def assign_surrogate_keys(
         .withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
         .select("_part", "_offset")
     )
-    return ranged.join(F.broadcast(offsets), "_part").select(
-        *keys, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast("long").alias(sk)
+    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
+        sk, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast("long")
     )
+    if whole_rows:
+        return numbered.drop("_part", "_pos", "_offset")
+    return numbered.select(*keys, sk)
 
 
 def lookup_key(

@@ -303,9 +303,8 @@ def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) ->
     rows = fact_rows(src, dims, as_of)
     if current is not None:
         rows = rows.join(current.select("EncounterID"), "EncounterID", "left_anti")
-    rows = rows.checkpoint()
-    keys = assign_surrogate_keys(rows, ["EncounterID"], "EncounterSK", current_max_key(current, "EncounterSK"))
-    new = rows.join(keys, "EncounterID").select(*FACT_COLUMNS)
+    start = current_max_key(current, "EncounterSK")
+    new = assign_surrogate_keys(rows, ["EncounterID"], "EncounterSK", start, whole_rows=True).select(*FACT_COLUMNS)
     table = new if current is None else current.select(*FACT_COLUMNS).unionByName(new)
     return store.write("FactEncounter", table, partition_by=["EncounterYear"])
 

@@ -239,15 +239,28 @@ FACT_COLUMNS = [
 ]
 
 
+def clinical_lines(conditions: DataFrame, medications: DataFrame, procedures: DataFrame) -> list[DataFrame]:
+    """Per encounter, the chosen condition, medication and procedure code (earliest, then lowest).
+
+    Each is one map-side combined aggregate per clinical table, keyed by encounter.
+    """
+    return [
+        M.first_clinical_line(conditions, "start", ["code"]).withColumnRenamed("code", "ConditionCode"),
+        M.first_clinical_line(medications, "start", ["code"]).withColumnRenamed("code", "MedicationID"),
+        M.first_clinical_line(procedures, "date", ["code"]).withColumnRenamed("code", "ProcedureCode"),
+    ]
+
+
+def attach_lines(enc: DataFrame, lines: list[DataFrame]) -> DataFrame:
+    """Left-join the chosen clinical codes onto encounters by EncounterID; never adds rows."""
+    for part in lines:
+        enc = enc.join(part.withColumnRenamed("encounter", "EncounterID"), "EncounterID", "left")
+    return enc
+
+
 def clinical_keys(encounter_ids: DataFrame, conditions: DataFrame, medications: DataFrame, procedures: DataFrame) -> DataFrame:
     """One condition, medication and procedure code per encounter id (earliest date, lowest code)."""
-    cond = M.first_clinical_line(conditions, "start", ["code"]).withColumnRenamed("code", "ConditionCode")
-    meds = M.first_clinical_line(medications, "start", ["code"]).withColumnRenamed("code", "MedicationID")
-    procs = M.first_clinical_line(procedures, "date", ["code"]).withColumnRenamed("code", "ProcedureCode")
-    out = encounter_ids
-    for part in (cond, meds, procs):
-        out = out.join(part.withColumnRenamed("encounter", "EncounterID"), "EncounterID", "left")
-    return out
+    return attach_lines(encounter_ids, clinical_lines(conditions, medications, procedures))
 
 
 def _lookup(
@@ -266,15 +279,19 @@ def _lookup(
 
 
 def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Fact rows for every clean encounter, keyed through all eight dimensions (no EncounterSK)."""
+    """Fact rows for every clean encounter, keyed through all eight dimensions (no EncounterSK).
+
+    The chosen clinical codes are joined first: cleaning left the encounters hash-partitioned by
+    id, so joining the per-encounter clinical aggregates on that id needs no further shuffle of
+    the encounters. Dimension lookups follow.
+    """
     enc = M.encounter_model(src["encounters"]).withColumnRenamed("id", "EncounterID")
+    enc = attach_lines(enc, clinical_lines(src["conditions"], src["medications"], src["procedures"]))
     current_patients = dims["DimPatient"].where(F.col("IsCurrent"))
     enc = _lookup(enc, current_patients, "patient", "PatientID", "PatientSK", "PatientKey", "PatientID")
     enc = _lookup(enc, dims["DimPayer"], "payer", "PayerID", "PayerSK", "PayerKey", "PayerID")
     enc = _lookup(enc, dims["DimProvider"], "provider", "ProviderID", "ProviderSK", "ProviderKey", "ProviderID")
     enc = _lookup(enc, dims["DimOrganization"], "organization", "OrgID", "OrgSK", "OrgKey", "OrgID")
-    keys = clinical_keys(enc.select("EncounterID"), src["conditions"], src["medications"], src["procedures"])
-    enc = enc.join(keys, "EncounterID", "left")
     enc = _lookup(enc, dims["DimCondition"], "ConditionCode", "ConditionCode", "ConditionSK", "ConditionKey")
     enc = _lookup(enc, dims["DimMedication"], "MedicationID", "MedicationID", "MedicationSK", "MedicationKey")
     enc = _lookup(enc, dims["DimProcedures"], "ProcedureCode", "ProcedureCode", "ProcedureSK", "ProcedureKey")
@@ -303,8 +320,11 @@ def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) ->
     rows = fact_rows(src, dims, as_of)
     if current is not None:
         rows = rows.join(current.select("EncounterID"), "EncounterID", "left_anti")
-    start = current_max_key(current, "EncounterSK")
-    new = assign_surrogate_keys(rows, ["EncounterID"], "EncounterSK", start, whole_rows=True).select(*FACT_COLUMNS)
+    # The rows are materialised once: key assignment samples and reads them, and the write reads
+    # them again, so computing the joins twice would cost more than one checkpoint.
+    rows = rows.checkpoint()
+    keys = assign_surrogate_keys(rows, ["EncounterID"], "EncounterSK", current_max_key(current, "EncounterSK"))
+    new = rows.join(keys, "EncounterID").select(*FACT_COLUMNS)
     table = new if current is None else current.select(*FACT_COLUMNS).unionByName(new)
     return store.write("FactEncounter", table, partition_by=["EncounterYear"])
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conform import text_length
@@ -30,17 +30,12 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def percent_of_total(df: DataFrame, value: str, name: str = "percentage") -> DataFrame:
     """value * 100 / total over all rows, as decimal(5,2) rounded half up.
 
-    The total is a single aggregate row joined back on a constant, so the grouped rows are not
-    gathered into one window partition. NULL when the total is 0 or NULL.
+    Meant for grouped rows (one per payer, gender, ...): the total is a window over those few
+    rows, so the grouped input is computed once. NULL when the total is 0 or NULL.
     """
-    total = df.agg(F.sum(value).alias("_total")).withColumn("_one", F.lit(1))
-    pct = F.try_divide(F.col(value).cast("decimal(38,6)") * 100, F.col("_total"))
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .withColumn(name, F.when(F.col("_total") != 0, F.round(pct, 2).cast("decimal(5,2)")))
-        .drop("_one", "_total")
-    )
+    total = F.sum(value).over(Window.partitionBy())
+    pct = F.try_divide(F.col(value).cast("decimal(38,6)") * 100, total)
+    return df.withColumn(name, F.when(total != 0, F.round(pct, 2).cast("decimal(5,2)")))
 
 
 def value_frequency(df: DataFrame, col: str) -> DataFrame:
@@ -94,33 +89,23 @@ def key_profile(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """
     trimmed = df.withColumns({k: F.trim(k) for k in keys if dict(df.dtypes)[k] == "string"})
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    totals = trimmed.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(has_null).alias("null_keys"),
-    )
     fp1, fp2 = row_fingerprint(trimmed.columns)
-    rows = (
-        trimmed.where(~has_null)
-        .groupBy(*keys, fp1.alias("_fp1"), fp2.alias("_fp2"))
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    rows = trimmed.groupBy(*keys, fp1.alias("_fp1"), fp2.alias("_fp2")).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = (
+        rows.withColumn("_null", has_null)
+        .groupBy(*keys, "_null")
+        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_contents"))
     )
-    per_key = rows.groupBy(*keys).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_contents"))
-    key_totals = per_key.agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count_if(F.col("_rows") >= 2).alias("shared_keys"),
-        F.count_if(F.col("_contents") >= 2).alias("conflicting_keys"),
+    keyed = ~F.col("_null")
+    totals = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_rows"))), F.lit(0)).cast("long").alias("null_keys"),
+        F.count_if(keyed).alias("distinct_keys"),
+        F.count_if(keyed & (F.col("_rows") >= 2)).alias("shared_keys"),
+        F.count_if(keyed & (F.col("_contents") >= 2)).alias("conflicting_keys"),
     )
-    return (
-        totals.withColumn("_one", F.lit(1))
-        .join(key_totals.withColumn("_one", F.lit(1)), "_one")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "row_count",
-            "null_keys",
-            F.coalesce("distinct_keys", F.lit(0)).alias("distinct_keys"),
-            F.coalesce("shared_keys", F.lit(0)).alias("shared_keys"),
-            F.coalesce("conflicting_keys", F.lit(0)).alias("conflicting_keys"),
-        )
+    return totals.select(
+        F.lit(table_name).alias("table_name"), "row_count", "null_keys", "distinct_keys", "shared_keys", "conflicting_keys"
     )
 
 
@@ -137,17 +122,13 @@ def orphan_profile(child: DataFrame, child_col: str, parent: DataFrame, parent_c
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     parents = parent.select(F.trim(parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = refs.join(parents, "_k", "left_anti")
-    checked = refs.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("checked_rows")).withColumn("_one", F.lit(1))
-    missing = orphans.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
-    ).withColumn("_one", F.lit(1))
-    return checked.join(missing, "_one").select(
-        F.lit(name).alias("relationship"),
-        F.col("checked_rows").cast("long"),
-        F.col("orphan_rows").cast("long"),
-        F.col("orphan_keys").cast("long"),
-    )
+    flagged = refs.join(parents.withColumn("_hit", F.lit(True)), "_k", "left")
+    orphan = F.col("_hit").isNull()
+    return flagged.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).cast("long").alias("orphan_keys"),
+    ).select(F.lit(name).alias("relationship"), "checked_rows", "orphan_rows", "orphan_keys")
 
 
 def multi_parent_members(df: DataFrame, child: str, parent: str) -> DataFrame:

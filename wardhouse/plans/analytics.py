@@ -142,9 +142,12 @@ def cost_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     enc = M.with_organization(M.encounter_model(src.encounters), src.organizations)
     per = enc.where(F.col("Year").isNotNull()).groupBy("State", "Year").agg(F.sum("TotalClaimCost").alias("claim_cost"))
-    prev = per.select("State", (F.col("Year") + 1).alias("Year"), F.col("claim_cost").alias("prev_claim_cost"))
+    # A window over the aggregated rows (a few years per state) finds the year before, if present.
+    by_state = Window.partitionBy("State").orderBy("Year")
+    previous_year = F.lag("Year").over(by_state)
+    prev = F.when(previous_year == F.col("Year") - 1, F.lag("claim_cost").over(by_state))
     return (
-        per.join(prev, ["State", "Year"], "left")
+        per.withColumn("prev_claim_cost", prev)
         .withColumn("change", F.col("claim_cost") - F.col("prev_claim_cost"))
         .select("State", F.col("Year").cast("int"), "claim_cost", "prev_claim_cost", "change")
     )
@@ -195,8 +198,9 @@ def approx_top_medications(spark: SparkSession, root: str, min_share: float = 0.
     counts are therefore exact, well within the tolerance a heavy-hitter report needs.
     """
     lines = Sources(spark, root).medications.select(F.trim("code").alias("code"))
-    counts = lines.groupBy("code").agg(F.count(F.lit(1)).cast("double").alias("approx_lines"))
-    total = lines.agg(F.count(F.lit(1)).cast("double").alias("_total")).withColumn("_one", F.lit(1))
+    counts = lines.groupBy("code").agg(F.count(F.lit(1)).cast("double").alias("approx_lines")).checkpoint()
+    # The total is the sum of the per-code counts: one aggregate row, broadcast back.
+    total = counts.agg(F.sum("approx_lines").alias("_total")).withColumn("_one", F.lit(1))
     shares = (
         counts.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions import conform as C
 from wardhouse.operators.dedupe import clean_rows, last_row_wins, trim_keys
-
-UNKNOWN = "Unknown"
-
+from wardhouse.operators.olap import UNKNOWN, measure_columns
 
 # Raw encounter columns the conformed model uses; the long free-text columns are left behind.
 MODEL_COLUMNS = [
@@ -119,11 +117,7 @@ def with_organization(enc: DataFrame, organizations: DataFrame) -> DataFrame:
 
 def measures() -> list[Column]:
     """The three report measures: base cost (Total Cost), claim cost and encounter count."""
-    return [
-        F.sum("BaseEncounterCost").alias("total_cost"),
-        F.sum("TotalClaimCost").alias("claim_cost"),
-        F.count(F.lit(1)).alias("encounters"),
-    ]
+    return measure_columns()
 
 
 def patient_ids(patients: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse import model as M
 from wardhouse.functions import conform as C
+from wardhouse.operators import olap as O
 from wardhouse.sources import Sources
 
 
@@ -19,31 +20,12 @@ def _encounters(spark: SparkSession, root: str) -> tuple[Sources, DataFrame]:
     return src, M.encounter_model(src.encounters)
 
 
-def _leveled(df: DataFrame, levels: list[tuple[str, list[str]]], all_cols: list[str]) -> DataFrame:
-    """Label each grouping-set row with its level name, chosen from the grouping id."""
-    gid = F.col("_gid")
-    label = None
-    for name, cols in levels:
-        bits = sum(1 << (len(all_cols) - 1 - all_cols.index(c)) for c in all_cols if c not in cols)
-        cond = gid == bits
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    return df.withColumn("level", label).drop("_gid")
-
-
 def rollup_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Day, month, quarter, year and grand totals down the calendar hierarchy."""
     _, enc = _encounters(spark, root)
     cols = ["Year", "Quarter", "Month", "Day"]
-    rolled = enc.rollup(*cols).agg(F.grouping_id(*cols).alias("_gid"), *M.measures())
-    levels = [
-        ("day", cols),
-        ("month", cols[:3]),
-        ("quarter", cols[:2]),
-        ("year", cols[:1]),
-        ("all", []),
-    ]
-    out = _leveled(rolled, levels, cols)
-    return out.select("level", *cols, "total_cost", "claim_cost", "encounters")
+    levels = [("day", cols), ("month", cols[:3]), ("quarter", cols[:2]), ("year", cols[:1]), ("all", [])]
+    return O.hierarchy_levels(enc, levels).select("level", *cols, "total_cost", "claim_cost", "encounters")
 
 
 def rollup_location(spark: SparkSession, root: str) -> DataFrame:
@@ -51,29 +33,23 @@ def rollup_location(spark: SparkSession, root: str) -> DataFrame:
     src, enc = _encounters(spark, root)
     enc = M.with_organization(enc, src.organizations)
     cols = ["State", "City", "OrgID", "OrgName"]
-    sets = [cols, ["State", "City"], ["State"], []]
-    rolled = enc.groupingSets([[F.col(c) for c in s] for s in sets], *cols).agg(
-        F.grouping_id(*cols).alias("_gid"), *M.measures()
-    )
     levels = [("org", cols), ("city", ["State", "City"]), ("state", ["State"]), ("all", [])]
-    return _leveled(rolled, levels, cols).select("level", *cols, "total_cost", "claim_cost", "encounters")
+    return O.hierarchy_levels(enc, levels).select("level", *cols, "total_cost", "claim_cost", "encounters")
 
 
 def drill_down_month(spark: SparkSession, root: str, year: int = 2018, quarter: int = 1, month: int = 1) -> DataFrame:
     """Drill from one month of one year to its days; days without encounters are absent."""
     _, enc = _encounters(spark, root)
-    path = (F.col("Year") == year) & (F.col("Quarter") == quarter) & (F.col("Month") == month)
-    return enc.where(path).groupBy("Day").agg(*M.measures())
+    return O.drill_down(enc, {"Year": year, "Quarter": quarter, "Month": month}, ["Day"])
 
 
 def slice_payer(spark: SparkSession, root: str, payer_name: str = "Medicaid") -> DataFrame:
     """Slice the cube to one payer (exact name) and show its measures by start year."""
     src, enc = _encounters(spark, root)
-    enc = M.with_payer_name(enc, src.payers)
-    return enc.where(F.col("PayerName") == payer_name).groupBy("Year").agg(*M.measures())
+    return O.slice_cube(M.with_payer_name(enc, src.payers), "PayerName", payer_name, ["Year"])
 
 
-def encounter_covid_flags(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
+def encounter_covid_flags(conditions: DataFrame) -> DataFrame:
     """Flag of each encounter's chosen condition (earliest start, then lowest code)."""
     chosen = M.first_clinical_line(conditions, "start", ["code", "description"])
     return chosen.select("encounter", C.covid_flag("description").alias("IsCovidFlag"))
@@ -82,10 +58,10 @@ def encounter_covid_flags(encounters: DataFrame, conditions: DataFrame) -> DataF
 def dice_payer_covid(spark: SparkSession, root: str, payer_name: str = "Medicaid", flag: str = "Yes") -> DataFrame:
     """Dice by payer and COVID flag of the chosen condition: one row of measures."""
     src, enc = _encounters(spark, root)
-    enc = M.with_payer_name(enc, src.payers).where(F.col("PayerName") == payer_name)
-    flags = encounter_covid_flags(enc, src.conditions)
-    diced = enc.join(flags, enc["id"] == flags["encounter"], "inner").where(F.col("IsCovidFlag") == flag)
-    return diced.agg(*M.measures())
+    enc = M.with_payer_name(enc, src.payers)
+    flags = encounter_covid_flags(src.conditions)
+    flagged = enc.join(flags, enc["id"] == flags["encounter"], "left")
+    return O.dice_cube(flagged, {"PayerName": [payer_name], "IsCovidFlag": [flag]}, [])
 
 
 def pivot_payer_year(spark: SparkSession, root: str, years: tuple[int, ...] = (2018, 2019, 2020)) -> DataFrame:
@@ -95,31 +71,19 @@ def pivot_payer_year(spark: SparkSession, root: str, years: tuple[int, ...] = (2
     """
     src, enc = _encounters(spark, root)
     enc = M.with_payer_name(enc, src.payers)
-    first = min(years)
-    bucket = F.when(F.col("Year").isNull(), "unknown").when(F.col("Year") < first, "earlier")
+    bucket = F.when(F.col("Year").isNull(), "unknown").when(F.col("Year") < min(years), "earlier")
     for y in years:
         bucket = bucket.when(F.col("Year") == y, f"y{y}")
     names = ["earlier", *[f"y{y}" for y in years], "unknown"]
-    pivoted = (
-        enc.withColumn("_bucket", bucket)
-        .groupBy("PayerName")
-        .pivot("_bucket", names)
-        .agg(F.sum("BaseEncounterCost"))
-    )
-    return pivoted.select("PayerName", *names)
+    return O.pivot_cube(enc, ["PayerName"], bucket, names, lambda: F.sum("BaseEncounterCost"))
 
 
 def cube_payer_class_year(spark: SparkSession, root: str) -> DataFrame:
     """Full cube over payer, encounter class and year: every combination of levels and All."""
     src, enc = _encounters(spark, root)
-    enc = M.with_payer_name(enc, src.payers)
     cols = ["PayerName", "EncounterClass", "Year"]
-    return enc.cube(*cols).agg(
-        F.grouping_id(*cols).cast("int").alias("grouping_id"),
-        F.sum("BaseEncounterCost").alias("total_cost"),
-        F.sum("TotalClaimCost").alias("claim_cost"),
-        F.count(F.lit(1)).alias("encounters"),
-    ).select("grouping_id", *cols, "total_cost", "claim_cost", "encounters")
+    out = O.cube_attributes(M.with_payer_name(enc, src.payers), cols)
+    return out.select("grouping_id", *cols, "total_cost", "claim_cost", "encounters")
 
 
 # -- Reference SQL (DuckDB, tables registered under their source names) ------------------------

@@ -126,3 +126,16 @@ def test_calendar_has_backfill_and_names(spark, tmp_path):
     leap = dim.where("DateKey = 20200229").first()
     assert (leap.Quarter, leap.MonthName, leap.DayName, leap.IsWeekend) == (1, "February", "Saturday", True)
     assert W.load_date_dim(store, spark).count() == 47847
+
+
+def test_reset_empties_tables_and_keys_restart(spark, tmp_path, smoke_dir):
+    from wardhouse.sources import Sources
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    payers = Sources(spark, smoke_dir).payers
+    first = W.load_payer_dim(store, payers, JAN)
+    W.reset_tables(store, ("DimPayer",))
+    assert store.read("DimPayer").count() == 0
+    again = W.load_payer_dim(store, payers, FEB)
+    assert sorted(r.PayerSK for r in again.collect()) == sorted(r.PayerSK for r in first.collect())
+    assert {r.InsertDate for r in again.collect()} == {FEB}

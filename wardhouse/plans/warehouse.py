@@ -454,3 +454,15 @@ def row_counts(store: TableStore) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reset_tables(store: TableStore, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> None:
+    """Empty the fact, then the dimensions, keeping their schemas: the next load starts keys at 1.
+
+    Each table gets a new, empty version; earlier versions stay on storage untouched.
+    """
+    ordered = sorted(tables, key=lambda t: t != "FactEncounter")
+    for name in ordered:
+        current = store.read(name)
+        if current is not None:
+            store.write(name, current.limit(0))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions import conform as C
 from wardhouse.operators import profile as P
-from wardhouse.operators.dedupe import distinct_lines, last_row_wins
 from wardhouse.session import work_dir
 from wardhouse.sources import SOURCE_TABLES, Sources, TableStore
 
@@ -300,16 +299,22 @@ def covid_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def condition_prevalence(spark: SparkSession, root: str) -> DataFrame:
-    """Patients, distinct lines and first start per diagnosis code, with its latest description."""
+    """Patients, distinct lines and first start per diagnosis code, with its latest description.
+
+    One pass: lines identical except for their position collapse to one row that keeps its last
+    position, then one aggregate per trimmed code takes the description of the last line, the
+    distinct patients, the line count and the earliest readable start.
+    """
     cond = Sources(spark, root).conditions
-    last = last_row_wins(cond.withColumn("code", F.trim("code")), ["code"], ["description"])
-    lines = distinct_lines(cond).withColumns({"code": F.trim("code"), "_patient": F.trim("patient")})
-    stats = lines.groupBy("code").agg(
+    content = [c for c in cond.columns if c not in ("source_file", "line_no")]
+    lines = cond.groupBy(*content).agg(F.max(F.struct("source_file", "line_no")).alias("_pos"))
+    lines = lines.withColumns({"_code": F.trim("code"), "_patient": F.trim("patient")})
+    return lines.groupBy(F.col("_code").alias("code")).agg(
+        F.max_by("description", "_pos").alias("description"),
         F.count_distinct("_patient").alias("patients"),
         F.count(F.lit(1)).alias("lines"),
         F.min(C.clinical_date("start")).alias("first_start"),
     )
-    return last.join(stats, "code").select("code", "description", "patients", "lines", "first_start")
 
 
 # -- Reference SQL (DuckDB, tables registered under their source names) ------------------------

@@ -92,11 +92,13 @@ def with_payer_name(enc: DataFrame, payers: DataFrame) -> DataFrame:
 def organization_attributes(organizations: DataFrame) -> DataFrame:
     """One row per trimmed organization id with OrgName, City and State.
 
-    Repeated rows collapse; should an id carry differing rows, the smallest (name, city, state)
-    is taken so the result never depends on row order.
+    Repeated rows collapse; should an id carry differing rows, the smallest row by (name,
+    address, city, state, zip, phone) is taken, the same row the organization dimension keeps,
+    so the result never depends on row order.
     """
     orgs = trim_keys(organizations, "id").where(F.col("id").isNotNull())
-    picked = orgs.groupBy("id").agg(F.min(F.struct("name", "city", "state")).alias("_o"))
+    row = F.struct("name", "address", "city", "state", "zip", "phone")
+    picked = orgs.groupBy("id").agg(F.min(row).alias("_o"))
     return picked.select(
         F.col("id").alias("OrgID"),
         F.col("_o.name").alias("OrgName"),
@@ -220,7 +222,8 @@ ORGANIZATION_SQL = """
 org_attrs AS (
     SELECT DISTINCT ON (trim(id, ' ')) trim(id, ' ') AS OrgID, name AS OrgName, city AS City, state AS State
     FROM organizations WHERE id IS NOT NULL
-    ORDER BY trim(id, ' '), name NULLS FIRST, city NULLS FIRST, state NULLS FIRST),
+    ORDER BY trim(id, ' '), name NULLS FIRST, address NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
+             zip NULLS FIRST, phone NULLS FIRST),
 enc_org AS (
     SELECT enc.*, o.OrgID, coalesce(o.OrgName, 'Unknown') AS OrgName,
            coalesce(o.City, 'Unknown') AS City, coalesce(o.State, 'Unknown') AS State

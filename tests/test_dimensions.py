@@ -139,3 +139,21 @@ def test_reset_empties_tables_and_keys_restart(spark, tmp_path, smoke_dir):
     again = W.load_payer_dim(store, payers, FEB)
     assert sorted(r.PayerSK for r in again.collect()) == sorted(r.PayerSK for r in first.collect())
     assert {r.InsertDate for r in again.collect()} == {FEB}
+
+
+def test_set_based_history_equals_extracts_applied_one_by_one(spark, smoke_dir):
+    from wardhouse.operators.scd2 import build_patient_history
+    from wardhouse.sources import Sources
+
+    patients = Sources(spark, smoke_dir).patients
+    built = build_patient_history(patients)
+    stepwise = None
+    for (t,) in patients.select("extracted_at").distinct().orderBy("extracted_at").collect():
+        stepwise = apply_patient_extract(stepwise, patients.where(F.col("extracted_at") == F.lit(t)), t).checkpoint()
+
+    def versions(df):
+        return sorted((tuple(r.asDict().values())[1:] for r in df.collect()), key=repr)
+
+    assert versions(built) == versions(stepwise)
+    keys = [r.PatientSK for r in built.collect()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,3 +100,50 @@ def _apply(dim: DataFrame, history: DataFrame, current: DataFrame, src: DataFram
     keys = assign_surrogate_keys(opened, ["PatientID"], "PatientSK", current_max_key(dim, "PatientSK"))
     opened = opened.join(keys, "PatientID").select(*COLUMNS)
     return history.select(*COLUMNS).unionByName(kept).unionByName(closed).unionByName(opened)
+
+
+def build_patient_history(extracts: DataFrame) -> DataFrame:
+    """The whole Type 2 history from a set of extracts at once, for an empty dimension.
+
+    Gives the same versions as applying the extracts one by one in time order: each patient's
+    rows (one per extract, copies collapsed) are ordered by extract time, a new version starts at
+    the first row and wherever the address differs from the previous row, a version takes its
+    attributes from its first row and its last name from its last row, and ends where the next
+    version starts. The windows are per patient and hold one row per extract, so no group grows
+    with the data.
+    """
+    rows = extract_rows_by_time(extracts)
+    by_time = Window.partitionBy("PatientID").orderBy("extracted_at")
+    previous = F.lag("Address").over(by_time)
+    first = F.row_number().over(by_time) == 1
+    starts = rows.withColumn("_new", first | ~F.col("Address").eqNullSafe(previous))
+    numbered = starts.withColumn("_version", F.sum(F.col("_new").cast("int")).over(by_time))
+    opened = F.min_by(F.struct(*[F.col(a) for a in ATTRS if a != "LastName"]), "extracted_at")
+    versions = numbered.groupBy("PatientID", "_version").agg(
+        F.min("extracted_at").alias("StartDate"),
+        opened.alias("_first"),
+        F.max_by("LastName", "extracted_at").alias("LastName"),
+    )
+    by_version = Window.partitionBy("PatientID").orderBy("_version")
+    history = versions.withColumn("EndDate", F.lead("StartDate").over(by_version)).withColumn(
+        "IsCurrent", F.col("EndDate").isNull()
+    )
+    history = history.select(
+        "PatientID",
+        *[(F.col("LastName") if a == "LastName" else F.col(f"_first.{a}")).alias(a) for a in ATTRS],
+        "StartDate",
+        "EndDate",
+        "IsCurrent",
+    ).checkpoint()
+    keys = assign_surrogate_keys(history, ["PatientID", "StartDate"], "PatientSK", 0)
+    return history.join(keys, ["PatientID", "StartDate"]).select(*COLUMNS)
+
+
+def extract_rows_by_time(extracts: DataFrame) -> DataFrame:
+    """One row per trimmed patient id and extract time, as dimension attributes."""
+    rows = extracts.select(
+        F.trim("id").alias("PatientID"),
+        F.col("extracted_at"),
+        *[F.col(src).alias(attr) for attr, src in PATIENT_ATTRIBUTES.items()],
+    ).where(F.col("PatientID").isNotNull() & F.col("extracted_at").isNotNull())
+    return rows.dropDuplicates(["PatientID", "extracted_at"])

@@ -18,7 +18,7 @@ from wardhouse.functions import conform as C
 from wardhouse.operators.dedupe import conflicting_keys, last_row_wins, trim_keys
 from wardhouse.operators.keys import assign_surrogate_keys, current_max_key
 from wardhouse.operators.merge import as_of_literal, type1_merge
-from wardhouse.operators.scd2 import apply_patient_extract
+from wardhouse.operators.scd2 import apply_patient_extract, build_patient_history
 from wardhouse.session import work_dir
 from wardhouse.sources import SOURCE_SCHEMAS, STAGING_ORDER, Sources, TableStore
 
@@ -157,23 +157,24 @@ def load_provider_dim(store: TableStore, providers: DataFrame, as_of: datetime)
 def load_patient_dim(store: TableStore, patients: DataFrame) -> DataFrame:
     """Apply each monthly extract in extracted_at order, each as one load at that time.
 
-    Extracts at or before the newest version start already in the dimension were applied before
-    and are skipped, so a rerun or a restart adds nothing. The extract times are a handful of
-    values (one per monthly extract); each step is checkpointed to keep the lineage short.
+    An empty dimension takes the whole history in one set-based pass. Otherwise extracts at or
+    before the newest version start already in the dimension were applied before and are
+    skipped, so a rerun or a restart adds nothing, and later extracts are applied one by one (the
+    extract times are a handful of values, one per monthly extract); each step is checkpointed
+    to keep the lineage short.
     """
     dim = store.read("DimPatient")
-    applied = None
-    if dim is not None:
-        applied = dim.agg(F.max("StartDate")).first()[0]
+    if dim is None or not dim.take(1):
+        # An empty dimension takes the whole history in one set-based pass.
+        return store.write("DimPatient", build_patient_history(patients))
+    applied = dim.agg(F.max("StartDate")).first()[0]
     times = [r[0] for r in patients.select("extracted_at").distinct().orderBy("extracted_at").collect() if r[0] is not None]
-    pending = [t for t in times if applied is None or t > applied]
+    pending = [t for t in times if t > applied]
     for t in pending:
         dim = apply_patient_extract(dim, patients.where(F.col("extracted_at") == F.lit(t).cast("timestamp_ntz")), t)
         # Versions of one patient stay together; the union of kept, closed and new versions is
         # re-partitioned so partition counts do not grow with every extract.
         dim = dim.repartition("PatientID").checkpoint()
-    if dim is None:
-        dim = apply_patient_extract(None, patients.limit(0), DEFAULT_AS_OF)
     return store.write("DimPatient", dim)
 
 

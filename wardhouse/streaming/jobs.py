@@ -281,7 +281,7 @@ class DailyOrgCostStream:
         ).where(F.col("encounters") > 0)
         next_index = index.join(touched, "id", "left_anti").unionByName(new_part)
         self.store.write("daily_index", next_index)
-        self.store.write("daily_org_cost", updated.coalesce(8))
+        self.store.write("daily_org_cost", updated)
 
 
 def stream_daily_org_cost(

@@ -1,11 +1,11 @@
 """Streaming loads: sources read as streams of files, applied to the warehouse exactly once.
 
 Every job is a Structured Streaming query with a checkpoint, whose micro-batches are applied by
-``foreachBatch``. Each batch first lands its raw rows as an attempt under a folder named after the batch id, and
-readers take one complete attempt per batch, so a batch replayed after a stop adds no copy; every
-table the batch then updates is rebuilt from that landed data by idempotent steps. Stopping and restarting
-a job at any point therefore gives the same final tables as one uninterrupted run, and the same
-tables as the batch jobs.
+``foreachBatch``. Each batch first lands its raw rows as an attempt under a folder named after
+the batch id, and readers take one complete attempt per batch, so a batch replayed after a stop
+adds no copy; every table the batch then updates is rebuilt from that landed data by idempotent
+steps. Stopping and restarting a job at any point therefore gives the same final tables as one
+uninterrupted run, and the same tables as the batch jobs.
 """
 
 from __future__ import annotations

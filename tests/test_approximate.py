@@ -97,3 +97,30 @@ def test_staging_replaces_and_reports_source_counts(spark, smoke_dir, warehouse_
     src = Sources(spark, smoke_dir)
     assert {t: n for t, (n, _) in first.items()} == {t: src.table(t).count() for t in first}
     assert [t for t, _ in sorted(first.items(), key=lambda kv: kv[1][1])][:2] == ["organizations", "providers"]
+
+
+def test_forecast_matches_a_least_squares_fit_done_by_hand(spark, smoke_dir):
+    import numpy as np
+
+    src = Sources(spark, smoke_dir)
+    enc = M.with_payer_name(M.encounter_model(src.encounters), src.payers).where(F.col("start_time").isNotNull())
+    monthly = (
+        enc.groupBy("PayerName", (F.col("Year") * 12 + F.col("Month") - 1).alias("m"))
+        .agg(F.sum("TotalClaimCost").cast("double").alias("cost"))
+        .collect()
+    )
+    series = defaultdict(dict)
+    for r in monthly:
+        series[r.PayerName][r.m] = r.cost
+    got = {(r.PayerName, r.months_ahead): float(r.forecast_claim_cost) for r in analytics.monthly_cost_forecast(spark, smoke_dir).collect()}
+    for payer, points in series.items():
+        last = max(points)
+        xs = [m - last for m in points if m > last - 24]
+        ys = [points[m] for m in points if m > last - 24]
+        if len(xs) >= 2:
+            slope, intercept = np.polyfit(xs, ys, 1)
+        else:
+            slope, intercept = 0.0, ys[0]
+        for ahead in (1, 2, 3):
+            want = max(intercept + slope * ahead, 0.0)
+            assert abs(got[(payer, ahead)] - want) <= 0.01 + 1e-6 * abs(want)

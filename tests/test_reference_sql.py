@@ -51,6 +51,7 @@ PAIRS = {
     "check_hierarchy": (quality.check_hierarchy, quality.CHECK_HIERARCHY_SQL),
     "provider_key_match": (quality.provider_key_match, quality.PROVIDER_KEY_MATCH_SQL),
     "covid_flag": (quality.covid_flag, quality.COVID_FLAG_SQL),
+    "profile_staged_sources": (quality.profile_staged_sources, quality.PROFILE_STAGED_SOURCES_SQL),
     "condition_prevalence": (quality.condition_prevalence, quality.CONDITION_PREVALENCE_SQL),
     "check_foreign_keys": (quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     "patient_uncovered_debt_top": (analytics.patient_uncovered_debt_top, analytics.PATIENT_UNCOVERED_DEBT_TOP_SQL),

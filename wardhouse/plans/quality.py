@@ -469,3 +469,30 @@ QUARANTINE_INVALID_ROWS_SQL = " UNION ALL ".join(
         ),
     ]
 )
+
+PROFILE_STAGED_SOURCES_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{check}' AS check_name, 'patients' AS subject, CAST({expr} AS DOUBLE) AS value FROM patients"
+        for check, expr in (
+            ("rows", "count(*)"),
+            ("non_null_ids", "count(id)"),
+            ("distinct_ids", "count(DISTINCT id)"),
+            ("missing_first", "count(*) FILTER (WHERE first IS NULL)"),
+            ("missing_last", "count(*) FILTER (WHERE last IS NULL)"),
+            ("missing_birthdate", "count(*) FILTER (WHERE birthdate IS NULL)"),
+        )
+    ]
+    + [
+        f"SELECT '{check}', '{t}', CAST({expr} AS DOUBLE) FROM {t}"
+        for t, _label in TEXT_PROFILE_TABLES
+        for check, expr in (
+            ("max_description_length", "max(length(rtrim(description, ' ')))"),
+            ("avg_description_length", "trunc(sum(length(rtrim(description, ' '))) / count(description))"),
+        )
+    ]
+    + [
+        f"SELECT '{check}', 'encounters', CAST({expr}(base_encounter_cost) AS DOUBLE) FROM encounters"
+        for check, expr in (("min_base_cost", "min"), ("max_base_cost", "max"), ("avg_base_cost", "avg"))
+    ]
+    + ["SELECT 'gender_rows', coalesce(gender, 'NULL'), CAST(count(*) AS DOUBLE) FROM patients GROUP BY gender"]
+)

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -132,3 +133,11 @@ def test_surrogate_keys_on_whole_rows_keep_the_rows(spark):
     out = assign_surrogate_keys(rows, ["k"], "sk", 100, num_partitions=4, whole_rows=True)
     got = {r.k: (r.v, r.sk) for r in out.collect()}
     assert got == {f"k{i:03d}": (i * 2, 101 + i) for i in range(200)}
+
+
+def test_components_follow_a_long_chain_in_random_order(spark):
+    ids = list(range(1000))
+    random.Random(8).shuffle(ids)
+    links = [(ids[i], f"link {i}") for i in range(999)] + [(ids[i + 1], f"link {i}") for i in range(999)] + [(5000, "alone")]
+    got = {r.node: r.component for r in components_by_shared_values(spark.createDataFrame(links, "node int, value string")).collect()}
+    assert got == {i: 0 for i in ids} | {5000: 5000}

@@ -68,7 +68,7 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grades: np.ndarray, features: int, rounds: int = 400, decay: float = 1e-5, rate: float = 0.3) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grades: np.ndarray, features: int, rounds: int = 400, decay: float = 1e-4, rate: float = 0.3) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the likelihood of the grades (Adam, full batch)."""
     steps = int(grades.max())
     at = np.concatenate([np.zeros(features), [2.0], np.zeros(steps - 1)])  # weights, first threshold, log gaps

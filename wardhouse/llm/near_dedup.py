@@ -26,6 +26,7 @@ from wardhouse.session import work_dir
 WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
+SKETCH = 1024
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = 128) -> tuple[int, int]:
@@ -69,6 +70,20 @@ def signatures(texts: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np.n
     return held, digest, keys
 
 
+def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit from each of ``SKETCH`` minimum hashes per shingle set: two bits differ half as often
+    as their minima do, so a count of differing bits tells similarity from far fewer bytes."""
+    flip, factor = np.random.Generator(np.random.PCG64(12)).integers(0, 2**32, (2, SKETCH), dtype=np.uint32)
+    for batch in batches:
+        bits = np.zeros((batch.num_rows, SKETCH), np.uint8)
+        for i, grams_of in enumerate(batch.column(1)):
+            own = grams_of.values.to_numpy().view(np.uint32)[:, None]
+            least = np.min([((own[at : at + 256] ^ flip) * (factor | np.uint32(1))).min(axis=0) for at in range(0, len(own), 256)], axis=0)
+            bits[i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
+        packed = np.packbits(bits, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"d": batch.column(0), "bits": pa.array(list(packed), pa.list_(pa.int64()))})
+
+
 def digests(docs: DataFrame, text: str) -> DataFrame:
     """Add ``_digest`` to each document: equal for texts with the same shingles, null without words."""
     docs = docs.withColumn("_digest", F.lit(None).cast("binary"))
@@ -105,8 +120,11 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     texts = docs.select(text)
     signed = texts.mapInArrow(sign, "d binary, keys array<long>").groupBy("d").agg(F.first("keys").alias("keys"))
     keyed = stored(signed.select("d", F.explode("keys").alias("bucket")), "keys")
-    shared = keyed.groupBy("bucket").agg(F.min("d").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(keyed.join(shared, "bucket"), "members")
+    # The text that meets most others leads its buckets: copies edited in different places are all
+    # closer to their original than to each other.
+    shared = stored(keyed.join(keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"), "shared")
+    ranked = shared.join(shared.groupBy("d").agg(F.sum("n").alias("met")), "d")
+    members = stored(ranked.select("bucket", "d").join(ranked.groupBy("bucket").agg(F.max(F.struct("met", "d"))["d"].alias("lead")), "bucket"), "members")
     wanted = members.select("d").distinct()
     held = stored(texts.mapInArrow(sets, "d binary, grams array<int>").join(wanted, "d").dropDuplicates(["d"]), "shingles")
 
@@ -117,14 +135,19 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
         both = F.size(F.array_intersect("a_grams", "b_grams"))
         return alike.join(sides[0], "a").join(sides[1], "b").where(both >= similarity * (F.col("a_n") + F.col("b_n") - both)).select("a", "b")
 
-    links = stored(verified(members.where("d <> lead").select(F.col("lead").alias("a"), F.col("d").alias("b")).distinct()), "links")
+    links = stored(verified(members.where("d <> lead").select(F.least("lead", "d").alias("a"), F.greatest("lead", "d").alias("b")).distinct()), "links")
     classes = connected_components(links)
     placed = members.join(classes, F.col("d") == F.col("node"), "left").select("bucket", "d", F.coalesce("component", "d").alias("c"))
     sizes = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max_by("c", F.struct("n", "c")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
     apart = stored(placed.join(main.drop("classes"), "bucket"), "apart")
-    strays = apart.where("c <> main").select("bucket", F.col("d").alias("x"), F.col("c").alias("own"))
-    crossing = strays.join(apart, "bucket").where("c <> own").select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
+    sketched = stored(held.join(apart.select("d").distinct(), "d").select("d", "grams").mapInArrow(sketches, "d binary, bits array<long>"), "sketches")
+    compared = apart.join(sketched, "d")
+    strays = compared.where("c <> main").select("bucket", F.col("d").alias("x"), F.col("c").alias("own"), F.col("bits").alias("own_bits"))
+    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("own_bits")[i])) for i in range(SKETCH // 64))
+    chance = (1 - similarity) / 2  # of two bits to differ, for texts at the threshold
+    most = SKETCH * chance + 4 * math.sqrt(SKETCH * chance * (1 - chance))
+    crossing = strays.join(compared, "bucket").where((F.col("c") != F.col("own")) & (unlike <= most)).select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
     return links.unionAll(stored(verified(crossing), "crossing"))
 
 

@@ -142,12 +142,14 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     main = sizes.groupBy("bucket").agg(F.max_by("c", F.struct("n", "c")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
     apart = stored(placed.join(main.drop("classes"), "bucket"), "apart")
     sketched = stored(held.join(apart.select("d").distinct(), "d").select("d", "grams").mapInArrow(sketches, "d binary, bits array<long>"), "sketches")
-    compared = apart.join(sketched, "d")
-    strays = compared.where("c <> main").select("bucket", F.col("d").alias("x"), F.col("c").alias("own"), F.col("bits").alias("own_bits"))
+    met = apart.groupBy("d").agg(F.collect_set("bucket").alias("met"))
+    compared = apart.join(sketched.join(met, "d"), "d")
+    strays = compared.where("c <> main").select("bucket", F.col("d").alias("x"), F.col("c").alias("own"), F.col("bits").alias("own_bits"), F.col("met").alias("own_met"))
     unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("own_bits")[i])) for i in range(SKETCH // 64))
     chance = (1 - similarity) / 2  # of two bits to differ, for texts at the threshold
     most = SKETCH * chance + 4 * math.sqrt(SKETCH * chance * (1 - chance))
-    crossing = strays.join(compared, "bucket").where((F.col("c") != F.col("own")) & (unlike <= most)).select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
+    once = F.array_min(F.array_intersect("met", "own_met")) == F.col("bucket")  # a pair is formed in one bucket only
+    crossing = strays.join(compared, "bucket").where((F.col("c") != F.col("own")) & (unlike <= most) & once).select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
     return links.unionAll(stored(verified(crossing), "crossing"))
 
 

@@ -20,7 +20,7 @@ from wardhouse.llm.hashing import SPACED, tokens
 #: The token that ends each document, and stands before the first word of the next.
 END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def elias_fano(values: np.ndarray) -> bytes:

@@ -115,8 +115,8 @@ def test_forecast_matches_a_least_squares_fit_done_by_hand(spark, smoke_dir):
     got = {(r.PayerName, r.months_ahead): float(r.forecast_claim_cost) for r in analytics.monthly_cost_forecast(spark, smoke_dir).collect()}
     for payer, points in series.items():
         last = max(points)
-        xs = [m - last for m in points if m > last - 24]
-        ys = [points[m] for m in points if m > last - 24]
+        xs = [m - last for m in points]
+        ys = [points[m] for m in points]
         if len(xs) >= 2:
             slope, intercept = np.polyfit(xs, ys, 1)
         else:

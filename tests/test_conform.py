@@ -82,3 +82,19 @@ def test_encounter_class_is_trimmed_lower_case(spark):
 def test_parse_is_independent_of_later_columns(spark):
     df = spark.createDataFrame([("2020-01-01T00:00:00Z",)], "s string")
     assert df.select(F.year(C.event_time("s"))).first()[0] == 2020
+
+
+def test_times_keep_their_wall_clock_in_every_session_zone(spark):
+    from datetime import datetime
+
+    from wardhouse.functions.conform import event_time
+    from wardhouse.operators.merge import as_of_literal
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on that day was skipped in New York.
+        row = spark.createDataFrame([("2020-03-08T02:30:00Z",)], "t string").select(event_time("t").alias("a"), as_of_literal(datetime(2018, 1, 1)).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.a, row.b) == (datetime(2020, 3, 8, 2, 30), datetime(2018, 1, 1))

@@ -31,11 +31,12 @@ def parse_time(c: str | Column, *formats: str) -> Column:
     Parsing is strict: impossible dates (month 13, 30 February) and trailing text give NULL.
     """
     c = _col(c)
-    tries = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
+    tries = [F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit(f"{fmt}XXX")) for fmt in formats]
     parsed = tries[0] if len(tries) == 1 else F.coalesce(*tries)
-    # The layouts carry no zone, so the parsed instant is the wall clock in the session zone;
-    # casting back to NTZ with the same zone returns exactly that wall clock.
-    return parsed.cast("timestamp_ntz")
+    # The layouts carry no zone. Read as UTC and counted from the epoch, the wall clock stays as
+    # written in every session zone, hours skipped by daylight saving included.
+    seconds = F.unix_micros(parsed).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def event_time(c: str | Column) -> Column:

@@ -40,10 +40,9 @@ def assign_surrogate_keys(
     keys = list(keys)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_id = F.spark_partition_id()
-    ranged = rows if whole_rows else rows.select(*keys)
+    # Copies of a repeated key are merged before keys are dealt into ranges.
+    ranged = rows if whole_rows else rows.select(*keys).distinct()
     ranged = ranged.repartitionByRange(parts, *keys)
-    if not whole_rows:
-        ranged = ranged.dropDuplicates(keys)
     ranged = (
         ranged.sortWithinPartitions(*keys)
         .withColumn("_part", part_id)

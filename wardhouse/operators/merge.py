@@ -12,7 +12,8 @@ from wardhouse.operators.keys import assign_surrogate_keys, current_max_key
 
 
 def as_of_literal(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    """A wall-clock time, passed on as text so that no time zone can shift it."""
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def type1_merge(

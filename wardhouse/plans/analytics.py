@@ -198,7 +198,7 @@ def approx_top_medications(spark: SparkSession, root: str, min_share: float = 0.
     counts are therefore exact, well within the tolerance a heavy-hitter report needs.
     """
     lines = Sources(spark, root).medications.select(F.trim("code").alias("code"))
-    counts = lines.groupBy("code").agg(F.count(F.lit(1)).cast("double").alias("approx_lines")).checkpoint()
+    counts = lines.groupBy("code").agg(F.count(F.lit(1)).cast("double").alias("approx_lines"))
     # The total is the sum of the per-code counts: one aggregate row, broadcast back.
     total = counts.agg(F.sum("approx_lines").alias("_total")).withColumn("_one", F.lit(1))
     shares = (
@@ -209,12 +209,12 @@ def approx_top_medications(spark: SparkSession, root: str, min_share: float = 0.
     return shares.where(F.col("share") >= min_share).select("code", "approx_lines", "share")
 
 
-def monthly_cost_forecast(spark: SparkSession, root: str, horizon: int = 3, history_months: int = 24) -> DataFrame:
+def monthly_cost_forecast(spark: SparkSession, root: str, horizon: int = 3, history_months: int | None = None) -> DataFrame:
     """Forecast each payer's monthly claim cost for the next ``horizon`` months.
 
     A least-squares trend per payer (``regr_slope`` and ``regr_intercept`` over month index and
-    monthly claim cost, months counted back from the latest) fitted to the last ``history_months`` months with encounters, projected
-    forward and floored at zero. Output: PayerName, month (yyyy-MM), months_ahead,
+    monthly claim cost, months counted back from the latest) fitted to all months with
+    encounters, or to the last ``history_months``, projected forward and floored at zero. Output: PayerName, month (yyyy-MM), months_ahead,
     forecast_claim_cost, and the fit's slope, intercept and history length.
     """
     src = Sources(spark, root)
@@ -228,8 +228,9 @@ def monthly_cost_forecast(spark: SparkSession, root: str, horizon: int = 3, hist
     recent = (
         monthly.join(last, "PayerName")
         .withColumn("_x", (F.col("_m") - F.col("_last")).cast("double"))
-        .where(F.col("_x") > -history_months)
     )
+    if history_months is not None:
+        recent = recent.where(F.col("_x") > -history_months)
     fit = recent.groupBy("PayerName", "_last").agg(
         F.regr_slope("_cost", "_x").alias("slope"),
         F.regr_intercept("_cost", "_x").alias("intercept"),

@@ -171,7 +171,7 @@ def load_patient_dim(store: TableStore, patients: DataFrame) -> DataFrame:
     times = [r[0] for r in patients.select("extracted_at").distinct().orderBy("extracted_at").collect() if r[0] is not None]
     pending = [t for t in times if t > applied]
     for t in pending:
-        dim = apply_patient_extract(dim, patients.where(F.col("extracted_at") == F.lit(t).cast("timestamp_ntz")), t)
+        dim = apply_patient_extract(dim, patients.where(F.col("extracted_at") == as_of_literal(t)), t)
         # Versions of one patient stay together; the union of kept, closed and new versions is
         # re-partitioned so partition counts do not grow with every extract.
         dim = dim.repartition("PatientID").checkpoint()

@@ -45,7 +45,7 @@ def with_positions(df: DataFrame, header: bool = True) -> DataFrame:
         .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     )
     first_line = 2 if header else 1
-    numbered = located.join(F.broadcast(splits), ["source_file", "_block", "_split"])
+    numbered = located.join(splits, ["source_file", "_block", "_split"])
     line = F.col("_offset") + F.col("_pos") - F.col("_first") + first_line
     return numbered.withColumn("line_no", line.cast("long")).drop("_block", "_pos", "_split", "_first", "_rows", "_offset")
 

@@ -120,15 +120,28 @@ def fit_severity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     odds = F.log((F.col("bad") + 0.5) / (n[1] + 1)) - F.log((F.col("good") + 0.5) / (n[0] + 1))
     apart = rows.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).withColumn("odds", odds)
     best = apart.where("bad + good > 2").orderBy(F.desc(F.abs("odds") * F.sqrt(F.greatest("bad", F.col("good") * n[1] / n[0]))), "stem").limit(features).toPandas().sort_values("stem")
-    found = rows.join(F.broadcast(docs.sparkSession.createDataFrame(best[["stem"]])), "stem").toPandas()
-    ids, row = np.unique(found["k"].to_numpy(), return_inverse=True)
-    column, value = np.searchsorted(best["stem"].to_numpy(), found["stem"].to_numpy()), found["share"].to_numpy()
-    toxic = np.zeros(len(ids), np.int64)
-    toxic[row] = found["toxic"]
-    dense = np.bincount(row, value * (best["odds"].to_numpy()[column] > 3), len(ids))
+    names, odds_of = best["stem"].to_numpy(), best["odds"].to_numpy()
+
+    def chosen_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 200):
+            row, stem, share = stems(batch.column("t"))
+            at = np.minimum(np.searchsorted(names, stem), len(names) - 1)
+            pick = np.flatnonzero(names[at] == stem) if len(names) else np.zeros(0, np.int64)
+            cuts = np.searchsorted(row[pick], np.arange(batch.num_rows + 1))
+            pack = lambda values, kind: [values[pick[i:j]].astype(kind).tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "at": pa.array(pack(at, "<i4"), pa.binary()), "share": pa.array(pack(share, "<f4"), pa.binary())})
+
+    # A document is one compact row, so the driver holds eight bytes for each stem of the sample.
+    found = labelled.select("toxic", "t").mapInArrow(chosen_stems, "toxic int, at binary, share binary").toArrow()
+    toxic = found["toxic"].to_numpy().astype(np.int64)
+    each = [len(x) // 4 for x in found["at"].to_pylist()]
+    row = np.repeat(np.arange(len(each)), each)
+    column = np.frombuffer(b"".join(found["at"].to_pylist()), "<i4")
+    value = np.frombuffer(b"".join(found["share"].to_pylist()), "<f4")
+    dense = np.bincount(row, value * (odds_of[column] > 3), len(toxic))
     grades = toxic + ((toxic == 1) & (dense > np.median(dense[toxic == 1])))
     weights, thresholds = fit_ordinal(row, column, np.sqrt(value), grades, len(best))
-    return SeverityModel(best["stem"].to_numpy(), weights, thresholds)
+    return SeverityModel(names, weights, thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:

@@ -98,3 +98,8 @@ def test_times_keep_their_wall_clock_in_every_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.a, row.b) == (datetime(2020, 3, 8, 2, 30), datetime(2018, 1, 1))
+
+
+def test_money_text_rounds_once(spark):
+    df = spark.createDataFrame([("0.00499999999999",), ("0.005",), ("-0.005",)], "s string")
+    assert [str(r[0]) for r in df.select(C.money_text("s")).collect()] == ["0.00", "0.01", "-0.01"]

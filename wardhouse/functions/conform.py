@@ -94,14 +94,14 @@ def money_text(c: str | Column) -> Column:
     c = _col(c)
     return (
         F.when(c == "", F.lit(0).cast(MONEY))
-        .when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,10)").cast(MONEY))
+        .when(c.rlike(DECIMAL_TEXT), c.try_cast(MONEY))
     )
 
 
 def money_text_strict(c: str | Column) -> Column:
     """Money text that must be a decimal number; empty or anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,10)").cast(MONEY))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(MONEY))
 
 
 def covid_flag(c: str | Column, pattern: str = COVID_PATTERN) -> Column:

@@ -32,6 +32,9 @@ PAIRS = {
     "top_organizations_by_patients": (reports.top_organizations_by_patients, reports.TOP_ORGANIZATIONS_BY_PATIENTS_SQL),
     "top_providers_by_patients": (reports.top_providers_by_patients, reports.TOP_PROVIDERS_BY_PATIENTS_SQL),
     "provider_specialty_cost": (reports.provider_specialty_cost, reports.PROVIDER_SPECIALTY_COST_SQL),
+    "readmission_within_30_days": (reports.readmission_within_30_days, reports.READMISSION_WITHIN_30_DAYS_SQL),
+    "condition_cost_attribution": (reports.condition_cost_attribution, reports.CONDITION_COST_ATTRIBUTION_SQL),
+    "payer_member_months_check": (reports.payer_member_months_check, reports.PAYER_MEMBER_MONTHS_CHECK_SQL),
     "parse_encounter_times": (encounters.parse_encounter_times, encounters.PARSE_ENCOUNTER_TIMES_SQL),
     "encounter_duration": (encounters.encounter_duration, encounters.ENCOUNTER_DURATION_SQL),
     "patient_responsibility": (encounters.patient_responsibility, encounters.PATIENT_RESPONSIBILITY_SQL),

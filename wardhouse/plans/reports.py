@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse import model as M
+from wardhouse.functions import conform as C
+from wardhouse.operators.dedupe import last_row_wins, trim_keys
 from wardhouse.operators.profile import percent_of_total
 from wardhouse.sources import Sources
 
@@ -176,6 +178,78 @@ def top_providers_by_patients(spark: SparkSession, root: str, k: int = 10) -> Da
     return _top_by_patients(enc.withColumn("ProviderID", F.col("provider")), "ProviderID", names, "ProviderName", k)
 
 
+def readmission_within_30_days(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Share of inpatient stays followed by another inpatient start of the patient within ``days``.
+
+    Starts and stops of a patient are read in one pass from the latest back, so the start seen last
+    before a stop is the next one after it; no pairs of stays are formed. A stay needs a readable
+    start and stop in order, and counts at its own organization.
+    """
+    _, enc = _encounters(spark, root)
+    start, stop = F.col("start_time"), F.col("stop_time")
+    events = F.array(
+        F.struct(start.alias("at"), F.lit(False).alias("ends")),
+        F.struct(F.when(stop >= start, stop).alias("at"), F.lit(True).alias("ends")),
+    )
+    inpatient = enc.where("EncounterClass = 'inpatient'").select("id", "patient", "organization", F.inline(events)).where("at is not null")
+    # Encounters without a patient follow nobody, so each stands alone instead of sharing one group.
+    alone = F.when(F.col("patient").isNull(), F.col("id"))
+    latest_first = Window.partitionBy("patient", alone).orderBy(F.desc("at"), F.desc("ends"))
+    following = F.last(F.when(~F.col("ends"), F.col("at")), ignorenulls=True).over(
+        latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    stays = inpatient.withColumn("_next", following).where("ends")
+    back = F.coalesce(F.col("_next") <= F.col("at") + F.make_dt_interval(F.lit(days)), F.lit(False)).cast("long")
+    return stays.groupBy(F.col("organization").alias("OrgID")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum(back).alias("readmitted"), F.avg(back).alias("readmission_share")
+    )
+
+
+def condition_cost_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Claim cost and encounters per chosen condition and year, flagged COVID-related or not.
+
+    Encounters without a condition count under a NULL code, so the rows add up to all encounters.
+    """
+    src, enc = _encounters(spark, root)
+    chosen = M.first_clinical_line(src.conditions, "start", ["code"]).withColumnsRenamed({"encounter": "id", "code": "ConditionCode"})
+    costs = enc.join(chosen, "id", "left").groupBy("ConditionCode", "Year").agg(
+        F.sum("TotalClaimCost").cast("decimal(28,2)").alias("claim_cost"), F.count(F.lit(1)).alias("encounters")
+    )
+    last = last_row_wins(trim_keys(src.conditions, "code"), ["code"], ["description"])
+    flags = last.select(F.col("code").alias("ConditionCode"), C.covid_flag("description").alias("IsCovidFlag"))
+    return costs.join(flags, "ConditionCode", "left").select("ConditionCode", "Year", "IsCovidFlag", "claim_cost", "encounters")
+
+
+def payer_member_months_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each payer's published member months and customers against the patients seen in encounters.
+
+    Distinct patients and months are counted by grouping in steps, so a payer with a large share of
+    all encounters is combined before each shuffle.
+    """
+    src, enc = _encounters(spark, root)
+    monthly = enc.groupBy("payer", "patient", F.trunc("start_time", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    per_patient = monthly.groupBy("payer", "patient").agg(F.count("month").alias("months"), F.sum("n").alias("n"))
+    seen = per_patient.groupBy(F.col("payer").alias("PayerID")).agg(
+        F.count("patient").alias("patients"),
+        F.sum(F.when(F.col("patient").isNotNull(), F.col("months"))).alias("patient_months"),
+        F.sum("n").alias("encounters"),
+    )
+    whole = lambda c: F.when(F.col(c).rlike("^[+-]?[0-9]+$"), F.col(c).try_cast("long"))
+    published = src.payers.select(
+        F.trim("id").alias("PayerID"),
+        F.col("name").alias("PayerName"),
+        whole("member_months").alias("published_member_months"),
+        whole("unique_customers").alias("published_customers"),
+    )
+    both = published.join(seen, "PayerID", "left").fillna(0, ["patients", "patient_months", "encounters"])
+    return both.withColumns(
+        {
+            "months_difference": F.col("patient_months") - F.col("published_member_months"),
+            "customers_difference": F.col("patients") - F.col("published_customers"),
+        }
+    )
+
+
 # -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
 
 _ENC = M.with_ctes(M.ENCOUNTER_MODEL_SQL)
@@ -294,3 +368,38 @@ specs AS (SELECT trim(id, ' ') AS pid, min(upper(trim(speciality, ' '))) AS Spec
 SELECT coalesce(s.Specialty, 'Unknown') AS Specialty, sum(TotalClaimCost) AS claim_cost, count(*) AS encounters,
        count(DISTINCT patient) AS patients
 FROM enc LEFT JOIN specs s ON enc.provider = s.pid GROUP BY 1"""
+
+READMISSION_WITHIN_30_DAYS_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
+inpatient AS (SELECT * FROM enc WHERE EncounterClass = 'inpatient'),
+stays AS (
+    SELECT organization, EXISTS (
+        SELECT 1 FROM inpatient n WHERE n.patient = s.patient AND n.start_time > s.stop_time
+        AND n.start_time <= s.stop_time + INTERVAL 720 HOUR) AS back
+    FROM inpatient s WHERE stop_time >= start_time)
+SELECT organization AS OrgID, count(*) AS stays, count(*) FILTER (WHERE back) AS readmitted,
+       count(*) FILTER (WHERE back) / count(*) AS readmission_share
+FROM stays GROUP BY 1"""
+
+CONDITION_COST_ATTRIBUTION_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
+chosen AS (
+    SELECT DISTINCT ON (trim(encounter, ' ')) trim(encounter, ' ') AS eid, trim(code, ' ') AS code FROM conditions
+    ORDER BY trim(encounter, ' '), coalesce({M.event_time_sql('start')}, try_strptime(start, '%Y-%m-%d')) NULLS LAST, trim(code, ' ')),
+flags AS (
+    SELECT DISTINCT ON (trim(code, ' ')) trim(code, ' ') AS code,
+           CASE WHEN lower(description) LIKE '%covid%' THEN 'Yes' ELSE 'No' END AS flag
+    FROM conditions ORDER BY trim(code, ' '), source_file DESC, line_no DESC)
+SELECT c.code AS ConditionCode, Year, any_value(flag) AS IsCovidFlag, sum(TotalClaimCost) AS claim_cost, count(*) AS encounters
+FROM enc LEFT JOIN chosen c ON enc.id = c.eid LEFT JOIN flags f ON c.code = f.code GROUP BY 1, 2"""
+
+PAYER_MEMBER_MONTHS_CHECK_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
+seen AS (
+    SELECT payer, count(DISTINCT patient) AS patients, count(*) AS encounters,
+           count(DISTINCT patient || strftime(start_time, '%Y%m')) AS patient_months
+    FROM enc GROUP BY 1),
+published AS (
+    SELECT trim(id, ' ') AS pid, name, TRY_CAST(member_months AS BIGINT) AS months, TRY_CAST(unique_customers AS BIGINT) AS customers
+    FROM payers)
+SELECT pid AS PayerID, name AS PayerName, months AS published_member_months, customers AS published_customers,
+       coalesce(patients, 0) AS patients, coalesce(patient_months, 0) AS patient_months, coalesce(encounters, 0) AS encounters,
+       coalesce(patient_months, 0) - months AS months_difference, coalesce(patients, 0) - customers AS customers_difference
+FROM published LEFT JOIN seen ON pid = payer"""

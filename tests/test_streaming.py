@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse import model as M
 from wardhouse.functions import conform as C
 from wardhouse.plans import loads
-from wardhouse.sources import SOURCE_TABLES
+from wardhouse.sources import SOURCE_TABLES, TableStore
 from wardhouse.streaming import jobs
 
 
@@ -105,3 +105,40 @@ def test_clinical_ingest_stages_every_line_once(spark, split_source, tmp_path):
     ).count()
     assert got["medications"].bad_lines == bad
     assert got["conditions"].staged_lines == spark.read.parquet(os.path.join(root, "conditions.parquet")).count()
+
+
+def test_daily_org_cost_survives_a_stop_inside_a_batch(spark, smoke_dir, tmp_path, monkeypatch):
+    write = TableStore.write
+
+    def write_and_stop(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "write", write_and_stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            jobs.stream_daily_org_cost(spark, smoke_dir, warehouse_dir=str(tmp_path / "stopped"))
+    got = jobs.stream_daily_org_cost(spark, smoke_dir, warehouse_dir=str(tmp_path / "stopped"))
+    want = jobs.stream_daily_org_cost(spark, smoke_dir, warehouse_dir=str(tmp_path / "whole"))
+    assert want.count() > 0
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_encounters_that_arrive_again_or_late_keep_their_completions(spark, smoke_dir, split_source, tmp_path):
+    root, encounters, arrive = split_source("encounters", parts=2)
+    wh = str(tmp_path / "wh")
+    arrive(0)
+    jobs.stream_encounter_fact_append(spark, root, warehouse_dir=wh)
+    jobs.stream_completions_into_fact(spark, root, warehouse_dir=wh)
+    arrive(0)
+    # Made up for the test: a row that reuses an id with another claim.
+    victim = encounters.orderBy("id").limit(1)
+    arrive(1, victim.withColumn("total_claim_cost", F.col("total_claim_cost") + 1))
+    jobs.stream_encounter_fact_append(spark, root, warehouse_dir=wh)
+    got = loads._store(spark, wh).read("FactEncounter")
+    want = loads.apply_encounter_completions(spark, smoke_dir, warehouse_dir=str(tmp_path / "batch"))
+    lost = victim.first().id.strip()
+    cols = ["EncounterID", "accm_txn_complete_time", "txn_process_time_hours"]
+    assert _rows(got, cols) == _rows(want.where(F.col("EncounterID") != lost), cols)
+    quarantined = spark.read.option("recursiveFileLookup", True).parquet(f"{wh}/stream_encounters_quarantine")
+    assert lost in {r.id for r in quarantined.collect()}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardhouse import model as M
 from wardhouse.functions import conform as C
-from wardhouse.operators.dedupe import clean_rows
+from wardhouse.operators.dedupe import clean_rows, conflicting_keys
 from wardhouse.operators.keys import assign_surrogate_keys, current_max_key
 from wardhouse.plans import warehouse as W
 from wardhouse.plans.loads import FACT_SQL
@@ -102,18 +102,24 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool
 # -- encounter fact, appended as encounter rows arrive ---------------------------------------
 
 
+# Columns a loaded encounter keeps when its row arrives again.
+MILESTONES = ("accm_txn_create_time", "accm_txn_complete_time", "txn_process_time_hours")
+
+
 class EncounterFactStream:
     """Keeps FactEncounter equal to the batch load while encounter rows arrive.
 
     Per micro-batch: land the raw rows; take the trimmed ids the batch touches; recompute those
     ids from all their landed rows (identical rows once, ids whose rows differ left out, so an id
     that turns out to conflict later is removed); and replace exactly those ids in the fact. New
-    ids get surrogate keys after the current maximum.
+    ids get surrogate keys after the current maximum, and completions that came before them. Ids
+    already loaded keep their milestones. Conflicting ids are landed in quarantine.
     """
 
     def __init__(self, spark: SparkSession, root: str, store: TableStore, as_of: datetime = W.DEFAULT_AS_OF):
         self.spark, self.root, self.store, self.as_of = spark, root, store, as_of
         self.raw_dir = f"{store.root}/stream_encounters_raw"
+        self.quarantine_dir = f"{store.root}/stream_encounters_quarantine"
 
     def prepare(self) -> None:
         """Load the dimensions the fact is keyed by (the other sources are batch inputs)."""
@@ -125,19 +131,28 @@ class EncounterFactStream:
         touched = batch.select(F.trim("id").alias("EncounterID")).where(F.col("EncounterID").isNotNull()).distinct()
         raw = landed(self.spark, self.raw_dir, SOURCE_SCHEMAS["encounters"])
         rows = raw.join(touched, F.trim("id") == F.col("EncounterID"), "left_semi")
+        land_batch(conflicting_keys(rows, "id"), self.quarantine_dir, batch_id)
         src = Sources(self.spark, self.root)
         sources = {name: src.table(name) for name in ("conditions", "medications", "procedures")}
         sources["encounters"] = rows
         dims = {name: self.store.read(name) for name in W.DIMENSIONS}
         fresh = W.fact_rows(sources, dims, self.as_of)
+        done = self.store.read("completion_state")
+        if done is not None:
+            fresh = W.apply_completions(fresh, done)
         current = self.store.read("FactEncounter")
         if current is None:
             kept = None
-            keys_known = self.spark.createDataFrame([], "EncounterID string, EncounterSK long")
+            fresh = fresh.withColumn("EncounterSK", F.lit(None).cast("long"))
         else:
             kept = current.join(touched, "EncounterID", "left_anti").select(*W.FACT_COLUMNS)
-            keys_known = current.join(touched, "EncounterID", "left_semi").select("EncounterID", "EncounterSK")
-        fresh = fresh.join(keys_known, "EncounterID", "left").checkpoint()
+            known = current.join(touched, "EncounterID", "left_semi").select(
+                "EncounterID", "EncounterSK", F.struct(*MILESTONES).alias("_stored")
+            )
+            fresh = fresh.join(known, "EncounterID", "left").withColumns(
+                {c: F.when(F.col("_stored").isNotNull(), F.col(f"_stored.{c}")).otherwise(F.col(c)) for c in MILESTONES}
+            )
+        fresh = fresh.checkpoint()
         new_ids = fresh.where(F.col("EncounterSK").isNull()).select("EncounterID")
         new_keys = assign_surrogate_keys(new_ids, ["EncounterID"], "_sk", current_max_key(current, "EncounterSK"))
         fresh = fresh.join(new_keys, "EncounterID", "left").withColumn(
@@ -220,16 +235,16 @@ def stream_completions_into_fact(
 # -- running daily claim cost per organization -------------------------------------------------
 
 _INDEX_SCHEMA = "id string, organization string, day date, claim decimal(18,2)"
-_DAILY_SCHEMA = "organization string, day date, claim_sum decimal(28,2), claims long, encounters long"
 
 
 class DailyOrgCostStream:
-    """Maintains daily claim cost per organization over the encounter stream by deltas.
+    """Maintains the daily claim cost of each organization over the encounter stream.
 
     An index holds the contribution (organization, day, claim) of every clean encounter so far.
-    Each batch recomputes the ids it touches from all their landed rows, subtracts their old
-    contributions and adds their new ones, so late rows and ids that later turn out to conflict
-    are both accounted for. The running table stays equal to the batch aggregate.
+    Each batch recomputes the ids it touches from all their landed rows and replaces their
+    contributions, so late rows and ids that later turn out to conflict are both accounted for.
+    The index is the only table a batch updates, and the totals are summed from it: a batch
+    stopped at any point and replayed cannot leave the two apart.
     """
 
     def __init__(self, spark: SparkSession, store: TableStore):
@@ -250,38 +265,18 @@ class DailyOrgCostStream:
             C.money("total_claim_cost").alias("claim"),
         )
         index = self.store.read("daily_index")
+        if index is not None:
+            new_part = index.join(touched, "id", "left_anti").unionByName(new_part)
+        self.store.write("daily_index", new_part)
+
+    def totals(self) -> DataFrame:
+        """Claim cost and encounters per organization and day over everything that arrived."""
+        index = self.store.read("daily_index")
         if index is None:
             index = self.spark.createDataFrame([], _INDEX_SCHEMA)
-        old_part = index.join(touched, "id", "left_semi")
-        delta = (
-            new_part.select("organization", "day", "claim", F.lit(1).alias("sign"))
-            .unionByName(old_part.select("organization", "day", "claim", F.lit(-1).alias("sign")))
-            .groupBy("organization", "day")
-            .agg(
-                F.sum(F.col("claim") * F.col("sign")).alias("d_sum"),
-                F.sum(F.when(F.col("claim").isNotNull(), F.col("sign")).otherwise(0)).alias("d_claims"),
-                F.sum("sign").alias("d_enc"),
-            )
-        )
-        daily = self.store.read("daily_org_cost")
-        if daily is None:
-            daily = self.spark.createDataFrame([], _DAILY_SCHEMA)
-        # Group keys may be NULL (an encounter without organization), so match them NULL-safely.
-        merged = daily.alias("a").join(
-            delta.alias("d"),
-            F.col("a.organization").eqNullSafe(F.col("d.organization")) & (F.col("a.day") == F.col("d.day")),
-            "full",
+        return index.groupBy("organization", "day").agg(
+            F.sum("claim").cast("decimal(28,2)").alias("claim_cost"), F.count(F.lit(1)).alias("encounters")
         )
-        updated = merged.select(
-            F.coalesce("a.organization", "d.organization").alias("organization"),
-            F.coalesce("a.day", "d.day").alias("day"),
-            (F.coalesce("a.claim_sum", F.lit(0)) + F.coalesce("d.d_sum", F.lit(0))).cast("decimal(28,2)").alias("claim_sum"),
-            (F.coalesce("a.claims", F.lit(0)) + F.coalesce("d.d_claims", F.lit(0))).cast("long").alias("claims"),
-            (F.coalesce("a.encounters", F.lit(0)) + F.coalesce("d.d_enc", F.lit(0))).cast("long").alias("encounters"),
-        ).where(F.col("encounters") > 0)
-        next_index = index.join(touched, "id", "left_anti").unionByName(new_part)
-        self.store.write("daily_index", next_index)
-        self.store.write("daily_org_cost", updated)
 
 
 def stream_daily_org_cost(
@@ -291,15 +286,7 @@ def stream_daily_org_cost(
     folder = warehouse_dir or work_dir(spark, "stream-daily")
     job = DailyOrgCostStream(spark, TableStore(spark, folder))
     run_stream(read_stream(spark, root, "encounters", max_files_per_trigger), job.handle, f"{folder}/_checkpoints/daily")
-    daily = job.store.read("daily_org_cost")
-    if daily is None:
-        daily = spark.createDataFrame([], _DAILY_SCHEMA)
-    return daily.select(
-        "organization",
-        "day",
-        F.when(F.col("claims") > 0, F.col("claim_sum")).cast("decimal(28,2)").alias("claim_cost"),
-        "encounters",
-    )
+    return job.totals()
 
 
 # -- staging clinical files as they land -------------------------------------------------------

@@ -99,8 +99,13 @@ def digests(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(digest, docs.schema)
 
 
-def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Verified links between different texts: (a, b), digests with a < b, enough to join classes."""
+def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Verified links between different texts, and the classes they form.
+
+    Returns the links (a, b), digests with a < b, enough to join classes; the class of each text
+    linked within a bucket (node, component); and the classes that later links joined, in the same
+    form. Classes are followed once: the second pass sees classes, not texts.
+    """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     stored = lambda table, name: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
     bands, rows = choose_bands(similarity, recall)
@@ -150,7 +155,12 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     most = SKETCH * chance + 4 * math.sqrt(SKETCH * chance * (1 - chance))
     once = F.array_min(F.array_intersect("met", "own_met")) == F.col("bucket")  # a pair is formed in one bucket only
     crossing = strays.join(compared, "bucket").where((F.col("c") != F.col("own")) & (unlike <= most) & once).select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
-    return links.unionAll(stored(verified(crossing), "crossing"))
+    crossing = stored(verified(crossing), "crossing")
+    ends = crossing
+    for side in "ab":
+        ends = ends.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class")), side, "left")
+    merged = connected_components(ends.select(F.coalesce("a_class", "a").alias("a"), F.coalesce("b_class", "b").alias("b")))
+    return links.unionAll(crossing), classes, merged
 
 
 def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -165,12 +175,14 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     Input columns with the new names are replaced, all others are passed on; a null key comes last.
     """
     docs = docs.drop("class_key", "class_id", "class_size", "n_links", "kept")
-    links = similar_texts(docs, text, similarity, recall)
+    links, classes, merged = similar_texts(docs, text, similarity, recall)
     degree = links.select(F.explode(F.array("a", "b")).alias("_digest")).groupBy("_digest").agg(F.count("*").alias("n_links"))
-    classes = connected_components(links).select(F.col("node").alias("_digest"), "component")
+    classes = classes.select(F.col("node").alias("_digest"), F.col("component").alias("first_class"))
+    merged = merged.select(F.col("node").alias("first_class"), "component")
     rank = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"))
     copies = digests(docs.select(key, text), text).where("_digest is not null").groupBy("_digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-    placed = copies.join(classes, "_digest", "left").join(degree, "_digest", "left").withColumn("class_key", F.coalesce("component", "_digest"))
+    linked = copies.join(classes, "_digest", "left").join(degree, "_digest", "left").withColumn("first_class", F.coalesce("first_class", "_digest"))
+    placed = linked.join(merged, "first_class", "left").withColumn("class_key", F.coalesce("component", "first_class"))
     whole = placed.groupBy("class_key").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
     table = placed.select("_digest", "class_key", "n_links").join(whole, "class_key")
     found = digests(docs, text).join(table, "_digest", "left")

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wardhouse.plans import analytics, cube, encounters, loads, quality, reports
+from wardhouse.plans import analytics, cube, encounters, loads, patients, quality, reports
 from wardhouse.sources import SOURCE_TABLES
 from wardhouse.streaming import jobs
 
@@ -21,6 +21,9 @@ PAIRS = {
     "dice_payer_covid": (cube.dice_payer_covid, cube.DICE_PAYER_COVID_SQL),
     "pivot_payer_year": (cube.pivot_payer_year, cube.PIVOT_PAYER_YEAR_SQL),
     "cube_payer_class_year": (cube.cube_payer_class_year, cube.CUBE_PAYER_CLASS_YEAR_SQL),
+    "dimension_members": (cube.dimension_members, cube.DIMENSION_MEMBERS_SQL),
+    "covid_cost_before_after": (patients.covid_cost_before_after, patients.COVID_COST_BEFORE_AFTER_SQL),
+    "daily_inpatient_census": (patients.daily_inpatient_census, patients.DAILY_INPATIENT_CENSUS_SQL),
     "total_cost": (reports.total_cost, reports.TOTAL_COST_SQL),
     "report_cost_matrix": (reports.report_cost_matrix, reports.REPORT_COST_MATRIX_SQL),
     "report_payer_share": (reports.report_payer_share, reports.REPORT_PAYER_SHARE_SQL),

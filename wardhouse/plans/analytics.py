@@ -255,9 +255,9 @@ def monthly_cost_forecast(spark: SparkSession, root: str, horizon: int = 3, hist
 IDENTITY_COLUMNS = ("ssn", "drivers", "passport")
 
 
-def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Patient ids that are the same person, linked through shared identity numbers."""
-    patients = Sources(spark, root).patients.withColumn("id", F.trim("id")).where(F.col("id").isNotNull())
+def identity_labels(patients: DataFrame) -> DataFrame:
+    """Each trimmed patient id (node) with the smallest id of the same person (component)."""
+    patients = patients.withColumn("id", F.trim("id")).where(F.col("id").isNotNull())
     values = F.array(
         *[
             F.when(F.trim(c) != "", F.concat(F.lit(f"{c}:"), F.trim(c)))
@@ -270,7 +270,12 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
     # Every id takes part, even one without any identity number: it links to itself only.
     self_links = patients.select(F.col("id").alias("node"), F.concat(F.lit("id:"), F.col("id")).alias("value"))
-    labels = components_by_shared_values(membership.unionByName(self_links))
+    return components_by_shared_values(membership.unionByName(self_links))
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids that are the same person, linked through shared identity numbers."""
+    labels = identity_labels(Sources(spark, root).patients)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size"

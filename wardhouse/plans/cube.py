@@ -6,12 +6,16 @@ partial aggregate has combined them map-side, so a hot member costs one partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse import model as M
 from wardhouse.functions import conform as C
 from wardhouse.operators import olap as O
+from wardhouse.operators.profile import union_all
+from wardhouse.plans.warehouse import CALENDAR_BACKFILL_FROM, CALENDAR_END, date_rows
 from wardhouse.sources import Sources
 
 
@@ -86,6 +90,39 @@ def cube_payer_class_year(spark: SparkSession, root: str) -> DataFrame:
     return out.select("grouping_id", *cols, "total_cost", "claim_cost", "encounters")
 
 
+def member_key(parts: list[str]) -> Column:
+    """The parts joined with '|'; NULL when one is NULL or there are none."""
+    text = [F.col(part).cast("string") for part in parts] or [F.lit(None).cast("string")]
+    return reduce(lambda key, part: F.concat(key, F.lit("|"), part), text)
+
+
+def dimension_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members of the calendar, location and payer attributes with key, name and parent.
+
+    Keys join their parts with '|'. Every attribute also has the member Unknown, without keys.
+    """
+    src = Sources(spark, root)
+    days = date_rows(spark, CALENDAR_BACKFILL_FROM, CALENDAR_END)
+    places = src.organizations.where("state is not null")
+    organizations = M.organization_attributes(src.organizations)
+    levels = [
+        ("Year", days, ["Year"], "Year", []),
+        ("Quarter", days, ["Year", "Quarter"], "Quarter", ["Year"]),
+        ("Month", days, ["Year", "Quarter", "Month"], "Month", ["Year", "Quarter"]),
+        ("Day", days, ["Year", "Month", "Day"], "Day", ["Year", "Quarter", "Month"]),
+        ("State", places, ["state"], "state", []),
+        ("City", places.where("city is not null"), ["state", "city"], "city", ["state"]),
+        ("Org Name", organizations, ["OrgID"], "OrgName", ["State", "City"]),
+        ("Payer Name", M.payer_names(src.payers).where("_payer_id is not null"), ["_payer_id"], "PayerName", []),
+    ]
+    members = []
+    for attribute, dim, keys, name, parent in levels:
+        named = dim.select(member_key(keys).alias("member_key"), F.col(name).cast("string").alias("member_name"), member_key(parent).alias("parent_key"))
+        members.append(O.dimension_members(named, named.columns).select(F.lit(attribute).alias("attribute"), "*"))
+    unknown = spark.createDataFrame([(level[0], None, O.UNKNOWN, None) for level in levels], "attribute string, member_key string, member_name string, parent_key string")
+    return union_all([*members, unknown])
+
+
 # -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
 
 _ENC = M.with_ctes(M.ENCOUNTER_MODEL_SQL)
@@ -137,3 +174,18 @@ CUBE_PAYER_CLASS_YEAR_SQL = f"""{_ENC_PAYER}
 SELECT CAST(grouping(PayerName, EncounterClass, Year) AS INTEGER) AS grouping_id,
        PayerName, EncounterClass, Year, {_MEASURES_SQL}
 FROM enc_payer GROUP BY CUBE (PayerName, EncounterClass, Year)"""
+
+DIMENSION_MEMBERS_SQL = f"""{M.with_ctes(M.PAYER_NAMES_SQL)},
+d AS (SELECT unnest(generate_series(TIMESTAMP '1900-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY)) AS t),
+days AS (SELECT CAST(year(t) AS VARCHAR) AS y, CAST(quarter(t) AS VARCHAR) AS q, CAST(month(t) AS VARCHAR) AS m,
+                CAST(day(t) AS VARCHAR) AS d FROM d),
+members AS (
+    SELECT 'Year' AS attribute, y AS member_key, y AS member_name, NULL AS parent_key FROM days
+    UNION SELECT 'Quarter', y || '|' || q, q, y FROM days
+    UNION SELECT 'Month', y || '|' || q || '|' || m, m, y || '|' || q FROM days
+    UNION SELECT 'Day', y || '|' || m || '|' || d, d, y || '|' || q || '|' || m FROM days
+    UNION SELECT 'State', state, state, NULL FROM organizations WHERE state IS NOT NULL
+    UNION SELECT 'City', state || '|' || city, city, state FROM organizations WHERE state IS NOT NULL AND city IS NOT NULL
+    UNION SELECT 'Org Name', trim(id, ' '), name, state || '|' || city FROM organizations WHERE id IS NOT NULL
+    UNION SELECT 'Payer Name', pid, PayerName, NULL FROM payer_names WHERE pid IS NOT NULL)
+SELECT * FROM members UNION ALL SELECT DISTINCT attribute, NULL, 'Unknown', NULL FROM members"""

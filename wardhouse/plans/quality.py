@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions import conform as C
 from wardhouse.operators import profile as P
+from wardhouse.operators.validate import ColumnRule
 from wardhouse.session import work_dir
-from wardhouse.sources import SOURCE_TABLES, Sources, TableStore
+from wardhouse.sources import SOURCE_SCHEMAS, SOURCE_TABLES, STAGING_ORDER, Sources, TableStore
 
 # Staging-table labels used by the description-length profile.
 TEXT_PROFILE_TABLES = (
@@ -225,70 +226,100 @@ def _too_long(col: str) -> object:
     return F.length(col) > MAX_DESCRIPTION
 
 
+def value_checks() -> dict[str, list[tuple[str, str, Column]]]:
+    """Checked columns per source: (column, reason, whether the value is bad)."""
+    long_text = ("description", "too_long", _too_long("description"))
+    money = lambda *cols: [(c, "bad_money", _bad_money(c)) for c in cols]
+    return {
+        "encounters": [*[(c, "bad_time", _bad_time(c, C.event_time)) for c in ("start", "stop")], long_text],
+        "medications": [*money("base_cost", "payer_coverage", "totalcost"), long_text],
+        "procedures": [*money("base_cost"), long_text],
+        "completions": [("accm_txn_complete_time", "bad_time", _bad_time("accm_txn_complete_time", C.feed_time))],
+    }
+
+
 def invalid_values(src: Sources) -> DataFrame:
     """Every bad value of the staged sources: unreadable times, non-numeric money, over-long text."""
-    parts = [
-        _bad_values(
-            src.encounters,
-            "encounters",
-            F.trim("id"),
-            [
-                ("start", "bad_time", _bad_time("start", C.event_time)),
-                ("stop", "bad_time", _bad_time("stop", C.event_time)),
-                ("description", "too_long", _too_long("description")),
-            ],
-            positioned=False,
-        ).dropDuplicates(),  # repeated rows report once; only the few bad values are compared
-        _bad_values(
-            src.medications,
-            "medications",
-            F.lit(None).cast("string"),
-            [
-                ("base_cost", "bad_money", _bad_money("base_cost")),
-                ("payer_coverage", "bad_money", _bad_money("payer_coverage")),
-                ("totalcost", "bad_money", _bad_money("totalcost")),
-                ("description", "too_long", _too_long("description")),
-            ],
-            positioned=True,
-        ),
-        _bad_values(
-            src.procedures,
-            "procedures",
-            F.lit(None).cast("string"),
-            [
-                ("base_cost", "bad_money", _bad_money("base_cost")),
-                ("description", "too_long", _too_long("description")),
-            ],
-            positioned=True,
-        ),
-        _bad_values(
-            src.completions,
-            "completions",
-            F.lit(None).cast("string"),
-            [("accm_txn_complete_time", "bad_time", _bad_time("accm_txn_complete_time", C.feed_time))],
-            positioned=True,
-        ),
-    ]
+    parts = []
+    for name, checks in value_checks().items():
+        keyed = name == "encounters"
+        record = F.trim("id") if keyed else F.lit(None).cast("string")
+        bad = _bad_values(src.table(name), name, record, checks, positioned=not keyed)
+        # Repeated encounters report once; only the few bad values are compared.
+        parts.append(bad.dropDuplicates() if keyed else bad)
     return P.union_all(parts)
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Report every bad value instead of failing the load, and keep only valid lines staged.
+    """Report every bad value instead of failing the load, and keep only valid rows staged.
 
-    Writes the quarantine table, and the medication and procedure lines whose money all converts,
-    to the quarantine folder; returns the stored quarantine table.
+    Writes the quarantine table and, for each checked source, ``valid_<source>`` with the rows that
+    pass all of its checks; returns the stored quarantine table.
     """
     src = Sources(spark, root)
     store = TableStore(spark, quarantine_dir or work_dir(spark, "quarantine"))
     quarantine = store.write("quarantine", invalid_values(src))
-    valid_meds = src.medications.where(
-        C.is_decimal_text("base_cost") & C.is_decimal_text("payer_coverage") & C.is_decimal_text("totalcost")
-    )
-    store.write("valid_medications", valid_meds)
-    store.write("valid_procedures", src.procedures.where(C.is_decimal_text("base_cost")))
+    for name, checks in value_checks().items():
+        bad = F.array_contains(F.array(*[F.coalesce(failed, F.lit(False)) for _, _, failed in checks]), True)
+        store.write(f"valid_{name}", src.table(name).where(~bad))
     return quarantine
 
 
+# Declared widths in characters: 50 unless listed here.
+CLINICAL_TABLES = ("conditions", "medications", "procedures")
+WIDE_CLINICAL = ("patient", "payer", "encounter", "code", "reasoncode", "reasondescription")
+WIDTHS = {
+    **{(table, column): 100 for table in CLINICAL_TABLES for column in WIDE_CLINICAL},
+    ("medications", "code"): 50,
+    ("medications", "description"): 500,
+    ("procedures", "description"): 1000,
+    ("conditions", "description"): 100,
+    ("payers", "id"): 100,
+    ("organizations", "name"): 100,
+    ("patients", "birthplace"): 100,
+}
+MONEY_TEXT = {
+    "medications": ("base_cost", "payer_coverage", "totalcost"),
+    "procedures": ("base_cost",),
+    "payers": ("amount_covered", "amount_uncovered", "revenue"),
+}
+UNDECLARED = {"patients": ("drivers", "zip"), "encounters": ("description", "reasondescription")}
+
+
+def declared_rules(table: str) -> dict[str, ColumnRule]:
+    """The width or money rule of each declared text column of a source."""
+    rules = {}
+    for field in SOURCE_SCHEMAS[table].fields:
+        if field.dataType.typeName() != "string" or field.name in ("source_file", *UNDECLARED.get(table, ())):
+            continue
+        if field.name in MONEY_TEXT.get(table, ()):
+            rules[field.name] = ColumnRule(convert=lambda c: F.when(C.is_decimal_text(c), c), reason="bad_money")
+        else:
+            rules[field.name] = ColumnRule(width=WIDTHS.get((table, field.name), 50), reason="too_long")
+    return rules
+
+
+def enforce_declared_schema(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
+    """Stage only rows that fit the declared widths and money types; count misfits per column.
+
+    Each source's fitting rows go to ``stage_<source>``, the others to ``rejected_<source>`` with
+    their ``errors``, one (column_name, reason) for each value that does not fit.
+    """
+    src, store = Sources(spark, root), TableStore(spark, staging_dir or work_dir(spark, "declared"))
+    declared, found = [], []
+    for table in STAGING_ORDER:
+        rules = declared_rules(table)
+        declared += [(table, column, rule.width) for column, rule in rules.items()]
+        errors = [F.when(rule.failed(F.col(c)), F.struct(F.lit(c).alias("column_name"), F.lit(rule.reason).alias("reason"))) for c, rule in rules.items()]
+        checked = src.table(table).withColumn("errors", F.array_compact(F.array(*errors)))
+        store.write(f"stage_{table}", checked.where(F.size("errors") == 0).drop("errors"))
+        rejected = store.write(f"rejected_{table}", checked.where(F.size("errors") > 0))
+        found.append(rejected.select(F.lit(table).alias("table_name"), F.explode("errors.column_name").alias("column_name")))
+    counts = P.union_all(found).groupBy("table_name", "column_name").agg(F.count("*").alias("bad_rows"))
+    columns = spark.createDataFrame(declared, "table_name string, column_name string, declared_width int")
+    return columns.join(counts, ["table_name", "column_name"], "left").withColumn("bad_rows", F.coalesce("bad_rows", F.lit(0)))
+
+
 # -- clinical code profiles ---------------------------------------------------------------------
 
 

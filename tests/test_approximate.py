@@ -113,10 +113,11 @@ def test_forecast_matches_a_least_squares_fit_done_by_hand(spark, smoke_dir):
     for r in monthly:
         series[r.PayerName][r.m] = r.cost
     got = {(r.PayerName, r.months_ahead): float(r.forecast_claim_cost) for r in analytics.monthly_cost_forecast(spark, smoke_dir).collect()}
+    last = max(m for points in series.values() for m in points)
     for payer, points in series.items():
-        last = max(points)
-        xs = [m - last for m in points]
-        ys = [points[m] for m in points]
+        months = range(min(points), last + 1)
+        xs = [m - last for m in months]
+        ys = [points.get(m) or 0.0 for m in months]
         if len(xs) >= 2:
             slope, intercept = np.polyfit(xs, ys, 1)
         else:

@@ -35,3 +35,14 @@ def test_dimension_reload_is_idempotent(spark, smoke_dir, warehouse_dir):
     second = loads.load_medication_dimension(spark, smoke_dir, warehouse_dir=warehouse_dir)
     assert sorted(map(tuple, second.collect())) == rows
     assert all(r.BaseCost is None or r.BaseCost == r.BaseCost.quantize(Decimal("0.01")) for r in first.collect())
+
+
+def test_reports_on_a_loaded_warehouse_read_its_stored_fact(spark, smoke_dir, warehouse_dir):
+    fresh = {tuple(r) for r in loads.completion_latency_buckets(spark, smoke_dir, warehouse_dir=warehouse_dir).collect()}
+    store = loads._store(spark, warehouse_dir)
+    versions = store.complete_versions("FactEncounter")
+    again = {tuple(r) for r in loads.completion_latency_buckets(spark, "no such folder", warehouse_dir=warehouse_dir).collect()}
+    assert again == fresh
+    summary = loads.build_cube_summary(spark, "no such folder", warehouse_dir=warehouse_dir)
+    assert summary.agg(F.sum("encounters")).first()[0] == store.read("FactEncounter").count()
+    assert store.complete_versions("FactEncounter") == versions

@@ -212,9 +212,10 @@ def approx_top_medications(spark: SparkSession, root: str, min_share: float = 0.
 def monthly_cost_forecast(spark: SparkSession, root: str, horizon: int = 3, history_months: int | None = None) -> DataFrame:
     """Forecast each payer's monthly claim cost for the next ``horizon`` months.
 
-    A least-squares trend per payer (``regr_slope`` and ``regr_intercept`` over month index and
-    monthly claim cost, months counted back from the latest) fitted to all months with
-    encounters, or to the last ``history_months``, projected forward and floored at zero. Output: PayerName, month (yyyy-MM), months_ahead,
+    A least-squares trend per payer (``regr_slope`` and ``regr_intercept`` over months and their
+    claim cost), projected past the latest month of all encounters and floored at zero. It is
+    fitted to every month since the payer's first, or to the last ``history_months``; months
+    without encounters count as 0. Output: PayerName, month (yyyy-MM), months_ahead,
     forecast_claim_cost, and the fit's slope, intercept and history length.
     """
     src = Sources(spark, root)
@@ -223,11 +224,12 @@ def monthly_cost_forecast(spark: SparkSession, root: str, horizon: int = 3, hist
     monthly = enc.groupBy("PayerName", month_index.alias("_m")).agg(
         F.sum("TotalClaimCost").cast("double").alias("_cost")
     )
-    last = monthly.groupBy("PayerName").agg(F.max("_m").alias("_last"))
-    # Months are counted back from each payer's latest month, which keeps the fit well scaled.
-    recent = (
-        monthly.join(last, "PayerName")
-        .withColumn("_x", (F.col("_m") - F.col("_last")).cast("double"))
+    last = monthly.agg(F.max("_m").alias("_last"), F.lit(1).alias("_one"))
+    since = monthly.groupBy("PayerName").agg(F.min("_m").alias("_first"), F.lit(1).alias("_one"))
+    months = since.join(F.broadcast(last), "_one").select("PayerName", "_last", F.explode(F.sequence("_first", "_last")).alias("_m"))
+    # Months are counted back from the latest one, which keeps the fit well scaled.
+    recent = months.join(monthly, ["PayerName", "_m"], "left").withColumns(
+        {"_cost": F.coalesce("_cost", F.lit(0.0)), "_x": (F.col("_m") - F.col("_last")).cast("double")}
     )
     if history_months is not None:
         recent = recent.where(F.col("_x") > -history_months)

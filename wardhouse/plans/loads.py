@@ -82,6 +82,12 @@ def _completed(spark: SparkSession, root: str, warehouse_dir: str | None, as_of:
     return wh
 
 
+def _stored_fact(spark: SparkSession, root: str, warehouse_dir: str | None, as_of: datetime) -> DataFrame:
+    """The fact of a loaded warehouse as it is stored; without one, loaded and completed first."""
+    stored = TableStore(spark, warehouse_dir).read("FactEncounter") if warehouse_dir else None
+    return _completed(spark, root, warehouse_dir, as_of).table("FactEncounter") if stored is None else stored
+
+
 FACT_OUTPUT = [
     "EncounterID",
     "PatientID",
@@ -137,13 +143,13 @@ def evolve_fact_columns(spark: SparkSession, root: str, as_of: datetime = AS_OF,
 
 def computed_process_hours(spark: SparkSession, root: str, as_of: datetime = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Process hours computed from the two milestones of the completed fact."""
-    fact = _completed(spark, root, warehouse_dir, as_of).table("FactEncounter")
+    fact = _stored_fact(spark, root, warehouse_dir, as_of)
     return W.computed_hours(fact).select("EncounterID", "txn_process_time_hours")
 
 
 def open_encounters(spark: SparkSession, root: str, as_of: datetime = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Fact rows still waiting for their completion milestone."""
-    fact = _completed(spark, root, warehouse_dir, as_of).table("FactEncounter")
+    fact = _stored_fact(spark, root, warehouse_dir, as_of)
     return fact.where(F.col("accm_txn_complete_time").isNull()).select("EncounterID", "EncounterClass", "DateKey")
 
 
@@ -152,7 +158,7 @@ LATENCY_BUCKETS = ((0, 24, "0-24"), (25, 72, "25-72"), (73, 720, "73-720"))
 
 def completion_latency_buckets(spark: SparkSession, root: str, as_of: datetime = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Distribution of completion process hours over buckets."""
-    fact = _completed(spark, root, warehouse_dir, as_of).table("FactEncounter")
+    fact = _stored_fact(spark, root, warehouse_dir, as_of)
     h = F.col("txn_process_time_hours")
     bucket = F.when(h < 0, "negative")
     for low, high, name in LATENCY_BUCKETS:
@@ -182,8 +188,7 @@ def cube_summary(fact: DataFrame) -> DataFrame:
 
 def build_cube_summary(spark: SparkSession, root: str, as_of: datetime = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Materialise the cube summary table from the completed fact."""
-    wh = _completed(spark, root, warehouse_dir, as_of)
-    return wh.store.write("CubeSummary", cube_summary(wh.table("FactEncounter")))
+    return _store(spark, warehouse_dir).write("CubeSummary", cube_summary(_stored_fact(spark, root, warehouse_dir, as_of)))
 
 
 PRIMARY = {

@@ -34,3 +34,17 @@ def test_odd_rows(spark, docs_of):
     assert [rows[i].text for i in range(6)] == [None, "", "\n\n", run, "", ""]
     assert rows[6].n_lines == 3000 and rows[6].n_removed >= 2900 and rows[6].text.startswith("a\n")
     assert drop_repeated_lines(docs_of([])).count() == 0
+
+
+def test_passages_go_whichever_earlier_document_holds_them(spark, docs_of):
+    """The first document to share a passage's lines may hold only a part of it."""
+    texts, want = [], []
+    for case in range(12):  # other words give other hashes
+        line = lambda name, n=30: " ".join(f"{name}{case}w{i}" for i in range(n))
+        x, y, end = line("x"), line("y"), line("end", 5)
+        texts += [f"{x}\n{line('z')}", *(f"{line(f'own{i}')}\n{x}\n{y}" for i in range(5))]
+        want += [*texts[-6:-4], *(line(f"own{i}") for i in range(1, 5))]
+        # A longer passage that only the second of two earlier documents holds whole.
+        texts += [f"{line('a')}\n{line('b')}", f"{line('a')}\n{line('b')}\n{end}", f"{line('c')}\n{line('a')}\n{line('b')}\n{end}"]
+        want += [texts[-3], end, line("c")]
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs_of(texts)).collect()} == dict(enumerate(want))

@@ -1,10 +1,11 @@
-"""Remove runs of lines that an earlier document already holds, by winnowed line hashes.
-
-Of every run of lines that reaches ``min_words`` words, the line with the smallest hash is a
-fingerprint, so a repeated run always holds one in each of its copies. A fingerprint is keyed with
-the lines around it, half the words before or after, and joined with the first place that has the
-same key. The match is extended line by line in both directions, and runs of enough words are
-deleted from the later place. Each place is joined with one other, however often a line occurs.
+"""Remove runs of lines that an earlier document already holds, found by winnowed line hashes.
+
+A repeated run of ``min_words`` words or more is covered by the shortest runs of that many words
+that start or end at its lines, and each of those is repeated too. The line with the smallest hash
+in a shortest run is its fingerprint. Where a fingerprint occurs once in all documents, its runs do
+too and are passed over. All others are keyed by all of their lines, and a run goes when its key has
+an earlier place. Places with the same key hold the same lines, so comparing each with the first one
+misses none, however often a single line occurs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wardhouse.llm.hashing import LINES, SPACED, mix, slices, tokens
 from wardhouse.session import work_dir
 
 MIN_WORDS = 50
+_BASE = 0x9E3779B97F4A7C15
 
 
 def line_table(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -30,39 +32,22 @@ def line_table(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(lines.row(i), counts[lines.splits[i] : lines.splits[i + 1]]) for i in range(len(texts))]
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """(key, line) of the chosen lines: one key with the lines after it, one with those before."""
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and fingerprint line of the shortest runs of enough words from and up to each line."""
     until = np.concatenate([[0], np.cumsum(words)])
-    stop = np.searchsorted(until, until[:-1] + min_words)  # the first run from each line on that is long enough
-    chosen = sorted({i + int(hashes[i:end].argmin()) for i, end in enumerate(stop.tolist()) if end < len(until)})
-    half, out = (min_words + 1) // 2, []
-    for at in chosen:
-        ahead = int(np.searchsorted(until, until[at] + half))
-        behind = int(np.searchsorted(until, until[at + 1] - half, side="right")) - 1
-        for salt, start, end in ((1, at, ahead), (2, behind, at + 1)):
-            if start >= 0 and end < len(until):
-                key = np.uint64(salt)
-                for value in hashes[start:end]:
-                    key = mix(np.array([key + value]))[0]
-                out.append((int(key.view(np.int64)), at))
-    return out
-
-
-def repeated(rows: list[int], firsts: list[int], mine: np.ndarray, theirs: np.ndarray, words: np.ndarray, same: bool, min_words: int) -> list[int]:
-    """Lines of a document that lie in long enough runs shared with an earlier place."""
-    out: set[int] = set()
-    for at, first in zip(rows, firsts):
-        if at in out or same and first >= at:
-            continue
-        back = min(at, first)
-        differ = np.flatnonzero(mine[at - back : at] != theirs[first - back : first])
-        start = at - back + (int(differ[-1]) + 1 if len(differ) else 0)
-        ahead = min(len(mine) - at, len(theirs) - first)
-        differ = np.flatnonzero(mine[at : at + ahead] != theirs[first : first + ahead])
-        end = at + (int(differ[0]) if len(differ) else ahead)
-        if words[start:end].sum() >= min_words:
-            out.update(range(start, end))
-    return sorted(out)
+    ahead = np.searchsorted(until, until[:-1] + min_words)
+    behind = np.searchsorted(until, until[1:] - min_words, side="right") - 1
+    at, size = np.arange(len(hashes)), len(until)
+    starts, ends = np.divmod(np.unique(np.concatenate([(at * size + ahead)[ahead < size], (behind * size + at + 1)[behind >= 0]])), size)
+    return starts, ends, np.array([i + hashes[i:end].argmin() for i, end in zip(starts.tolist(), ends.tolist())], np.int64)
+
+
+def run_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of lines, equal where all lines are."""
+    power, inverse = np.full((2, len(hashes) + 1), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+    power[0] = inverse[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.multiply.accumulate(power)[:-1])])
+    return mix((sums[ends] - sums[starts]) * np.multiply.accumulate(inverse)[starts] + (ends - starts).astype(np.uint64))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = MIN_WORDS) -> DataFrame:
@@ -71,8 +56,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     Documents count in the order of their keys, nulls last, then as they are read; a run may also
     repeat within a document. The text loses the repeated lines; new columns are ``n_lines`` (lines
     that are not empty) and ``n_removed``. A null text stays null. Input columns with the new names
-    are replaced, all others are passed on; every input row gives one output row. A place is
-    compared with the first one that shares half a run around a fingerprint.
+    are replaced, all others are passed on; every input row gives one output row.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "lines")
     stored = lambda table, name: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
@@ -82,41 +66,41 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = line_table(batch.column("t"))
-            prints = [fingerprints(h, w, min_words) for h, w in found]
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"),
                 "hashes": pa.array([h.tobytes() for h, _ in found], pa.binary()),
                 "words": pa.array([w.astype("<i8").tobytes() for _, w in found], pa.binary()),
-                "keys": pa.array([[k for k, _ in p] for p in prints], pa.list_(pa.int64())),
-                "lines": pa.array([[at for _, at in p] for p in prints], pa.list_(pa.int32())),
+                "prints": pa.array([h[np.unique(shortest_runs(h, w, min_words)[2])].view(np.int64) for h, w in found], pa.list_(pa.int64())),
             })
 
-    read_rows = rows.select("id", F.col(f"row.{text}").alias("t")).mapInArrow(read, "id long, hashes binary, words binary, keys array<long>, lines array<int>")
+    def key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out = []
+            for own, counts, again in zip(*(batch.column(n) for n in ("hashes", "words", "again"))):
+                hashes, words = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(counts.as_py(), "<i8")
+                starts, ends, prints = shortest_runs(hashes, words, min_words)
+                held = np.isin(hashes[prints], again.values.to_numpy().view(np.uint64))
+                out.append((run_keys(hashes, starts[held], ends[held]).view(np.int64), starts[held], ends[held]))
+            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k, _, _ in out])
+            yield pa.RecordBatch.from_pydict({"id": ids, **{n: np.concatenate([o[i] for o in out]) for i, n in enumerate(("k", "line", "until"))}})
+
+    read_rows = rows.select("id", F.col(f"row.{text}").alias("t")).mapInArrow(read, "id long, hashes binary, words binary, prints array<long>")
     lines = stored(read_rows, "lines")
+    prints = lines.select("id", F.explode("prints").alias("p"))
+    again = prints.join(prints.groupBy("p").agg(F.count("*").alias("n")).where("n > 1"), "p").groupBy("id").agg(F.collect_set("p").alias("again"))
+    runs = stored(lines.drop("prints").join(again, "id").mapInArrow(key_runs, "id long, k long, line long, until long"), "runs")
     order = rows.select("id", F.col(f"row.{key}").isNull().alias("missing"), F.col(f"row.{key}").alias("key"))
-    places = lines.select("id", F.explode(F.arrays_zip("keys", "lines")).alias("p")).select("id", F.col("p.keys").alias("k"), F.col("p.lines").alias("line")).join(order, "id")
-    places = places.select("k", F.struct("missing", "key", "id", "line").alias("place"))
+    places = runs.join(order, "id").select("k", F.struct("missing", "key", "id", "line").alias("place"), "until")
     first = places.groupBy("k").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = places.join(first, "k").where("place > first").groupBy(F.col("place.id").alias("id"), F.col("first.id").alias("other")).agg(F.collect_set(F.struct("place.line", F.col("first.line").alias("to"))).alias("at"))
-    theirs = lines.select(F.col("id").alias("other"), F.col("hashes").alias("theirs"))
-    matched = pairs.join(lines.select("id", "hashes", "words"), "id").join(theirs, "other").select("id", "other", F.array_sort("at").alias("at"), "hashes", "words", "theirs")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                own, other, words = (np.frombuffer(row[n], "<i8") for n in ("hashes", "theirs", "words"))
-                out.append(repeated([p["line"] for p in row["at"]], [p["to"] for p in row["at"]], own, other, words, row["id"] == row["other"], min_words))
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "gone": pa.array(out, pa.list_(pa.int32()))})
-
-    gone = matched.mapInArrow(extend, "id long, gone array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    later = places.join(first, "k").where("place > first").groupBy(F.col("place.id").alias("id")).agg(F.collect_list(F.struct("place.line", "until")).alias("runs"))
+    gone = later.select("id", F.expr("array_distinct(flatten(transform(runs, r -> sequence(r.line, r.until - 1))))").alias("gone"))
     # Lines are counted without the empty ones, which stay.
     kept = F.expr("""array_join(reduce(split(t, '\\n'), named_struct('n', 0, 'kept', cast(array() as array<string>)),
         (s, line) -> named_struct('n', s.n + if(line = '', 0, 1), 'kept', if(line <> '' and array_contains(gone, s.n), s.kept, array_append(s.kept, line))), s -> s.kept), '\\n')""")
     counted = lines.select("id", (F.octet_length("hashes") / 8).cast("long").alias("n_lines"))
     joined = rows.join(counted, "id").join(gone, "id", "left").withColumn("t", F.col(f"row.{text}"))
     cleaned = joined.withColumn("t", F.when(F.size("gone") > 0, kept).otherwise(F.col("t")))
-    return cleaned.select(*[F.col("t").alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in names], "n_lines", F.coalesce(F.size(F.coalesce("gone", F.expr("cast(array() as array<int>)"))), F.lit(0)).cast("long").alias("n_removed"))
+    return cleaned.select(*[F.col("t").alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in names], "n_lines", F.coalesce(F.size(F.coalesce("gone", F.expr("cast(array() as array<long>)"))), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

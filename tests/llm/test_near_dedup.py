@@ -47,6 +47,23 @@ def test_classes_equal_comparing_every_pair(spark, docs_of):
     assert all(r.class_size == want.count(want[r.doc_id]) and r.kept == (want[r.doc_id] == r.doc_id) for r in rows)
 
 
+def test_links_count_every_similar_text(spark, docs_of):
+    """Also where hundreds of texts are all similar, and copies count once."""
+    rng = random.Random(8)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    texts = [*made_up()[:150], " ".join(original)]
+    for i in range(600):
+        edited = list(original)
+        edited[rng.randrange(200)] = f"new{i}"
+        texts += [" ".join(edited)] * (1 + i % 2)
+    sets = [frozenset(shingles(t)) for t in texts]
+    different = set(sets) - {frozenset()}
+    want = {a: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in different) for a in different}
+    rows = mark_near_duplicates(docs_of(texts)).collect()
+    assert max(want.values()) == 600
+    assert {r.doc_id: r.n_links for r in rows} == {i: want.get(s, 0) for i, s in enumerate(sets)}
+
+
 def test_one_row_of_each_class_stays(spark, docs_of):
     texts = ["a b c d e f g"] * 50 + [None, "", "z"]
     docs = docs_of(texts).unionAll(docs_of(texts)).withColumn("doc_id", F.when(F.col("doc_id") < 52, F.col("doc_id")))

@@ -4,15 +4,19 @@ Texts are compared by their sets of five-word shingles. Texts whose signatures a
 meet in a bucket; band and row counts follow from the wanted recall. Every candidate pair is then
 verified on the full shingle sets. Copies are one text throughout, however many there are.
 
-A bucket never forms all its pairs. Its texts are first compared with one of them, and texts found
-similar form a class. Only pairs of a bucket that are still in different classes are compared after
-that, so no link that would join two classes is lost.
+Classes do not need all pairs of a bucket. Its texts are first compared with one of them, and texts
+found similar form a class. Only pairs of a bucket that are still in different classes are compared
+after that, so no link that would join two classes is lost.
+
+The number of texts similar to each one does need all pairs. Large buckets are dealt in blocks, and
+each two blocks are compared in one place by matrix products, so that pairs never become rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
 SKETCH = 1024
+BLOCK = 256
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = 128) -> tuple[int, int]:
@@ -99,12 +104,12 @@ def digests(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(digest, docs.schema)
 
 
-def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Verified links between different texts, and the classes they form.
+def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The classes that verified links between different texts form, and what they were found from.
 
-    Returns the links (a, b), digests with a < b, enough to join classes; the class of each text
-    linked within a bucket (node, component); and the classes that later links joined, in the same
-    form. Classes are followed once: the second pass sees classes, not texts.
+    Returns the class of each text linked within a bucket (node, component); the classes that later
+    links joined, in the same form; the texts of each bucket that holds several (bucket, d, n); and
+    their shingles (d, grams). Classes are followed once: the second pass sees classes, not texts.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     stored = lambda table, name: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
@@ -160,28 +165,101 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     for side in "ab":
         ends = ends.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class")), side, "left")
     merged = connected_components(ends.select(F.coalesce("a_class", "a").alias("a"), F.coalesce("b_class", "b").alias("b")))
-    return links.unionAll(crossing), classes, merged
-
-
-def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    return classes, merged, shared, held
+
+
+def common(values: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each row of ``left`` has in common with each of ``right``; a row has a value once."""
+    _, at, held = np.unique(values, return_inverse=True, return_counts=True)
+    several = held > 1
+    keep = np.flatnonzero(several[at])
+    at, total = (np.cumsum(several) - 1)[at[keep]], int(several.sum())
+    order = np.argsort(at, kind="stable")
+    at, rows = at[order], rows[keep][order]
+    out, count = np.zeros((len(left), len(right)), np.float32), int(max(left.max(), right.max())) + 1
+    for first in range(0, total, 4096):
+        part = slice(*np.searchsorted(at, [first, first + 4096]))
+        table = np.zeros((count, min(4096, total - first)), np.float32)
+        table[rows[part], at[part] - first] = 1
+        out += table[left] @ table[right].T
+    return out
+
+
+def count_similar(shared: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """For each text the number of different texts similar to it (d, n_links), over all pairs that share a bucket."""
+    spark, folder = shared.sparkSession, work_dir(shared.sparkSession, "similar-texts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        for batch in chain(batches, [None]):
+            tables = [t for t in (rest, batch and pa.Table.from_batches([batch])) if t]
+            if not tables:
+                continue
+            rows = pa.concat_tables(tables).combine_chunks()
+            places = np.stack([rows.column(n).to_numpy() for n in ("bucket", "i", "j")])
+            edges = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), len(rows)]
+            if batch:  # the last comparison may go on in the next batch
+                rest = rows.slice(edges[-2])
+                edges.pop()
+            found = np.zeros(edges[-1], np.int64)
+            (met, met_at), (grams_of, grams_at) = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (rows.column(n).combine_chunks() for n in ("met", "grams")))
+            own = rows.column("own").to_numpy()
+            for start, end in zip(edges, edges[1:]):
+                bucket, i, j = places[:, start]
+                left, right = (np.flatnonzero(own[start:end] == block) for block in (i, j))
+                if not len(left) or not len(right):
+                    continue
+                buckets, at = met[met_at[start] : met_at[end]], np.repeat(np.arange(end - start), np.diff(met_at[start : end + 1]))
+                before = buckets < bucket  # a pair counts in the first bucket that it shares
+                pairs = common(buckets[before], at[before], left, right) == 0
+                if i == j:
+                    np.fill_diagonal(pairs, False)
+                if pairs.any():
+                    sizes = np.diff(grams_at[start : end + 1])
+                    both = common(grams_of[grams_at[start] : grams_at[end]], np.repeat(np.arange(end - start), sizes), left, right).astype(np.float64)
+                    pairs &= both >= similarity * (sizes[left][:, None] + sizes[right] - both)
+                    found[start + left] += pairs.sum(axis=1)
+                    if i != j:
+                        found[start + right] += pairs.sum(axis=0)
+            some = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([rows.column("d").combine_chunks().take(pa.array(some)), pa.array(found[some])], names=["d", "n"])
+
+    # Buckets that hold the same texts are compared once.
+    alike = shared.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("d")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "d")).alias("y"))
+    buckets = alike.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    inside = shared.select("bucket", "d").join(buckets, "bucket").select("bucket", "d", "blocks", F.pmod(F.xxhash64("d"), "blocks").alias("own"))
+    inside.write.parquet(f"{folder}/inside")
+    inside = spark.read.parquet(f"{folder}/inside")
+    texts = held.join(inside.groupBy("d").agg(F.collect_list("bucket").alias("met")), "d").select("d", "met", "grams")
+    spread = inside.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    spread = spread.select("d", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
+    dealt = spread.join(texts, "d").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    return dealt.mapInArrow(count, "d binary, n long").groupBy("d").agg(F.sum("n").alias("n_links"))
+
+
+def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL, count_links: bool = True) -> DataFrame:
     """Give each document its class of near-duplicates.
 
     Words are runs of letters, digits and non-ASCII characters in lower case. Two texts are linked
     when their sets of five-word shingles have a Jaccard similarity of at least ``similarity``; a
     text of fewer words is one shingle. Classes follow chains of links. New columns: ``class_key``,
     equal for all of a class and null for texts without words, which have no duplicates;
-    ``class_id``, the smallest key in the class; ``class_size``; ``n_links``, the verified links that
-    tie the text to different ones; and ``kept``, true where the row has its class's smallest key.
+    ``class_id``, the smallest key in the class; ``class_size``; ``n_links``, the number of
+    different texts linked to this one, where texts with the same shingles are one; and ``kept``, true
+    where the row has its class's smallest key. Without ``count_links``, ``n_links`` is null.
     Input columns with the new names are replaced, all others are passed on; a null key comes last.
     """
     docs = docs.drop("class_key", "class_id", "class_size", "n_links", "kept")
-    links, classes, merged = similar_texts(docs, text, similarity, recall)
-    degree = links.select(F.explode(F.array("a", "b")).alias("_digest")).groupBy("_digest").agg(F.count("*").alias("n_links"))
+    classes, merged, shared, held = similar_texts(docs, text, similarity, recall)
     classes = classes.select(F.col("node").alias("_digest"), F.col("component").alias("first_class"))
     merged = merged.select(F.col("node").alias("first_class"), "component")
     rank = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"))
     copies = digests(docs.select(key, text), text).where("_digest is not null").groupBy("_digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-    linked = copies.join(classes, "_digest", "left").join(degree, "_digest", "left").withColumn("first_class", F.coalesce("first_class", "_digest"))
+    if count_links:
+        copies = copies.join(count_similar(shared, held, similarity).withColumnRenamed("d", "_digest"), "_digest", "left").fillna(0, ["n_links"])
+    else:
+        copies = copies.withColumn("n_links", F.lit(None).cast("long"))
+    linked = copies.join(classes, "_digest", "left").withColumn("first_class", F.coalesce("first_class", "_digest"))
     placed = linked.join(merged, "first_class", "left").withColumn("class_key", F.coalesce("component", "first_class"))
     whole = placed.groupBy("class_key").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
     table = placed.select("_digest", "class_key", "n_links").join(whole, "class_key")
@@ -191,14 +269,14 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         "class_key",
         F.when(F.col("class_key").isNull(), F.col(key)).otherwise(F.col("first.id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links") if count_links else F.col("n_links"),
         (F.col("class_key").isNull() | F.col(key).eqNullSafe(F.col("first.id"))).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row of each class of near-duplicates, and every text without words."""
-    kept = mark_near_duplicates(docs, text, key).where("kept")
+    kept = mark_near_duplicates(docs, text, key, count_links=False).where("kept")
     return kept.where("class_key is null").unionAll(kept.where("class_key is not null").dropDuplicates(["class_key"])).select(*docs.columns)
 
 

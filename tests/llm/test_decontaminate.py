@@ -1,7 +1,7 @@
 import random
 import re
 
-from wardhouse.llm.decontaminate import benchmark_overlap
+from wardhouse.llm.decontaminate import PassageIndex, benchmark_overlap
 
 
 def brute_force(text, items):
@@ -49,7 +49,22 @@ def test_equals_comparing_every_window(spark, docs_of):
 def test_large_benchmark_is_joined_in_blocks(spark, docs_of):
     texts, items = made_up()
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    check(benchmark_overlap(docs_of(texts), benchmark, block_words=100).collect(), texts, items)
+    check(benchmark_overlap(docs_of(texts), benchmark, block_bytes=250).collect(), texts, items)
+
+
+def test_blocks_are_bounded_in_every_script(spark, docs_of, monkeypatch):
+    sizes, build = [], PassageIndex.__init__
+
+    def measured(self, ids, texts, *rest):
+        sizes.append(sum(len(t.as_py().encode()) for t in texts))
+        build(self, ids, texts, *rest)
+
+    monkeypatch.setattr(PassageIndex, "__init__", measured)
+    items = [(i, " ".join(f"слово{chr(1072 + (i + k) % 32)}" for k in range(20))) for i in range(40)]
+    texts = [items[3][1], "другой текст"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    check(benchmark_overlap(docs_of(texts), benchmark, block_bytes=2000).collect(), texts, items)
+    assert len(sizes) > 5 and max(sizes) < sum(sizes) / 3
 
 
 def test_empty_tables_and_clashing_columns(spark, docs_of):

@@ -6,7 +6,7 @@ run always holds one on both sides. Shared fingerprints are joined and each hit
 word in both directions; runs shorter than the window are dropped.
 
 The benchmark is joined on the map side, so documents are read once and never shuffled. Its size is
-measured first: one of more than ``block_words`` words is joined block by block.
+measured first: one of more than ``block_bytes`` bytes of text is joined block by block.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def benchmark_overlap(
     item_text: str = "text",
     window: int = WINDOW,
     one_in: int = 20,
-    block_words: int = 2_000_000,
+    block_bytes: int = 12_000_000,
 ) -> DataFrame:
     """Add to each document what it shares with the benchmark.
 
@@ -109,8 +109,8 @@ def benchmark_overlap(
     """
     new = ["n_words", "n_hit", "n_items", "spans", "items", "contaminated"]
     known = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("t")).where("id is not null and t is not null")
-    size = known.agg(F.sum(F.size(F.split("t", r"\W+")))).first()[0] or 0
-    blocks = -(-size // block_words) or 1
+    size = known.agg(F.sum(F.octet_length("t"))).first()[0] or 0
+    blocks = -(-size // block_bytes) or 1
     out = docs.drop(*new).withColumns({"spans": F.expr("cast(array() as array<struct<start:int,end:int>>)"), "items": F.expr("cast(array() as array<string>)"), "n_words": F.lit(0).cast("long")})
     schema = out.schema
     sent = docs.sparkSession.sparkContext

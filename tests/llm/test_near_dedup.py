@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from wardhouse.llm.near_dedup import choose_bands, drop_near_duplicates, mark_near_duplicates
+from wardhouse.llm.near_dedup import SKETCH, choose_bands, drop_near_duplicates, mark_near_duplicates, sketch_limit
 
 
 def shingles(text):
@@ -77,3 +78,12 @@ def test_bands_reach_the_recall():
     for recall in (0.9, 0.999):
         bands, rows = choose_bands(0.8, recall)
         assert 1 - (1 - 0.8**rows) ** bands >= recall and bands * rows <= 128
+
+
+def test_sketches_lose_no_more_than_their_share():
+    rng = np.random.default_rng(9)
+    for similarity, loss in ((0.8, 0.01), (0.8, 0.001), (0.5, 0.01)):
+        differing = rng.binomial(SKETCH, (1 - similarity) / 2, 1_000_000)
+        limit = sketch_limit(similarity, loss)
+        assert (differing > limit).mean() <= 1.2 * loss < 1.5 * (differing > limit - 3).mean()
+    assert sketch_limit(1.0, 0.001) == 0

@@ -44,6 +44,15 @@ def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes:
     return best
 
 
+def sketch_limit(similarity: float, loss: float) -> int:
+    """The fewest differing sketch bits that pairs at the threshold exceed with at most this chance."""
+    chance, limit = (1 - similarity) / 2, SKETCH  # of two bits to differ
+    beyond = 0.0
+    while limit and (beyond := beyond + math.comb(SKETCH, limit) * chance**limit * (1 - chance) ** (SKETCH - limit)) <= loss:
+        limit -= 1
+    return limit
+
+
 def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of all texts and where each text's start; a shorter text is one shingle."""
     found = tokens(texts, LETTERS)
@@ -113,7 +122,9 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     stored = lambda table, name: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
-    bands, rows = choose_bands(similarity, recall)
+    # A tenth of the pairs that may be missed is left to the sketches.
+    missed = (1 - recall) / 10
+    bands, rows = choose_bands(similarity, recall + missed)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -156,10 +167,8 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     compared = apart.join(sketched.join(met, "d"), "d")
     strays = compared.where("c <> main").select("bucket", F.col("d").alias("x"), F.col("c").alias("own"), F.col("bits").alias("own_bits"), F.col("met").alias("own_met"))
     unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("own_bits")[i])) for i in range(SKETCH // 64))
-    chance = (1 - similarity) / 2  # of two bits to differ, for texts at the threshold
-    most = SKETCH * chance + 4 * math.sqrt(SKETCH * chance * (1 - chance))
     once = F.array_min(F.array_intersect("met", "own_met")) == F.col("bucket")  # a pair is formed in one bucket only
-    crossing = strays.join(compared, "bucket").where((F.col("c") != F.col("own")) & (unlike <= most) & once).select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
+    crossing = strays.join(compared, "bucket").where((F.col("c") != F.col("own")) & (unlike <= sketch_limit(similarity, missed)) & once).select(F.least("x", "d").alias("a"), F.greatest("x", "d").alias("b")).distinct()
     crossing = stored(verified(crossing), "crossing")
     ends = crossing
     for side in "ab":

@@ -149,7 +149,10 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
         return pa.table({n: columns[n] if n in columns else texts.column(n) for n in ("id", "copies", *MEASURES)})
 
     whole = F.coalesce(text, F.lit(""))
-    aligned = stored(docs.select(whole.alias("text")).groupBy("text").count().mapInArrow(align, ALIGNED), "aligned")
+    # Tasks take a whole block each, so how finely a shuffle deals the texts doesn't multiply the pairs.
+    blocks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
+    texts = docs.select(whole.alias("text")).groupBy("text").count().coalesce(max(blocks, spark.sparkContext.defaultParallelism))
+    aligned = stored(texts.mapInArrow(align, ALIGNED), "aligned")
     held = aligned.where("pairs is not null").select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "e")).select("block", "at", F.col("e.pairs").alias("pair"), F.col("e.counts").alias("n"))
     totals = held.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(F.lit(2**32 - 1)))
     totals = stored(totals, "totals")

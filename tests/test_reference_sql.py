@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wardhouse.plans import analytics, cube, encounters, loads, patients, quality, reports
+from wardhouse.plans import analytics, cube, encounters, loads, mart, patients, quality, reports
 from wardhouse.sources import SOURCE_TABLES
 from wardhouse.streaming import jobs
 
@@ -24,6 +24,8 @@ PAIRS = {
     "dimension_members": (cube.dimension_members, cube.DIMENSION_MEMBERS_SQL),
     "covid_cost_before_after": (patients.covid_cost_before_after, patients.COVID_COST_BEFORE_AFTER_SQL),
     "daily_inpatient_census": (patients.daily_inpatient_census, patients.DAILY_INPATIENT_CENSUS_SQL),
+    "publish_encounter_mart": (mart.publish_encounter_mart, mart.PUBLISH_ENCOUNTER_MART_SQL),
+    "publish_reports": (mart.publish_reports, mart.PUBLISH_REPORTS_SQL),
     "total_cost": (reports.total_cost, reports.TOTAL_COST_SQL),
     "report_cost_matrix": (reports.report_cost_matrix, reports.REPORT_COST_MATRIX_SQL),
     "report_payer_share": (reports.report_payer_share, reports.REPORT_PAYER_SHARE_SQL),

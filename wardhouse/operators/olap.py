@@ -97,18 +97,21 @@ def pivot_cube(model: DataFrame, rows: list[str], column: Column, values: list[s
     return model.withColumn("_pivot", column).groupBy(*rows).pivot("_pivot", values).agg(measure()).select(*rows, *values)
 
 
-def star_join(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str, str]], attributes: dict[str, list[str]]) -> DataFrame:
+def star_join(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str, str]], attributes: dict[str, dict[str, str] | list[str]]) -> DataFrame:
     """Join the fact to only the dimensions whose attributes are asked for.
 
     ``dimensions`` maps a name to (dimension, fact key, dimension key); ``attributes`` maps a
-    dimension name to the attribute columns wanted. Facts whose key is NULL or matches nothing
-    keep their measures and show the Unknown member for text attributes.
+    dimension name to the attribute columns wanted, or to {column: name in the result}. Facts whose
+    key is NULL or matches nothing keep their measures and show the Unknown member for text
+    attributes; a NULL attribute of a known member stays NULL.
     """
     out = fact
     for name, cols in attributes.items():
         dim, fk, pk = dimensions[name]
-        picked = dim.select(F.col(pk).alias(f"_{name}_pk"), *cols)
-        out = out.join(picked, out[fk] == F.col(f"_{name}_pk"), "left").drop(f"_{name}_pk")
-        text = [c for c in cols if dict(picked.dtypes)[c] == "string"]
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in text})
+        cols = cols if isinstance(cols, dict) else {c: c for c in cols}
+        key = f"_{name}_pk"
+        picked = dim.select(F.col(pk).alias(key), *[F.col(c).alias(new) for c, new in cols.items()])
+        out = out.join(picked, out[fk] == F.col(key), "left")
+        text = [n for n, kind in picked.dtypes if kind == "string" and n != key]
+        out = out.withColumns({c: F.when(F.col(key).isNull(), F.lit(UNKNOWN)).otherwise(F.col(c)) for c in text}).drop(key)
     return out

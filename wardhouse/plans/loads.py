@@ -210,7 +210,7 @@ FOREIGN = {
     "ConditionKey": ("DimCondition", "ConditionSK"),
     "MedicationKey": ("DimMedication", "MedicationSK"),
     "ProcedureKey": ("DimProcedures", "ProcedureSK"),
-    "DateKey": ("DimDate", "DateKey"),
+    "CalendarKey": ("DimDate", "DateKey"),
 }
 
 
@@ -230,7 +230,7 @@ def warehouse_checks(store: TableStore) -> DataFrame:
         refs = fact.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
         orphans = refs.join(read(dim).select(F.col(pk).alias(fk)), fk, "left_anti")
         v = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
-        parts.append(v.select(F.lit(f"fk_{fk}").alias("check_name"), "violations"))
+        parts.append(v.select(F.lit("fk_DateKey" if fk == "CalendarKey" else f"fk_{fk}").alias("check_name"), "violations"))
     months = P.multi_parent_members(read("DimDate").withColumn("_ym", F.col("Year") * 100 + F.col("Month")), "_ym", "Quarter")
     parts.append(months.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("hier_month_quarter").alias("check_name"), "violations"))
     cities = P.multi_parent_members(read("DimOrganization"), "City", "State")

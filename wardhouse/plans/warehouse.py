@@ -219,6 +219,7 @@ FACT_COLUMNS = [
     "ConditionKey",
     "MedicationKey",
     "ProcedureKey",
+    "CalendarKey",
     "DateKey",
     "PatientID",
     "PayerID",
@@ -296,6 +297,7 @@ def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: date
     enc = _lookup(enc, dims["DimCondition"], "ConditionCode", "ConditionCode", "ConditionSK", "ConditionKey")
     enc = _lookup(enc, dims["DimMedication"], "MedicationID", "MedicationID", "MedicationSK", "MedicationKey")
     enc = _lookup(enc, dims["DimProcedures"], "ProcedureCode", "ProcedureCode", "ProcedureSK", "ProcedureKey")
+    enc = _lookup(enc, dims["DimDate"], "DateKey", "DateKey", "DateKey", "CalendarKey")
     return enc.withColumns(
         {
             "accm_txn_create_time": as_of_literal(as_of),
@@ -309,8 +311,10 @@ def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: date
 def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     """Append new clean encounters to the fact; ids already loaded are skipped, so reruns add none.
 
-    Conflicting ids are written to quarantine. New rows get EncounterSK after the current maximum
-    in ascending id order. The fact is partitioned by the encounter's start year.
+    Conflicting ids are written to quarantine, and so are visits on days outside the calendar, which
+    stay in the fact without a ``CalendarKey``. New rows get EncounterSK after the current maximum in
+    ascending id order. The fact is partitioned by the encounter's start year, and only years that
+    get new rows are written.
     """
     dims = {name: store.read(name) for name in DIMENSIONS}
     missing = [name for name, df in dims.items() if df is None]
@@ -324,10 +328,17 @@ def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) ->
     # The rows are materialised once: key assignment samples and reads them, and the write reads
     # them again, so computing the joins twice would cost more than one checkpoint.
     rows = rows.checkpoint()
+    store.write("quarantine_dates", rows.where("DateKey is not null and CalendarKey is null").select("EncounterID", "DateKey"))
     keys = assign_surrogate_keys(rows, ["EncounterID"], "EncounterSK", current_max_key(current, "EncounterSK"))
     new = rows.join(keys, "EncounterID").select(*FACT_COLUMNS)
-    table = new if current is None else current.select(*FACT_COLUMNS).unionByName(new)
-    return store.write("FactEncounter", table, partition_by=["EncounterYear"])
+    if current is None:
+        return store.write("FactEncounter", new, partition_by=["EncounterYear"])
+    return store.replace_partitions("FactEncounter", lambda stored: stored.select(*FACT_COLUMNS).unionByName(new), "EncounterYear", partition_values(rows))
+
+
+def partition_values(fact: DataFrame) -> list[int | None]:
+    """The start years that occur in fact rows, a handful of values."""
+    return [r[0] for r in fact.select("EncounterYear").distinct().collect()]
 
 
 # -- completions ------------------------------------------------------------------------------
@@ -361,10 +372,18 @@ def apply_completions(fact: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def update_fact_with_feed(store: TableStore, feed: DataFrame) -> DataFrame:
-    fact = store.read("FactEncounter")
+    """Apply a completion feed to the stored fact, writing only the years in which it changes a row."""
     winners, bad = completion_winners(feed)
     store.write("quarantine_completions", bad)
-    return store.write("FactEncounter", apply_completions(fact, winners), partition_by=["EncounterYear"])
+    return complete_fact(store, winners)
+
+
+def complete_fact(store: TableStore, winners: DataFrame) -> DataFrame:
+    """Set completions (txn_id, complete_time) in the stored fact; years that they don't change stay as they are."""
+    winners = winners.select("txn_id", "complete_time").checkpoint()
+    fact = store.read("FactEncounter").select("EncounterID", "accm_txn_complete_time", "EncounterYear")
+    changed = fact.join(winners, F.col("EncounterID") == F.col("txn_id")).where(~F.col("complete_time").eqNullSafe(F.col("accm_txn_complete_time")))
+    return store.replace_partitions("FactEncounter", lambda rows: apply_completions(rows, winners), "EncounterYear", partition_values(changed))
 
 
 def derive_feed(fact: DataFrame, days: int = 2, limit: int = 10) -> DataFrame:

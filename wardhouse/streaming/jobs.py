@@ -211,8 +211,7 @@ class CompletionStream:
             F.col("_w.line_no").alias("line_no"),
         )
         state = self.store.write("completion_state", winners)
-        fact = self.store.read("FactEncounter")
-        self.store.write("FactEncounter", W.apply_completions(fact, state), partition_by=["EncounterYear"])
+        W.complete_fact(self.store, state)
 
 
 def stream_completions_into_fact(

@@ -23,6 +23,7 @@ PAIRS = {
     "cube_payer_class_year": (cube.cube_payer_class_year, cube.CUBE_PAYER_CLASS_YEAR_SQL),
     "dimension_members": (cube.dimension_members, cube.DIMENSION_MEMBERS_SQL),
     "covid_cost_before_after": (patients.covid_cost_before_after, patients.COVID_COST_BEFORE_AFTER_SQL),
+    "overlapping_encounters": (patients.overlapping_encounters, patients.OVERLAPPING_ENCOUNTERS_SQL),
     "daily_inpatient_census": (patients.daily_inpatient_census, patients.DAILY_INPATIENT_CENSUS_SQL),
     "publish_encounter_mart": (mart.publish_encounter_mart, mart.PUBLISH_ENCOUNTER_MART_SQL),
     "publish_reports": (mart.publish_reports, mart.PUBLISH_REPORTS_SQL),

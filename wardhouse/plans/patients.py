@@ -1,12 +1,14 @@
-"""Jobs about persons and their stays: merged identities, the cost of a COVID diagnosis, the census."""
+"""Jobs about persons and their stays: identities, changes between extracts, overlaps, COVID costs, the census."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse import model as M
 from wardhouse.functions import conform as C
+from wardhouse.operators.intervals import overlapping_pairs
+from wardhouse.operators.merge import as_of_literal
 from wardhouse.plans.analytics import identity_labels
 from wardhouse.session import work_dir
 from wardhouse.sources import Sources, TableStore
@@ -70,6 +72,86 @@ def daily_inpatient_census(spark: SparkSession, root: str) -> DataFrame:
     return present.groupBy("organization", "day").agg(F.count_distinct("patient").alias("inpatients"))
 
 
+def overlapping_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of encounters that put one patient in two organizations at the same time, for claims audits."""
+    stays = M.clean_encounters(Sources(spark, root).encounters, ["id", "start", "stop", "patient", "organization", "total_claim_cost"]).select(
+        "id",
+        F.trim("patient").alias("patient"),
+        F.trim("organization").alias("organization"),
+        C.event_time("start").alias("start"),
+        C.event_time("stop").alias("stop"),
+        C.money("total_claim_cost").alias("claim"),
+    )
+    pairs = overlapping_pairs(stays, "patient", "id", "start", "stop", "organization")
+    return pairs.select(
+        F.col("first.patient").alias("patient"),
+        F.col("first.id").alias("first_id"),
+        F.col("second.id").alias("second_id"),
+        F.timestamp_diff("SECOND", F.col("second.start"), F.least("first.stop", "second.stop")).alias("overlap_seconds"),
+        F.col("second.claim").alias("second_claim"),
+    )
+
+
+# -- changes between extracts --------------------------------------------------------------------
+
+
+def patient_changes(extracts: DataFrame) -> DataFrame:
+    """What changed between each extract and the one before it, column by column.
+
+    One row per joined or left patient and per changed value. Copies of a row count once; should an id
+    have several rows in one extract, the smallest counts. All of a patient's extracts are compared
+    in one window, which holds a row per extract.
+    """
+    columns = [c for c in extracts.columns if c not in ("id", "extracted_at")]
+    rows = extracts.where("id is not null and extracted_at is not null").groupBy(F.trim("id").alias("PatientID"), "extracted_at")
+    rows = rows.agg(F.min(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])).alias("new"))
+    times = extracts.select("extracted_at").where("extracted_at is not null").distinct()
+    order = Window.orderBy("extracted_at")  # of the extracts themselves, a row for each
+    times = times.select("extracted_at", F.lag("extracted_at").over(order).alias("before"), F.lead("extracted_at").over(order).alias("next"))
+    own = Window.partitionBy("PatientID").orderBy("extracted_at")
+    seen = rows.join(times, "extracted_at").withColumns(
+        {"old": F.lag("new").over(own), "seen": F.lag("extracted_at").over(own), "again": F.lead("extracted_at").over(own)}
+    )
+    entry = lambda change, at, column=None, old=None, new=None: F.struct(
+        at.alias("extracted_at"),
+        F.lit(change).alias("change"),
+        *[(F.lit(None) if v is None else v).cast("string").alias(n) for n, v in (("column_name", column), ("old_value", old), ("new_value", new))],
+    )
+    at, stayed = F.col("extracted_at"), F.col("seen").eqNullSafe(F.col("before"))
+    entries = [F.when(~stayed & F.col("before").isNotNull(), entry("joined", at))]
+    entries.append(F.when(F.col("next").isNotNull() & ~F.col("again").eqNullSafe(F.col("next")), entry("left", F.col("next"))))
+    for c in columns:
+        old, new = F.col(f"old.{c}"), F.col(f"new.{c}")
+        entries.append(F.when(stayed & F.col("before").isNotNull() & ~old.eqNullSafe(new), entry("changed", at, F.lit(c), old, new)))
+    return seen.select("PatientID", F.inline(F.array_compact(F.array(*entries))))
+
+
+def append_patient_changes(store: TableStore, extracts: DataFrame) -> DataFrame:
+    """Append the changes that the stored log doesn't hold yet, and return the log.
+
+    Extracts arrive in time order. Only those from the one before the last logged extract on are
+    compared, so a run's work depends on what is new. Entries already stored are not added again, also
+    after a run that stopped while it was writing.
+    """
+    log = store.read("PatientChangeLog")
+    if log is None:
+        return store.write("PatientChangeLog", patient_changes(extracts))
+    last = log.agg(F.max("extracted_at")).first()[0]
+    base = last and extracts.where(F.col("extracted_at") < as_of_literal(last)).agg(F.max("extracted_at")).first()[0]
+    recent = extracts.where(F.col("extracted_at") >= as_of_literal(base)) if base else extracts
+    keys = ["PatientID", "extracted_at", "change", "column_name"]
+    found, held = patient_changes(recent).alias("found"), log.select(*keys).alias("held")
+    same = [F.col(f"found.{k}").eqNullSafe(F.col(f"held.{k}")) for k in keys]
+    missing = found.join(held, same, "left_anti").checkpoint()
+    return store.append("PatientChangeLog", missing) if missing.take(1) else log
+
+
+def patient_change_log(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The log of all changes between consecutive patient extracts, brought up to date."""
+    store = TableStore(spark, warehouse_dir or work_dir(spark, "patient-changes"))
+    return append_patient_changes(store, Sources(spark, root).patients)
+
+
 # -- Reference SQL (DuckDB, tables registered under their source names) ------------------------
 
 COVID_COST_BEFORE_AFTER_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
@@ -91,3 +173,10 @@ present AS (
            unnest(generate_series(date_trunc('day', start_time), date_trunc('day', stop_time), INTERVAL 1 DAY)) AS day
     FROM enc WHERE EncounterClass = 'inpatient' AND stop_time >= start_time)
 SELECT organization, CAST(day AS DATE) AS day, count(DISTINCT patient) AS inpatients FROM present GROUP BY 1, 2"""
+
+OVERLAPPING_ENCOUNTERS_SQL = f"""{M.with_ctes(M.ENCOUNTER_MODEL_SQL)},
+stays AS (SELECT * FROM enc WHERE stop_time > start_time AND organization IS NOT NULL)
+SELECT a.patient, a.id AS first_id, b.id AS second_id,
+       date_diff('second', b.start_time, least(a.stop_time, b.stop_time)) AS overlap_seconds, b.TotalClaimCost AS second_claim
+FROM stays a JOIN stays b ON a.patient = b.patient AND a.organization <> b.organization
+ AND (a.start_time, a.id) < (b.start_time, b.id) AND b.start_time < a.stop_time"""

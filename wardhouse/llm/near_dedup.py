@@ -4,12 +4,14 @@ Texts are compared by their sets of five-word shingles. Texts whose signatures a
 meet in a bucket; band and row counts follow from the wanted recall. Every candidate pair is then
 verified on the full shingle sets. Copies are one text throughout, however many there are.
 
-Classes do not need all pairs of a bucket. Its texts are first compared with one of them, and texts
-found similar form a class. Only pairs of a bucket that are still in different classes are compared
-after that, so no link that would join two classes is lost.
+Classes do not need all pairs of a bucket. Each text is first compared with one other, the leader that
+it shares most buckets with, then with the leaders of buckets that this left apart. Texts found similar
+form a class. Only pairs of a bucket that are still in different classes are compared after that, so no
+link that would join two classes is lost.
 
 The number of texts similar to each one does need all pairs. Large buckets are dealt in blocks, and
-each two blocks are compared in one place by matrix products, so that pairs never become rows.
+each two blocks are compared in one place by matrix products, so that pairs never become rows. A text
+travels there as its difference from its leader, which goes along once for all its texts.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.hashing import LETTERS, grams, mix, slices, tokens
@@ -113,12 +115,14 @@ def digests(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(digest, docs.schema)
 
 
-def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """The classes that verified links between different texts form, and what they were found from.
 
     Returns the class of each text linked within a bucket (node, component); the classes that later
-    links joined, in the same form; the texts of each bucket that holds several (bucket, d, n); and
-    their shingles (d, grams). Classes are followed once: the second pass sees classes, not texts.
+    links joined, in the same form; the texts of each bucket that holds several (bucket, d, n);
+    their shingles (d, grams); and each text that is similar to its leader, with the shingles that only
+    one of them has (d, lead, more, less). Classes are followed once: the second pass sees classes, not
+    texts.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     stored = lambda table, name: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
@@ -149,14 +153,23 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     wanted = members.select("d").distinct()
     held = stored(texts.mapInArrow(sets, "d binary, grams array<int>").join(wanted, "d").dropDuplicates(["d"]), "shingles")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, *more: Column) -> DataFrame:
         sides = [held.select(F.col("d").alias(side), F.col("grams").alias(f"{side}_grams"), F.size("grams").alias(f"{side}_n")) for side in "ab"]
         sizes = [side.select(side.columns[0], side.columns[2]) for side in sides]
         alike = pairs.join(sizes[0], "a").join(sizes[1], "b").where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")).select("a", "b")
         both = F.size(F.array_intersect("a_grams", "b_grams"))
-        return alike.join(sides[0], "a").join(sides[1], "b").where(both >= similarity * (F.col("a_n") + F.col("b_n") - both)).select("a", "b")
-
-    links = stored(verified(members.where("d <> lead").select(F.least("lead", "d").alias("a"), F.greatest("lead", "d").alias("b")).distinct()), "links")
+        return alike.join(sides[0], "a").join(sides[1], "b").where(both >= similarity * (F.col("a_n") + F.col("b_n") - both)).select("a", "b", *more)
+
+    led = members.where("d <> lead")
+    closest = led.groupBy("d", "lead").count().groupBy("d").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead"))
+    less = [F.array_except(f"{x}_grams", f"{y}_grams").alias(name) for x, y, name in (("a", "b", "more"), ("b", "a", "less"))]
+    near = stored(verified(closest.select(F.col("d").alias("a"), F.col("lead").alias("b")), *less).withColumnsRenamed({"a": "d", "b": "lead"}), "near")
+    # Where leaders have leaders of their own, a text belongs to the upper one.
+    above = near.select(F.col("d").alias("lead"), F.col("lead").alias("upper"))
+    top = near.select("d", "lead").join(above, "lead", "left").select("d", F.coalesce("upper", "lead").alias("top"))
+    apart = led.join(top, "d", "left").join(top.select(F.col("d").alias("lead"), F.col("top").alias("lead_top")), "lead", "left")
+    apart = apart.where(F.coalesce("top", "d") != F.coalesce("lead_top", "lead")).select(F.least("lead", "d").alias("a"), F.greatest("lead", "d").alias("b")).distinct()
+    links = stored(near.select(F.col("d").alias("a"), F.col("lead").alias("b")).unionAll(verified(apart)), "links")
     classes = connected_components(links)
     placed = members.join(classes, F.col("d") == F.col("node"), "left").select("bucket", "d", F.coalesce("component", "d").alias("c"))
     sizes = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"))
@@ -174,7 +187,7 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     for side in "ab":
         ends = ends.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class")), side, "left")
     merged = connected_components(ends.select(F.coalesce("a_class", "a").alias("a"), F.coalesce("b_class", "b").alias("b")))
-    return classes, merged, shared, held
+    return classes, merged, shared, held, near
 
 
 def common(values: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -194,7 +207,7 @@ def common(values: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.nda
     return out
 
 
-def count_similar(shared: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+def count_similar(shared: DataFrame, held: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
     """For each text the number of different texts similar to it (d, n_links), over all pairs that share a bucket."""
     spark, folder = shared.sparkSession, work_dir(shared.sparkSession, "similar-texts")
 
@@ -211,8 +224,10 @@ def count_similar(shared: DataFrame, held: DataFrame, similarity: float) -> Data
                 rest = rows.slice(edges[-2])
                 edges.pop()
             found = np.zeros(edges[-1], np.int64)
-            (met, met_at), (grams_of, grams_at) = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (rows.column(n).combine_chunks() for n in ("met", "grams")))
-            own = rows.column("own").to_numpy()
+            lists = {n: (c.values.to_numpy(), c.offsets.to_numpy()) for n in ("met", "more", "less") for c in [rows.column(n).combine_chunks()]}
+            met, met_at = lists["met"]
+            of = lambda name, row: lists[name][0][lists[name][1][row] : lists[name][1][row + 1]]
+            own, ids, leads = rows.column("own").to_numpy(), rows.column("d"), rows.column("lead")
             for start, end in zip(edges, edges[1:]):
                 bucket, i, j = places[:, start]
                 left, right = (np.flatnonzero(own[start:end] == block) for block in (i, j))
@@ -224,8 +239,10 @@ def count_similar(shared: DataFrame, held: DataFrame, similarity: float) -> Data
                 if i == j:
                     np.fill_diagonal(pairs, False)
                 if pairs.any():
-                    sizes = np.diff(grams_at[start : end + 1])
-                    both = common(grams_of[grams_at[start] : grams_at[end]], np.repeat(np.arange(end - start), sizes), left, right).astype(np.float64)
+                    whole = {ids[row].as_py(): of("more", row) for row in range(start, end) if own[row] < 0}
+                    sets = [np.append(np.setdiff1d(whole[leads[row].as_py()], of("less", row), True), of("more", row)) if own[row] >= 0 else whole[ids[row].as_py()][:0] for row in range(start, end)]
+                    sizes = np.array([len(x) for x in sets])
+                    both = common(np.concatenate(sets), np.repeat(np.arange(end - start), sizes), left, right).astype(np.float64)
                     pairs &= both >= similarity * (sizes[left][:, None] + sizes[right] - both)
                     found[start + left] += pairs.sum(axis=1)
                     if i != j:
@@ -239,10 +256,15 @@ def count_similar(shared: DataFrame, held: DataFrame, similarity: float) -> Data
     inside = shared.select("bucket", "d").join(buckets, "bucket").select("bucket", "d", "blocks", F.pmod(F.xxhash64("d"), "blocks").alias("own"))
     inside.write.parquet(f"{folder}/inside")
     inside = spark.read.parquet(f"{folder}/inside")
-    texts = held.join(inside.groupBy("d").agg(F.collect_list("bucket").alias("met")), "d").select("d", "met", "grams")
+    none = F.array().cast("array<int>")
+    texts = inside.groupBy("d").agg(F.collect_list("bucket").alias("met")).join(near, "d", "left")
+    texts = texts.select("d", "met", F.coalesce("lead", "d").alias("lead"), F.coalesce("more", none).alias("more"), F.coalesce("less", none).alias("less"))
     spread = inside.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    spread = spread.select("d", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
-    dealt = spread.join(texts, "d").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    place = ["bucket", "i", "j", "own"]
+    spread = spread.select("d", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own").join(texts, "d")
+    leaders = spread.select("bucket", "i", "j", F.lit(-1).cast("long").alias("own"), F.col("lead").alias("d")).distinct().join(held, "d")
+    leaders = leaders.select(*place, "d", F.array().cast("array<long>").alias("met"), F.col("d").alias("lead"), F.col("grams").alias("more"), none.alias("less"))
+    dealt = spread.select(*leaders.columns).unionAll(leaders).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
     return dealt.mapInArrow(count, "d binary, n long").groupBy("d").agg(F.sum("n").alias("n_links"))
 
 
@@ -259,13 +281,13 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     Input columns with the new names are replaced, all others are passed on; a null key comes last.
     """
     docs = docs.drop("class_key", "class_id", "class_size", "n_links", "kept")
-    classes, merged, shared, held = similar_texts(docs, text, similarity, recall)
+    classes, merged, shared, held, near = similar_texts(docs, text, similarity, recall)
     classes = classes.select(F.col("node").alias("_digest"), F.col("component").alias("first_class"))
     merged = merged.select(F.col("node").alias("first_class"), "component")
     rank = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"))
     copies = digests(docs.select(key, text), text).where("_digest is not null").groupBy("_digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
     if count_links:
-        copies = copies.join(count_similar(shared, held, similarity).withColumnRenamed("d", "_digest"), "_digest", "left").fillna(0, ["n_links"])
+        copies = copies.join(count_similar(shared, held, near, similarity).withColumnRenamed("d", "_digest"), "_digest", "left").fillna(0, ["n_links"])
     else:
         copies = copies.withColumn("n_links", F.lit(None).cast("long"))
     linked = copies.join(classes, "_digest", "left").withColumn("first_class", F.coalesce("first_class", "_digest"))

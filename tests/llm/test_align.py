@@ -57,7 +57,7 @@ def made_up(count=150):
     return [None, "", " ", "▁ marked", *(" ".join(rng.choice(words) for _ in range(rng.randrange(1, 40))) for _ in range(count)), *["copied text"] * 70]
 
 
-@pytest.mark.parametrize("block", [1 << 24, 500])
+@pytest.mark.parametrize("block", [1 << 23, 500])
 def test_equals_aligning_byte_by_byte(spark, docs_of, monkeypatch, block):
     monkeypatch.setattr(align, "BLOCK_BYTES", block)
     texts = made_up()

@@ -23,7 +23,7 @@ from wardhouse.llm.hashing import slices
 from wardhouse.llm.pieces import MARK, default_model, piece_encoder
 from wardhouse.session import work_dir
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 ALIGNED = "block long, id binary, copies long, n_a long, n_b long, groups string, links array<int>, pairs array<long>, counts array<long>"
 

@@ -1,4 +1,5 @@
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -48,3 +49,11 @@ def test_passages_go_whichever_earlier_document_holds_them(spark, docs_of):
         texts += [f"{line('a')}\n{line('b')}", f"{line('a')}\n{line('b')}\n{end}", f"{line('c')}\n{line('a')}\n{line('b')}\n{end}"]
         want += [texts[-3], end, line("c")]
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs_of(texts)).collect()} == dict(enumerate(want))
+
+
+def test_very_long_texts_take_time_in_proportion(spark, docs_of):
+    text = "\n".join(str(i) for i in range(1_000_000))
+    began = time.time()
+    rows = {r.doc_id: r for r in drop_repeated_lines(docs_of([text, text])).collect()}
+    assert time.time() - began < 60
+    assert rows[0].text == text and (rows[1].text, rows[1].n_removed) == ("", 1_000_000)

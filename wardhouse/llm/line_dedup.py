@@ -93,14 +93,44 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     places = runs.join(order, "id").select("k", F.struct("missing", "key", "id", "line").alias("place"), "until")
     first = places.groupBy("k").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = places.join(first, "k").where("place > first").groupBy(F.col("place.id").alias("id")).agg(F.collect_list(F.struct("place.line", "until")).alias("runs"))
-    gone = later.select("id", F.expr("array_distinct(flatten(transform(runs, r -> sequence(r.line, r.until - 1))))").alias("gone"))
-    # Lines are counted without the empty ones, which stay.
-    kept = F.expr("""array_join(reduce(split(t, '\\n'), named_struct('n', 0, 'kept', cast(array() as array<string>)),
-        (s, line) -> named_struct('n', s.n + if(line = '', 0, 1), 'kept', if(line <> '' and array_contains(gone, s.n), s.kept, array_append(s.kept, line))), s -> s.kept), '\\n')""")
     counted = lines.select("id", (F.octet_length("hashes") / 8).cast("long").alias("n_lines"))
-    joined = rows.join(counted, "id").join(gone, "id", "left").withColumn("t", F.col(f"row.{text}"))
-    cleaned = joined.withColumn("t", F.when(F.size("gone") > 0, kept).otherwise(F.col("t")))
-    return cleaned.select(*[F.col("t").alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in names], "n_lines", F.coalesce(F.size(F.coalesce("gone", F.expr("cast(array() as array<long>)"))), F.lit(0)).cast("long").alias("n_removed"))
+    cut = rows.join(counted, "id").join(later, "id", "left").select(
+        F.struct(*[F.col(f"row.{c}").alias(c) for c in names if c != text]).alias("rest"),
+        F.col(f"row.{text}").alias("t"),
+        "n_lines",
+        F.col("runs.line").alias("starts"),
+        F.col("runs.until").alias("ends"),
+        F.lit(0).cast("long").alias("n_removed"),
+    )
+    cleaned = cut.mapInArrow(without_runs, cut.schema)
+    return cleaned.select(*[F.col("t").alias(c) if c == text else F.col(f"rest.{c}").alias(c) for c in names], "n_lines", "n_removed")
+
+
+def without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Delete from each text ``t`` the lines from ``starts`` up to ``ends``, in one pass over them.
+
+    Lines are counted without the empty ones, which stay.
+    """
+    for batch in slices(batches, 200):
+        texts, removed = batch.column("t"), [0] * batch.num_rows
+        runs = [batch.column(n) for n in ("starts", "ends")]
+        some = np.flatnonzero(runs[0].is_valid().to_numpy(zero_copy_only=False))
+        if len(some):
+            texts = texts.to_pylist()
+            for row in some.tolist():
+                starts, ends = (column[row].values.to_numpy() for column in runs)
+                open_runs = np.zeros(ends.max() + 1, np.int64)
+                np.add.at(open_runs, starts, 1)
+                np.add.at(open_runs, ends, -1)
+                gone = set(np.flatnonzero(np.cumsum(open_runs)).tolist())
+                number, kept = 0, []
+                for line in texts[row].split("\n"):
+                    if not line or number not in gone:
+                        kept.append(line)
+                    number += line != ""
+                texts[row], removed[row] = "\n".join(kept), len(gone)
+        new = {"t": pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "n_removed": pa.array(removed, pa.int64())}
+        yield pa.RecordBatch.from_arrays([new[f.name].cast(f.type) if f.name in new else batch.column(f.name) for f in batch.schema], schema=batch.schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from wardhouse.llm.token_counts import WORD_START, count_tokens, piece_scores, with_token_counts
+from wardhouse.llm.token_counts import SPACE, count_tokens, piece_scores, with_token_counts
 
 
 def vocabulary():
@@ -25,15 +25,18 @@ def best_of_all(word, scores, byte):
 def test_equals_trying_every_segmentation():
     scores, longest, byte = vocabulary()
     rng = random.Random(2)
-    words = sorted({WORD_START + "".join(rng.choice("theinédr☃") for _ in range(rng.randrange(9))) for _ in range(300)})
+    words = sorted({SPACE + "".join(rng.choice("theinédr☃") for _ in range(rng.randrange(9))) for _ in range(300)})
     assert count_tokens(words, scores, longest, byte) == [best_of_all(w, scores, byte)[1] for w in words]
 
 
 def test_documents(spark, docs_of):
-    texts = [None, "", " \n ", "the", " The  quick\tfox\n", "x" * 100_000, "the " * 50_000, "日本 ☃"]
+    texts = [None, "", " \n ", "a\n\n\nb", "\tif x:\n\t\t    return  y ", "a\x1eb \x1f\x00", "\n" * 5000 + " " * 5000, "the", " The  quick\tfox\n", "x" * 100_000, "the " * 50_000, "日本 ☃"]
     rows = with_token_counts(docs_of(texts).withColumn("n_tokens", F.lit("x"))).collect()
     model = vocabulary()
     for row in rows:
-        words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id] or "")
-        assert (row.n_words, row.n_tokens) == (len(words), sum(count_tokens([WORD_START + w], *model)[0] for w in words))
+        text = texts[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        parts = re.findall(r" ?[^\x20\x09-\x0D]+(?:(?! ?[^\x20\x09-\x0D])[\x20\x09-\x0D])*|[\x20\x09-\x0D]+?(?= ?[^\x20\x09-\x0D]|\Z)", " " + text if text else "")
+        assert "".join(parts) == (" " + text if text else "")
+        assert (row.n_words, row.n_tokens) == (len(words), sum(count_tokens([p.replace(" ", SPACE)], *model)[0] for p in parts))
     assert len(rows) == len(texts) and with_token_counts(docs_of([])).count() == 0

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.hashing import slices
 
-WORD_START = "▁"
+SPACE = "▁"
+#: A word with the space before it; a mark before each cuts a text into words.
+WORD, MARK = r" ?[^\x20\x09-\x0D]+", "\x1e"
 
 
 @functools.lru_cache(maxsize=1)
@@ -67,8 +69,9 @@ def count_tokens(words: list[str], scores: dict[str, float], longest: int, byte:
 def with_token_counts(docs: DataFrame, model: str | None = None, text: str = "text") -> DataFrame:
     """Add ``n_words`` and ``n_tokens`` to each document.
 
-    Words are what ASCII white space separates; each is segmented with a mark for the space before
-    it, and white space is not counted by itself. Null and empty texts have none. ``model`` is a
+    Words are what ASCII white space separates. A text is segmented word by word, each with the space
+    before it and any other white space up to the next word, so the tokens cover the whole text. As
+    the vocabulary wants it, one more space comes first. Null and empty texts have none. ``model`` is a
     vocabulary file, by default the 32,000 pieces in ``TOKENIZER_DIR``. Input columns with the new
     names are replaced, all others are passed on; every input row gives one output row.
     """
@@ -76,18 +79,22 @@ def with_token_counts(docs: DataFrame, model: str | None = None, text: str = "te
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.drop("n_words", "n_tokens").withColumns({"n_words": F.lit(0).cast("long"), "n_tokens": F.lit(0).cast("long")})
 
+    space, none = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2000):
-            texts = pc.ascii_trim(batch.column(text).cast(pa.large_string()).fill_null(""), " \t\n\x0b\x0c\r")
-            parts = pc.split_pattern_regex(texts, r"[\x20\x09-\x0D]+")
+            texts = batch.column(text).cast(pa.large_string()).fill_null("")
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(space, texts, none))
+            texts = pc.replace_substring(texts, MARK, "\x1f")  # both are one byte that no piece covers
+            parts = pc.split_pattern(pc.replace_substring_regex(texts, WORD, MARK + r"\0"), MARK)
             words, splits = parts.flatten().dictionary_encode(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
-            distinct = words.dictionary.to_pylist()
+            distinct = pc.replace_substring(words.dictionary, " ", SPACE).to_pylist()
             order = sorted(range(len(distinct)), key=distinct.__getitem__)
             each = np.zeros(len(distinct), np.int64)
-            each[order] = count_tokens([WORD_START + distinct[i] if distinct[i] else "" for i in order], *piece_scores(sent.value))
+            each[order] = count_tokens([distinct[i] for i in order], *piece_scores(sent.value))
             until = np.concatenate([[0], np.cumsum(each[words.indices.to_numpy()])])
-            empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
-            columns = [*batch.columns[:-2], pa.array(np.diff(splits) - empty, pa.int64()), pa.array(np.diff(until[splits]), pa.int64())]
+            # What stands before the first mark is white space or nothing, not a word.
+            columns = [*batch.columns[:-2], pa.array(np.diff(splits) - 1, pa.int64()), pa.array(np.diff(until[splits]), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
     return docs.mapInArrow(count, docs.schema)

@@ -43,6 +43,14 @@ def test_odd_rows_and_no_labels(spark, docs_of):
     assert score_severity(docs_of([]), model).count() == 0
 
 
+def test_text_keys_that_repeat(spark):
+    texts, toxic = made_up(200, 3)
+    docs = spark.createDataFrame([(f"d{i}", text) for i, text in enumerate(texts)] * 2 + [(None, "x")], "name string, text string")
+    labels = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(toxic)], "name string, toxic int")
+    rows = score_severity(docs, fit_severity(docs, labels, key="name")).where("name is not null").collect()
+    assert sum(r.toxic == toxic[int(r.name[1:])] for r in rows) >= 0.98 * 400
+
+
 def test_stems_end_with_their_word():
     row, key, share = stems(pa.array(["abcdef abc", None, "abcd", "efgh"]))
     names = [int(k).to_bytes(8, "big")[1:].lstrip(b"\0")[: int(k) >> 56] for k in key]

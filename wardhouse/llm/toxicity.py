@@ -100,19 +100,21 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grades:
 def fit_severity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 10_000, features: int = 4096) -> SeverityModel:
     """Learn from at most ``sample`` labelled documents and ``features`` stems.
 
+    A stem has to occur in more than two of these documents. Keys may be of any type; of documents
+    with the same key, the text that sorts first is learned from.
     ``labels`` has the key and ``toxic`` (0 or 1). Toxic documents are graded 1, or 2 where the stems
     that set toxic documents apart are denser than in half of them; all others are graded 0.
     """
     chosen = labels.where(f"{key} is not null and toxic is not null").select(F.col(key).alias("k"), F.col("toxic").cast("int").alias("toxic")).distinct().orderBy(F.xxhash64("k"), "k", "toxic").limit(sample)
-    labelled = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null").join(F.broadcast(chosen), "k")
+    labelled = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null").join(F.broadcast(chosen), "k").groupBy("k", "toxic").agg(F.min("t").alias("t"))
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
             row, stem, share = stems(batch.column("t"))
             pick = pa.array(row)
-            yield pa.RecordBatch.from_pydict({"k": batch.column("k").take(pick), "toxic": batch.column("toxic").take(pick), "stem": stem, "share": share})
+            yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic").take(pick), "stem": stem, "share": share})
 
-    rows = labelled.select("k", "toxic", "t").mapInArrow(held, "k long, toxic int, stem long, share double")
+    rows = labelled.select("toxic", "t").mapInArrow(held, "toxic int, stem long, share double")
     total = labelled.groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in total}
     if not n.get(1) or not n.get(0):

@@ -22,7 +22,7 @@ from wardhouse.session import work_dir
 #: The token that ends each document, and stands before the first word of the next.
 END = np.uint64(0x5851F42D4C957F2D)
 #: How many occurrences of a context the next lower order weighs, for pairs and for triples.
-STRENGTH = (20.0, 5.0)
+STRENGTH = (300.0, 5.0)
 BLOCK_BYTES = 12 << 20
 BLOCKS_PER_SHARD = 2
 CONTEXT_BITS, SUCCESSOR_BITS = 20, 28

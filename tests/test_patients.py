@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from wardhouse.plans.patients import merge_duplicate_patients
+from wardhouse.plans.patients import merge_duplicate_patients, patient_at_visit
 from wardhouse.plans.quality import enforce_declared_schema, quarantine_invalid_rows
 from wardhouse.sources import SOURCE_SCHEMAS, STAGING_ORDER, TableStore
 
@@ -60,3 +60,15 @@ def test_quarantine_stages_valid_rows_of_every_source(spark, tmp_path):
     assert quarantine_invalid_rows(spark, str(tmp_path), str(tmp_path / "out")).count() == 5
     store = TableStore(spark, str(tmp_path / "out"))
     assert {t: store.read(f"valid_{t}").count() for t in ("encounters", "medications", "procedures", "completions")} == {"encounters": 1, "medications": 1, "procedures": 0, "completions": 1}
+
+
+def test_address_valid_at_each_visit(spark, tmp_path):
+    times = [datetime(2020, month, 1) for month in (1, 2, 3)]
+    write(spark, tmp_path, "patients", [{"id": "a", "address": address, "extracted_at": at} for address, at in zip(("x", "y", "x"), times)])
+    starts = {"1": "2019-05-01T00:00:00Z", "2": "2020-01-31T23:59:59Z", "3": "2020-02-01T00:00:00Z", "4": "2021-01-01T00:00:00Z", "5": "soon"}
+    visits = [{"id": i, "patient": " a", "start": start} for i, start in starts.items()]
+    write(spark, tmp_path, "encounters", visits + [{"id": "6", "patient": "b", "start": starts["4"]}, {"id": "7", "start": starts["4"]}])
+    rows = patient_at_visit(spark, str(tmp_path)).collect()
+    found = {r.EncounterID: (r.Address, r.BeforeHistory) for r in rows}
+    assert len(rows) == 7
+    assert found == {"1": ("x", True), "2": ("x", False), "3": ("y", False), "4": ("x", False)} | dict.fromkeys("567", (None, None))

@@ -10,6 +10,7 @@ from wardhouse.functions import conform as C
 from wardhouse.operators.intervals import overlapping_pairs
 from wardhouse.operators.merge import as_of_literal
 from wardhouse.plans.analytics import identity_labels
+from wardhouse.plans.warehouse import load_patient_dim
 from wardhouse.session import work_dir
 from wardhouse.sources import Sources, TableStore
 
@@ -40,6 +41,29 @@ def merge_duplicate_patients(spark: SparkSession, root: str, warehouse_dir: str
     )
 
 
+def patient_at_visit(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each clean encounter with the patient version, and so the address, valid when it started.
+
+    A version holds from its start until just before its end. Visits before the first extract take
+    the patient's first known version and have ``BeforeHistory`` set. Unknown patients and unreadable
+    start times give no version. A patient has a version per change of address at most, so each visit
+    is compared with a few rows, however many visits the patient has.
+    """
+    src = Sources(spark, root)
+    dim = load_patient_dim(TableStore(spark, warehouse_dir or work_dir(spark, "patient-at-visit")), src.patients)
+    earlier = F.lag("StartDate").over(Window.partitionBy("PatientID").orderBy("StartDate"))
+    versions = dim.select("PatientSK", "PatientID", "Address", "City", "State", "StartDate", "EndDate", earlier.isNull().alias("_first"))
+    visits = M.clean_encounters(src.encounters, ["id", "patient", "start"]).select(
+        F.col("id").alias("EncounterID"), F.trim("patient").alias("_patient"), C.event_time("start").alias("VisitStart")
+    )
+    begun = F.col("_first") | (F.col("VisitStart") >= F.col("StartDate"))
+    open_still = F.col("EndDate").isNull() | (F.col("VisitStart") < F.col("EndDate"))
+    valid = (F.col("_patient") == F.col("PatientID")) & F.col("VisitStart").isNotNull() & begun & open_still
+    return visits.join(versions, valid, "left").select(
+        "EncounterID", "VisitStart", "PatientID", "PatientSK", "Address", "City", "State", (F.col("VisitStart") < F.col("StartDate")).alias("BeforeHistory")
+    )
+
+
 def covid_cost_before_after(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """Claim cost of each COVID patient in the days before the first diagnosis and from it on."""
     src = Sources(spark, root)

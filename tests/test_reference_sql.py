@@ -11,7 +11,7 @@ import pytest
 
 from wardhouse.plans import analytics, cube, encounters, loads, mart, patients, quality, reports
 from wardhouse.sources import SOURCE_TABLES
-from wardhouse.streaming import jobs
+from wardhouse.streaming import alerts, jobs
 
 PAIRS = {
     "rollup_calendar": (cube.rollup_calendar, cube.ROLLUP_CALENDAR_SQL),
@@ -94,6 +94,7 @@ PAIRS = {
     "load_organization_dimension": (loads.load_organization_dimension, loads.LOAD_ORGANIZATION_DIMENSION_SQL),
     "load_provider_dimension": (loads.load_provider_dimension, loads.LOAD_PROVIDER_DIMENSION_SQL),
     "delete_organization_rows": (loads.delete_organization_rows, loads.DELETE_ORGANIZATION_ROWS_SQL),
+    "stream_debt_alerts": (alerts.stream_debt_alerts, alerts.STREAM_DEBT_ALERTS_SQL),
     "stream_daily_org_cost": (jobs.stream_daily_org_cost, jobs.STREAM_DAILY_ORG_COST_SQL),
     "stream_encounter_fact_append": (jobs.stream_encounter_fact_append, jobs.STREAM_ENCOUNTER_FACT_APPEND_SQL),
     "stream_completions_into_fact": (jobs.stream_completions_into_fact, jobs.STREAM_COMPLETIONS_INTO_FACT_SQL),

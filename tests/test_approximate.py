@@ -25,6 +25,20 @@ def test_approx_distinct_patients_within_tolerance(spark, smoke_dir):
     assert close >= 0.95 * len(exact)
 
 
+def test_small_organizations_do_not_reserve_room_for_a_large_one(spark, smoke_dir, tmp_path):
+    enc = Sources(spark, smoke_dir).encounters.limit(1)
+    visits = spark.range(300).select(F.col("id").cast("string").alias("id"), (F.col("id") % 3).cast("string").alias("patient"))
+    rows = enc.drop("id", "patient", "organization", "start").crossJoin(visits).withColumns(
+        {"patient": F.when(F.col("patient") == "0", " ").otherwise(F.col("patient")), "organization": F.lit("made-up"), "start": F.lit("2020-01-02T03:04:05Z")}
+    )
+    rows.select(*enc.columns).write.parquet(str(tmp_path / "encounters.parquet"))
+    found = analytics.approx_distinct_patients_by_org(spark, str(tmp_path))
+    # A patient that is blank after trimming is a value like any other.
+    assert [tuple(r) for r in found.collect()] == [("made-up", "2020-01", 3.0)]
+    # The registers of approx_count_distinct take their full size in every group from the first row on.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approx_quantiles_within_one_percent_of_rank(spark, smoke_dir):
     got = {r.EncounterClass: r for r in encounters.approx_claim_cost_quantiles(spark, smoke_dir).collect()}
     enc = M.clean_encounters(Sources(spark, smoke_dir).encounters)

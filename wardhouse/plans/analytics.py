@@ -3,6 +3,8 @@ age bands, trends, the pandemic's cost, approximate statistics, forecasts and pa
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -179,14 +181,18 @@ def covid_monthly_cost_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_patients_by_org(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients per organization and start month (HyperLogLog++ sketches).
+    """Approximate distinct patients per organization and start month (HyperLogLog sketches).
 
-    Each task keeps one small sketch per (organization, month) and sketches merge in the final
-    aggregate, so a hot organization costs a sketch, not its patient list.
+    A sketch grows with the patients it has seen up to a fixed size, so the many small organizations
+    cost little and a hot one costs a sketch, not its patient list. ``rsd`` is the relative standard
+    error of the estimates.
     """
+    bits = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     enc = M.encounter_model(Sources(spark, root).encounters).where(F.col("start_time").isNotNull())
+    # Sketches leave out empty text, so the patients' hashes are counted.
+    patient = F.when(F.col("patient").isNotNull(), F.xxhash64("patient"))
     return enc.groupBy(F.col("organization"), C.month_text("start_time").alias("month")).agg(
-        F.approx_count_distinct("patient", rsd).cast("double").alias("approx_patients")
+        F.hll_sketch_estimate(F.hll_sketch_agg(patient, bits)).cast("double").alias("approx_patients")
     )
 
 

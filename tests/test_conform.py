@@ -103,3 +103,12 @@ def test_times_keep_their_wall_clock_in_every_session_zone(spark):
 def test_money_text_rounds_once(spark):
     df = spark.createDataFrame([("0.00499999999999",), ("0.005",), ("-0.005",)], "s string")
     assert [str(r[0]) for r in df.select(C.money_text("s")).collect()] == ["0.00", "0.01", "-0.01"]
+
+
+def test_packed_keys_stay_apart_and_come_back(spark):
+    # Made-up keys: a UUID, texts that look like one, and the characters of its 16 bytes.
+    keys = ["00000000-0000-4000-8000-00000000000a", "00000000-0000-4000-8000-00000000000A", "00000000-0000-4000-8000-00000000000a\n", "0000000000004000800000000000000a", "", "ü 7", None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string").withColumn("p", C.packed_key("k"))
+    got = df.select("p", C.unpacked_key("p")).collect()
+    assert [r[1] for r in got] == keys
+    assert len({r[0] and bytes(r[0]) for r in got}) == len(keys) and len(got[0][0]) == 17

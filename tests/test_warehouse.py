@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardhouse import model as M
 from wardhouse.plans import loads, mart
 from wardhouse.plans import warehouse as W
+from wardhouse.session import checkpoint_root
 from wardhouse.sources import Sources, TableStore
 
 
@@ -78,6 +79,17 @@ def test_a_feed_writes_only_the_years_it_changes(spark, smoke_dir, warehouse_dir
     assert rows() == after and store.complete_versions("FactEncounter") == versions
 
 
+def test_a_load_stores_its_wide_rows_once(spark, smoke_dir, warehouse_dir):
+    size = lambda: sum(os.path.getsize(os.path.join(path, n)) for path, _, names in os.walk(checkpoint_root(spark).removeprefix("file:")) for n in names)
+    load = W.Warehouse.at(spark, smoke_dir, warehouse_dir)
+    load.load_dimensions()
+    before = size()
+    fact = W.load_fact(load.store, load.sources, W.DEFAULT_AS_OF)
+    # Apart from the fact itself, only numbered ids are kept: less than 150 bytes for each.
+    assert 0 < size() - before < 150 * fact.count()
+    assert all("zstd" in name for names in _files(f"{warehouse_dir}/FactEncounter").values() for name in names)
+
+
 def test_partitions_without_rows_are_gone(spark, warehouse_dir):
     store = TableStore(spark, warehouse_dir)
     store.write("t", spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "x string, y int"), ["y"])

@@ -127,3 +127,24 @@ def text_length(c: str | Column) -> Column:
 def month_text(c: str | Column) -> Column:
     """yyyy-MM text of a timestamp or date."""
     return F.date_format(_col(c), "yyyy-MM")
+
+
+UUID_TEXT = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
+
+def packed_key(c: str | Column) -> Column:
+    """A text key as bytes that are cheap to shuffle: a UUID as its 16 bytes, other text as it is.
+
+    The first byte says which, so different keys stay different; :func:`unpacked_key` gives the text back.
+    """
+    c = _col(c)
+    uuid = F.concat(F.lit(b"\x00"), F.unhex(F.translate(c, "-", "")))
+    return F.when(c.rlike(UUID_TEXT), uuid).otherwise(F.concat(F.lit(b"\x01"), c.cast("binary")))
+
+
+def unpacked_key(c: str | Column) -> Column:
+    """The text of a key packed by :func:`packed_key`."""
+    c = _col(c)
+    digits = F.lower(F.hex(F.substring(c, 2, 16)))
+    uuid = F.concat_ws("-", *[F.substring(digits, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    return F.when(F.substring(c, 1, 1) == F.lit(b"\x00"), uuid).otherwise(F.substring(c, 2, 2**31 - 1).cast("string"))

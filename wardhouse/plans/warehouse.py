@@ -280,24 +280,46 @@ def _lookup(
     return joined.drop("_bk")
 
 
+# Dimensions that grow with the encounters: the encounter's column, the dimension's key and surrogate
+# key, and the names that the fact gives to both.
+MEMBERS = {
+    "DimPatient": ("patient", "PatientID", "PatientSK", "PatientKey"),
+    "DimProvider": ("provider", "ProviderID", "ProviderSK", "ProviderKey"),
+    "DimOrganization": ("organization", "OrgID", "OrgSK", "OrgKey"),
+}
+
+
+def member_keys(encounters: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The surrogate keys of each encounter's patient, provider and organization, by EncounterID.
+
+    These dimensions can be too large to copy to every task, and then each lookup moves all rows. So only
+    packed keys are looked up here, and the rest of an encounter stays where it is. Rows that repeat an id
+    are merged; what an id with conflicting rows gets means nothing.
+    """
+    rows = encounters.select(*[C.packed_key(F.trim(c)).alias(c) for c in ("id", *[column for column, *_ in MEMBERS.values()])]).where("id is not null")
+    for name, (column, key, sk, sk_name) in MEMBERS.items():
+        dim = dims[name].where("IsCurrent") if name == "DimPatient" else dims[name]
+        rows = _lookup(rows, dim.withColumn(key, C.packed_key(key)), column, key, sk, sk_name).drop(column)
+    names = [sk_name for *_, sk_name in MEMBERS.values()]
+    return rows.select(C.unpacked_key("id").alias("EncounterID"), *names).groupBy("EncounterID").agg(*[F.min(n).alias(n) for n in names])
+
+
 def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     """Fact rows for every clean encounter, keyed through all eight dimensions (no EncounterSK).
 
-    The chosen clinical codes are joined first: cleaning left the encounters hash-partitioned by
-    id, so joining the per-encounter clinical aggregates on that id needs no further shuffle of
-    the encounters. Dimension lookups follow.
+    Cleaning leaves the encounters hash-partitioned by id. What is joined on that id, the chosen clinical
+    codes and the keys of large dimensions, needs no further shuffle of the encounters. The other
+    dimensions are small, and so is the calendar, whose size is fixed.
     """
     enc = M.encounter_model(src["encounters"]).withColumnRenamed("id", "EncounterID")
     enc = attach_lines(enc, clinical_lines(src["conditions"], src["medications"], src["procedures"]))
-    current_patients = dims["DimPatient"].where(F.col("IsCurrent"))
-    enc = _lookup(enc, current_patients, "patient", "PatientID", "PatientSK", "PatientKey", "PatientID")
+    enc = enc.join(member_keys(src["encounters"], dims), "EncounterID", "left")
+    enc = enc.withColumns({key: F.when(F.col(sk_name).isNotNull(), F.col(column)) for column, key, _, sk_name in MEMBERS.values()})
     enc = _lookup(enc, dims["DimPayer"], "payer", "PayerID", "PayerSK", "PayerKey", "PayerID")
-    enc = _lookup(enc, dims["DimProvider"], "provider", "ProviderID", "ProviderSK", "ProviderKey", "ProviderID")
-    enc = _lookup(enc, dims["DimOrganization"], "organization", "OrgID", "OrgSK", "OrgKey", "OrgID")
     enc = _lookup(enc, dims["DimCondition"], "ConditionCode", "ConditionCode", "ConditionSK", "ConditionKey")
     enc = _lookup(enc, dims["DimMedication"], "MedicationID", "MedicationID", "MedicationSK", "MedicationKey")
     enc = _lookup(enc, dims["DimProcedures"], "ProcedureCode", "ProcedureCode", "ProcedureSK", "ProcedureKey")
-    enc = _lookup(enc, dims["DimDate"], "DateKey", "DateKey", "DateKey", "CalendarKey")
+    enc = _lookup(enc, F.broadcast(dims["DimDate"]), "DateKey", "DateKey", "DateKey", "CalendarKey")
     return enc.withColumns(
         {
             "accm_txn_create_time": as_of_literal(as_of),
@@ -322,18 +344,20 @@ def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) ->
         raise RuntimeError(f"load the dimensions first: {', '.join(missing)}")
     store.write("quarantine_encounters", conflicting_keys(src["encounters"], "id"))
     current = store.read("FactEncounter")
-    rows = fact_rows(src, dims, as_of)
+    # New ids are numbered on their own, with no more than their day: the wide rows are then built and written in one pass.
+    start = C.event_time("start")
+    ids = M.clean_encounters(src["encounters"], ["id", "start"]).select(
+        F.col("id").alias("EncounterID"), C.date_key(start).alias("DateKey"), F.year(start).alias("EncounterYear")
+    )
     if current is not None:
-        rows = rows.join(current.select("EncounterID"), "EncounterID", "left_anti")
-    # The rows are materialised once: key assignment samples and reads them, and the write reads
-    # them again, so computing the joins twice would cost more than one checkpoint.
-    rows = rows.checkpoint()
-    store.write("quarantine_dates", rows.where("DateKey is not null and CalendarKey is null").select("EncounterID", "DateKey"))
-    keys = assign_surrogate_keys(rows, ["EncounterID"], "EncounterSK", current_max_key(current, "EncounterSK"))
-    new = rows.join(keys, "EncounterID").select(*FACT_COLUMNS)
+        ids = ids.join(current.select("EncounterID"), "EncounterID", "left_anti")
+    keys = assign_surrogate_keys(ids, ["EncounterID"], "EncounterSK", current_max_key(current, "EncounterSK"), whole_rows=True)
+    outside = keys.where("DateKey is not null").join(F.broadcast(dims["DimDate"].select("DateKey")), "DateKey", "left_anti")
+    store.write("quarantine_dates", outside.select("EncounterID", "DateKey"))
+    new = fact_rows(src, dims, as_of).join(keys.select("EncounterID", "EncounterSK"), "EncounterID").select(*FACT_COLUMNS)
     if current is None:
         return store.write("FactEncounter", new, partition_by=["EncounterYear"])
-    return store.replace_partitions("FactEncounter", lambda stored: stored.select(*FACT_COLUMNS).unionByName(new), "EncounterYear", partition_values(rows))
+    return store.replace_partitions("FactEncounter", lambda stored: stored.select(*FACT_COLUMNS).unionByName(new), "EncounterYear", partition_values(keys), keeps_rows=True)
 
 
 def partition_values(fact: DataFrame) -> list[int | None]:
@@ -383,7 +407,7 @@ def complete_fact(store: TableStore, winners: DataFrame) -> DataFrame:
     winners = winners.select("txn_id", "complete_time").checkpoint()
     fact = store.read("FactEncounter").select("EncounterID", "accm_txn_complete_time", "EncounterYear")
     changed = fact.join(winners, F.col("EncounterID") == F.col("txn_id")).where(~F.col("complete_time").eqNullSafe(F.col("accm_txn_complete_time")))
-    return store.replace_partitions("FactEncounter", lambda rows: apply_completions(rows, winners), "EncounterYear", partition_values(changed))
+    return store.replace_partitions("FactEncounter", lambda rows: apply_completions(rows, winners), "EncounterYear", partition_values(changed), keeps_rows=True)
 
 
 def derive_feed(fact: DataFrame, days: int = 2, limit: int = 10) -> DataFrame:

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 PART = ".part"
 
+# Keys are mostly hexadecimal text, which zstd stores in about half the space.
+CODEC = "zstd"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -84,26 +87,27 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the stored table."""
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", CODEC)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._next(name))
         return self.read(name)
 
-    def replace_partitions(self, name: str, change: Callable[[DataFrame], DataFrame], column: str, values: list) -> DataFrame:
+    def replace_partitions(self, name: str, change: Callable[[DataFrame], DataFrame], column: str, values: list, keeps_rows: bool = False) -> DataFrame:
         """Store what ``change`` makes of the partitions ``values`` of ``column``; return the table.
 
         ``change`` takes the rows of these partitions and returns their new rows, which stay in the
         same partitions. Other partitions are neither read nor written. If a partition ends up
-        without rows, which no folder can say, the whole table is written.
+        without rows, which no folder can say, the whole table is written. That is looked up first, unless
+        ``keeps_rows`` says that ``change`` never takes a row away.
         """
         table = self.read(name)
         if not values:
             return table
         chosen = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(None in values))
         rows = change(table.where(chosen)).select(*table.columns)
-        if {r[0] for r in rows.select(column).distinct().collect()} == set(values):
-            rows.write.mode("errorifexists").partitionBy(column).parquet(self._next(name, PART))
+        if keeps_rows or {r[0] for r in rows.select(column).distinct().collect()} == set(values):
+            rows.write.mode("errorifexists").option("compression", CODEC).partitionBy(column).parquet(self._next(name, PART))
             return self.read(name)
         return self.write(name, table.where(~chosen).unionAll(rows), [column])
 
@@ -113,5 +117,5 @@ class TableStore:
         A stop may leave some of the rows behind; a caller that adds only what is missing can run again.
         """
         done = self.latest(name)
-        rows.write.mode("append").parquet(self._next(name) if done is None else self._versions(name)[done])
+        rows.write.mode("append").option("compression", CODEC).parquet(self._next(name) if done is None else self._versions(name)[done])
         return self.read(name)

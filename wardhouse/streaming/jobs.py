@@ -24,6 +24,7 @@ from wardhouse.plans import warehouse as W
 from wardhouse.plans.loads import FACT_SQL
 from wardhouse.session import work_dir
 from wardhouse.sources import SOURCE_SCHEMAS, Sources, TableStore, source_path
+from wardhouse.sources.store import CODEC
 
 # -- stream sources and landing ----------------------------------------------------------------
 
@@ -71,7 +72,7 @@ def land_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
     complete attempt per batch, so nothing is counted twice and nothing is overwritten.
     """
     target = f"{folder}/b{batch_id:012d}/a{uuid.uuid4().hex}"
-    batch.write.mode("errorifexists").parquet(target)
+    batch.write.mode("errorifexists").option("compression", CODEC).parquet(target)
 
 
 def landed(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -130,7 +131,9 @@ class EncounterFactStream:
         land_batch(batch, self.raw_dir, batch_id)
         touched = batch.select(F.trim("id").alias("EncounterID")).where(F.col("EncounterID").isNotNull()).distinct()
         raw = landed(self.spark, self.raw_dir, SOURCE_SCHEMAS["encounters"])
-        rows = raw.join(touched, F.trim("id") == F.col("EncounterID"), "left_semi")
+        current = self.store.read("FactEncounter")
+        # Without a fact yet, all landed rows are due.
+        rows = raw if current is None else raw.join(touched, F.trim("id") == F.col("EncounterID"), "left_semi")
         land_batch(conflicting_keys(rows, "id"), self.quarantine_dir, batch_id)
         src = Sources(self.spark, self.root)
         sources = {name: src.table(name) for name in ("conditions", "medications", "procedures")}
@@ -140,11 +143,12 @@ class EncounterFactStream:
         done = self.store.read("completion_state")
         if done is not None:
             fresh = W.apply_completions(fresh, done)
-        current = self.store.read("FactEncounter")
+        ids = M.clean_encounters(rows, ["id"]).select(F.col("id").alias("EncounterID"))
         if current is None:
             kept = None
             fresh = fresh.withColumn("EncounterSK", F.lit(None).cast("long"))
         else:
+            ids = ids.join(current.select("EncounterID"), "EncounterID", "left_anti")
             kept = current.join(touched, "EncounterID", "left_anti").select(*W.FACT_COLUMNS)
             known = current.join(touched, "EncounterID", "left_semi").select(
                 "EncounterID", "EncounterSK", F.struct(*MILESTONES).alias("_stored")
@@ -152,9 +156,8 @@ class EncounterFactStream:
             fresh = fresh.join(known, "EncounterID", "left").withColumns(
                 {c: F.when(F.col("_stored").isNotNull(), F.col(f"_stored.{c}")).otherwise(F.col(c)) for c in MILESTONES}
             )
-        fresh = fresh.checkpoint()
-        new_ids = fresh.where(F.col("EncounterSK").isNull()).select("EncounterID")
-        new_keys = assign_surrogate_keys(new_ids, ["EncounterID"], "_sk", current_max_key(current, "EncounterSK"))
+        # Only ids are numbered apart, so the wide rows are built and written in one pass.
+        new_keys = assign_surrogate_keys(ids, ["EncounterID"], "_sk", current_max_key(current, "EncounterSK"))
         fresh = fresh.join(new_keys, "EncounterID", "left").withColumn(
             "EncounterSK", F.coalesce("EncounterSK", "_sk")
         ).select(*W.FACT_COLUMNS)

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from wardhouse.operators import profile as P
-from wardhouse.operators.dedupe import clean_rows, key_status, last_row_wins
+from wardhouse.functions.conform import unpacked_key
+from wardhouse.operators.dedupe import clean_rows, conflicting_keys, key_status, last_row_wins
 from wardhouse.operators.graph import components_by_shared_values
 from wardhouse.operators.keys import assign_surrogate_keys
 from wardhouse.operators.merge import delete_rows, evolve_columns, type1_merge
@@ -141,3 +142,25 @@ def test_components_follow_a_long_chain_in_random_order(spark):
     links = [(ids[i], f"link {i}") for i in range(999)] + [(ids[i + 1], f"link {i}") for i in range(999)] + [(5000, "alone")]
     got = {r.node: r.component for r in components_by_shared_values(spark.createDataFrame(links, "node int, value string")).collect()}
     assert got == {i: 0 for i in ids} | {5000: 5000}
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_conflicting_keys_take_one_shuffle(spark):
+    rows = [("a ", "x", None), ("a", None, "x"), ("b", "x", "y"), (" b", "x", "y"), ("c", None, None), (None, "x", "y"), (None, "y", "x")]
+    found = conflicting_keys(spark.createDataFrame(rows, "id string, v string, w string"), "id")
+    assert _shuffles(found) == 1
+    assert [r.id for r in found.collect()] == ["a"]
+
+
+def test_packed_keys_give_the_same_clean_rows(spark):
+    # Made-up ids: two UUIDs, one of them repeated with a space, a plain text and a conflict.
+    one, two = "00000000-0000-4000-8000-000000000001", "00000000-0000-4000-8000-000000000002"
+    rows = [(one, two, 1), (f"{one} ", two, 1), (two, " p ", 2), ("plain", None, 3), ("twice", "x", 4), ("twice", "x ", 4)]
+    df = spark.createDataFrame(rows, "id string, patient string, n int")
+    packed = clean_rows(df, "id", ["id", "patient", "n"], ("id", "patient"))
+    assert dict(packed.dtypes) == {"id": "binary", "patient": "string", "n": "int"}
+    got = packed.withColumn("id", unpacked_key("id")).collect()
+    assert sorted(map(str, got)) == sorted(map(str, clean_rows(df, "id", ["id", "patient", "n"]).collect())) and len(got) == 3

@@ -28,12 +28,17 @@ MODEL_COLUMNS = [
 ]
 
 
-def clean_encounters(encounters: DataFrame, carry: list[str] | None = None) -> DataFrame:
+# Text keys among them, which the widest loads shuffle packed.
+MODEL_KEYS = ("id", "patient", "organization", "provider", "payer")
+
+
+def clean_encounters(encounters: DataFrame, carry: list[str] | None = None, pack: tuple[str, ...] = ()) -> DataFrame:
     """Encounters with trimmed ids, identical rows once, and ids whose rows differ left out.
 
-    With ``carry`` only those columns are kept (rows are still compared on all columns).
+    With ``carry`` only those columns are kept (rows are still compared on all columns). With
+    ``pack`` these keys are shuffled packed, and the id stays so (see ``clean_rows``).
     """
-    return clean_rows(encounters, "id", carry)
+    return clean_rows(encounters, "id", carry, pack)
 
 
 def conform_encounters(clean: DataFrame) -> DataFrame:
@@ -68,12 +73,12 @@ def conform_encounters(clean: DataFrame) -> DataFrame:
     )
 
 
-def encounter_model(encounters: DataFrame) -> DataFrame:
+def encounter_model(encounters: DataFrame, pack: tuple[str, ...] = ()) -> DataFrame:
     """Clean and conformed encounters: the base of every cube and report query.
 
     Only the columns the model needs cross the de-duplication shuffles (see ``clean_rows``).
     """
-    return conform_encounters(clean_encounters(encounters, MODEL_COLUMNS))
+    return conform_encounters(clean_encounters(encounters, MODEL_COLUMNS, pack))
 
 
 def payer_names(payers: DataFrame) -> DataFrame:
@@ -134,16 +139,17 @@ def latest_patient_rows(patients: DataFrame) -> DataFrame:
     return trimmed.join(top, ["id", "extracted_at"], "left_semi").dropDuplicates(["id"])
 
 
-def first_clinical_line(lines: DataFrame, date_col: str, take: list[str]) -> DataFrame:
+def first_clinical_line(lines: DataFrame, date_col: str, take: list[str], pack: bool = False) -> DataFrame:
     """Per trimmed encounter, the line with the earliest date, then the lowest trimmed code.
 
     Dates compare as dates or times; empty or unreadable dates sort after readable ones.
-    Returns ``encounter`` plus the ``take`` columns of the chosen line (code is trimmed).
+    Returns ``encounter``, packed with ``pack``, plus the ``take`` columns of the chosen line (code is trimmed).
     """
+    encounter = F.trim("encounter")
     when = C.event_time(date_col)
     when = F.coalesce(when, F.try_to_timestamp(F.col(date_col), F.lit(C.ISO_DATE)).cast("timestamp_ntz"))
     ranked = lines.select(
-        F.trim("encounter").alias("encounter"),
+        (C.packed_key(encounter) if pack else encounter).alias("encounter"),
         F.struct(
             when.isNull().alias("_undated"),
             when.alias("_when"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.conform import packed_key, unpacked_key
+
 FILE_ORDER = ("source_file", "line_no")
 
 
@@ -44,7 +46,7 @@ def row_fingerprint(cols: list[str]) -> list[Column]:
     return [F.xxhash64(*values), F.xxhash64(F.lit("wardhouse"), *values)]
 
 
-def clean_rows(df: DataFrame, key: str, carry: list[str] | None = None) -> DataFrame:
+def clean_rows(df: DataFrame, key: str, carry: list[str] | None = None, pack: tuple[str, ...] = ()) -> DataFrame:
     """One row per clean key: key trimmed, identical rows once, keys whose rows differ left out.
 
     A single aggregate on the key keeps, per key, the smallest and the largest row: the key is
@@ -55,7 +57,8 @@ def clean_rows(df: DataFrame, key: str, carry: list[str] | None = None) -> DataF
     With ``carry``, only those columns travel through the shuffle: rows are compared through a
     128-bit fingerprint of all their columns (two independent 64-bit hashes) instead of in full,
     so wide text a query does not use is never shuffled. Two different rows of one key would have
-    to collide in both hashes to be taken as copies.
+    to collide in both hashes to be taken as copies. Text keys named in ``pack`` travel packed (see
+    ``packed_key``); they come back as text, except ``key`` itself, by which the result is partitioned.
     """
     trimmed = trim_keys(df, key).where(F.col(key).isNotNull())
     if carry is None:
@@ -66,7 +69,7 @@ def clean_rows(df: DataFrame, key: str, carry: list[str] | None = None) -> DataF
         return per_key.where(same).select(key, *[F.col(f"_lo.{c}").alias(c) for c in values])
     values = [c for c in carry if c != key]
     fp1, fp2 = row_fingerprint(trimmed.columns)
-    narrow = trimmed.select(key, *values, fp1.alias("_fp1"), fp2.alias("_fp2"))
+    narrow = trimmed.select(*[packed_key(c).alias(c) if c in pack else c for c in [key, *values]], fp1.alias("_fp1"), fp2.alias("_fp2"))
     per_key = narrow.groupBy(key).agg(
         F.min("_fp1").alias("_lo1"),
         F.max("_fp1").alias("_hi1"),
@@ -75,12 +78,20 @@ def clean_rows(df: DataFrame, key: str, carry: list[str] | None = None) -> DataF
         F.min(F.struct(*[F.col(c) for c in values])).alias("_row"),
     )
     same = (F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))
-    return per_key.where(same).select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
+    found = {c: F.col(f"_row.{c}") for c in values}
+    return per_key.where(same).select(key, *[(unpacked_key(v) if c in pack else v).alias(c) for c, v in found.items()])
 
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
-    """Trimmed keys whose rows differ: the ids a load quarantines."""
-    return key_status(df, key).where(F.col("status") == "conflict").select(key)
+    """Trimmed keys whose rows differ: the ids a load quarantines.
+
+    One aggregate compares the smallest and the largest fingerprint of each key, so rows are shuffled once.
+    """
+    trimmed = trim_keys(df, key).where(F.col(key).isNotNull())
+    fp1, fp2 = row_fingerprint(trimmed.columns)
+    prints = trimmed.select(packed_key(key).alias(key), fp1.alias("_fp1"), fp2.alias("_fp2"))
+    bounds = prints.groupBy(key).agg(*[pick(c).alias(f"{c}_{name}") for c in ("_fp1", "_fp2") for name, pick in (("lo", F.min), ("hi", F.max))])
+    return bounds.where("_fp1_lo <> _fp1_hi or _fp2_lo <> _fp2_hi").select(unpacked_key(key).alias(key))
 
 
 def distinct_lines(df: DataFrame, position: tuple[str, ...] = FILE_ORDER) -> DataFrame:

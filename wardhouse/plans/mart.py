@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse import model as M
+from wardhouse.functions import conform as C
 from wardhouse.operators.olap import star_join
 from wardhouse.plans import warehouse as W
 from wardhouse.plans.loads import FACT_SQL
@@ -71,7 +72,8 @@ def publish_mart(store: TableStore) -> DataFrame:
     }
     day = F.try_to_timestamp(F.col("DateKey").cast("string"), F.lit("yyyyMMdd")).cast("date")
     names = [new for cols in attributes.values() for new in (cols.values() if isinstance(cols, dict) else cols)]
-    flat = star_join(fact, _dimensions(store), attributes).select("EncounterID", day.alias("FullDate"), "EncounterClass", *names, *MEASURES, "EncounterYear")
+    # Lookups in large dimensions move all rows, and so ids travel packed.
+    flat = star_join(W.by_packed_id(fact), _dimensions(store), attributes).select(C.unpacked_key("EncounterID").alias("EncounterID"), day.alias("FullDate"), "EncounterClass", *names, *MEASURES, "EncounterYear")
     mart = store.write("EncounterMart", flat, partition_by=["EncounterYear"])
     _reconcile("EncounterMart", mart, fact, {m: m for m in MEASURES})
     return mart.drop("EncounterYear")

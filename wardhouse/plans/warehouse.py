@@ -240,16 +240,19 @@ FACT_COLUMNS = [
     "EncounterYear",
 ]
 
+# Its keys that are text.
+TEXT_KEYS = ("EncounterID", "PatientID", "PayerID", "ProviderID", "OrgID")
 
-def clinical_lines(conditions: DataFrame, medications: DataFrame, procedures: DataFrame) -> list[DataFrame]:
+
+def clinical_lines(conditions: DataFrame, medications: DataFrame, procedures: DataFrame, pack: bool = False) -> list[DataFrame]:
     """Per encounter, the chosen condition, medication and procedure code (earliest, then lowest).
 
-    Each is one map-side combined aggregate per clinical table, keyed by encounter.
+    Each is one map-side combined aggregate per clinical table, keyed by encounter, packed with ``pack``.
     """
     return [
-        M.first_clinical_line(conditions, "start", ["code"]).withColumnRenamed("code", "ConditionCode"),
-        M.first_clinical_line(medications, "start", ["code"]).withColumnRenamed("code", "MedicationID"),
-        M.first_clinical_line(procedures, "date", ["code"]).withColumnRenamed("code", "ProcedureCode"),
+        M.first_clinical_line(conditions, "start", ["code"], pack).withColumnRenamed("code", "ConditionCode"),
+        M.first_clinical_line(medications, "start", ["code"], pack).withColumnRenamed("code", "MedicationID"),
+        M.first_clinical_line(procedures, "date", ["code"], pack).withColumnRenamed("code", "ProcedureCode"),
     ]
 
 
@@ -290,7 +293,7 @@ MEMBERS = {
 
 
 def member_keys(encounters: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The surrogate keys of each encounter's patient, provider and organization, by EncounterID.
+    """The surrogate keys of each encounter's patient, provider and organization, by packed EncounterID.
 
     These dimensions can be too large to copy to every task, and then each lookup moves all rows. So only
     packed keys are looked up here, and the rest of an encounter stays where it is. Rows that repeat an id
@@ -301,18 +304,19 @@ def member_keys(encounters: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         dim = dims[name].where("IsCurrent") if name == "DimPatient" else dims[name]
         rows = _lookup(rows, dim.withColumn(key, C.packed_key(key)), column, key, sk, sk_name).drop(column)
     names = [sk_name for *_, sk_name in MEMBERS.values()]
-    return rows.select(C.unpacked_key("id").alias("EncounterID"), *names).groupBy("EncounterID").agg(*[F.min(n).alias(n) for n in names])
+    return rows.withColumnRenamed("id", "EncounterID").groupBy("EncounterID").agg(*[F.min(n).alias(n) for n in names])
 
 
 def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     """Fact rows for every clean encounter, keyed through all eight dimensions (no EncounterSK).
 
-    Cleaning leaves the encounters hash-partitioned by id. What is joined on that id, the chosen clinical
-    codes and the keys of large dimensions, needs no further shuffle of the encounters. The other
-    dimensions are small, and so is the calendar, whose size is fixed.
+    Cleaning leaves the encounters hash-partitioned by packed id. What is joined on that id, the chosen
+    clinical codes and the keys of large dimensions, needs no further shuffle of the encounters, and so
+    EncounterID stays packed for what the caller joins; :func:`readable` ends that. The other dimensions
+    are small, and so is the calendar, whose size is fixed.
     """
-    enc = M.encounter_model(src["encounters"]).withColumnRenamed("id", "EncounterID")
-    enc = attach_lines(enc, clinical_lines(src["conditions"], src["medications"], src["procedures"]))
+    enc = M.encounter_model(src["encounters"], M.MODEL_KEYS).withColumnRenamed("id", "EncounterID")
+    enc = attach_lines(enc, clinical_lines(src["conditions"], src["medications"], src["procedures"], pack=True))
     enc = enc.join(member_keys(src["encounters"], dims), "EncounterID", "left")
     enc = enc.withColumns({key: F.when(F.col(sk_name).isNotNull(), F.col(column)) for column, key, _, sk_name in MEMBERS.values()})
     enc = _lookup(enc, dims["DimPayer"], "payer", "PayerID", "PayerSK", "PayerKey", "PayerID")
@@ -330,6 +334,16 @@ def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], as_of: date
     )
 
 
+def by_packed_id(table: DataFrame) -> DataFrame:
+    """The table with its EncounterID packed, to be joined with :func:`fact_rows`."""
+    return table.withColumn("EncounterID", C.packed_key("EncounterID"))
+
+
+def readable(rows: DataFrame) -> DataFrame:
+    """Finished fact rows: EncounterID as text, and the columns in the fact's order."""
+    return rows.withColumn("EncounterID", C.unpacked_key("EncounterID")).select(*FACT_COLUMNS)
+
+
 def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     """Append new clean encounters to the fact; ids already loaded are skipped, so reruns add none.
 
@@ -346,15 +360,16 @@ def load_fact(store: TableStore, src: dict[str, DataFrame], as_of: datetime) ->
     current = store.read("FactEncounter")
     # New ids are numbered on their own, with no more than their day: the wide rows are then built and written in one pass.
     start = C.event_time("start")
-    ids = M.clean_encounters(src["encounters"], ["id", "start"]).select(
+    ids = M.clean_encounters(src["encounters"], ["id", "start"], ("id",)).select(
         F.col("id").alias("EncounterID"), C.date_key(start).alias("DateKey"), F.year(start).alias("EncounterYear")
     )
     if current is not None:
-        ids = ids.join(current.select("EncounterID"), "EncounterID", "left_anti")
+        ids = ids.join(by_packed_id(current.select("EncounterID")), "EncounterID", "left_anti")
+    ids = ids.withColumn("EncounterID", C.unpacked_key("EncounterID"))  # keys follow the order of the text
     keys = assign_surrogate_keys(ids, ["EncounterID"], "EncounterSK", current_max_key(current, "EncounterSK"), whole_rows=True)
     outside = keys.where("DateKey is not null").join(F.broadcast(dims["DimDate"].select("DateKey")), "DateKey", "left_anti")
     store.write("quarantine_dates", outside.select("EncounterID", "DateKey"))
-    new = fact_rows(src, dims, as_of).join(keys.select("EncounterID", "EncounterSK"), "EncounterID").select(*FACT_COLUMNS)
+    new = readable(fact_rows(src, dims, as_of).join(by_packed_id(keys.select("EncounterID", "EncounterSK")), "EncounterID"))
     if current is None:
         return store.write("FactEncounter", new, partition_by=["EncounterYear"])
     return store.replace_partitions("FactEncounter", lambda stored: stored.select(*FACT_COLUMNS).unionByName(new), "EncounterYear", partition_values(keys), keeps_rows=True)
@@ -381,9 +396,13 @@ def completion_winners(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def apply_completions(fact: DataFrame, winners: DataFrame) -> DataFrame:
-    """Set completion time and process hours on matched fact rows; other rows stay as they are."""
-    w = winners.select(F.col("txn_id").alias("EncounterID"), "complete_time")
-    joined = fact.join(w, "EncounterID", "left")
+    """Set completion time and process hours on matched fact rows; other rows stay as they are.
+
+    The fact's text keys are shuffled packed. An EncounterID that is packed already stays so.
+    """
+    keys = [c for c, kind in fact.dtypes if c in TEXT_KEYS and kind == "string"] if dict(fact.dtypes)["EncounterID"] == "string" else []
+    w = winners.select(C.packed_key("txn_id").alias("EncounterID"), "complete_time")
+    joined = fact.withColumns({c: C.packed_key(c) for c in keys}).join(w, "EncounterID", "left")
     hit = F.col("complete_time").isNotNull()
     return joined.withColumns(
         {
@@ -391,6 +410,7 @@ def apply_completions(fact: DataFrame, winners: DataFrame) -> DataFrame:
             "txn_process_time_hours": F.when(
                 hit, C.hour_boundaries("accm_txn_create_time", "complete_time")
             ).otherwise(F.col("txn_process_time_hours")),
+            **{c: C.unpacked_key(c) for c in keys},
         }
     ).select(*fact.columns)
 
@@ -405,8 +425,8 @@ def update_fact_with_feed(store: TableStore, feed: DataFrame) -> DataFrame:
 def complete_fact(store: TableStore, winners: DataFrame) -> DataFrame:
     """Set completions (txn_id, complete_time) in the stored fact; years that they don't change stay as they are."""
     winners = winners.select("txn_id", "complete_time").checkpoint()
-    fact = store.read("FactEncounter").select("EncounterID", "accm_txn_complete_time", "EncounterYear")
-    changed = fact.join(winners, F.col("EncounterID") == F.col("txn_id")).where(~F.col("complete_time").eqNullSafe(F.col("accm_txn_complete_time")))
+    fact = by_packed_id(store.read("FactEncounter").select("EncounterID", "accm_txn_complete_time", "EncounterYear"))
+    changed = fact.join(winners, F.col("EncounterID") == C.packed_key("txn_id")).where(~F.col("complete_time").eqNullSafe(F.col("accm_txn_complete_time")))
     return store.replace_partitions("FactEncounter", lambda rows: apply_completions(rows, winners), "EncounterYear", partition_values(changed), keeps_rows=True)
 
 

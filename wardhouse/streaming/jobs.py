@@ -143,24 +143,25 @@ class EncounterFactStream:
         done = self.store.read("completion_state")
         if done is not None:
             fresh = W.apply_completions(fresh, done)
-        ids = M.clean_encounters(rows, ["id"]).select(F.col("id").alias("EncounterID"))
+        ids = M.clean_encounters(rows, ["id"], ("id",)).select(F.col("id").alias("EncounterID"))
         if current is None:
             kept = None
             fresh = fresh.withColumn("EncounterSK", F.lit(None).cast("long"))
         else:
-            ids = ids.join(current.select("EncounterID"), "EncounterID", "left_anti")
+            ids = ids.join(W.by_packed_id(current.select("EncounterID")), "EncounterID", "left_anti")
             kept = current.join(touched, "EncounterID", "left_anti").select(*W.FACT_COLUMNS)
             known = current.join(touched, "EncounterID", "left_semi").select(
                 "EncounterID", "EncounterSK", F.struct(*MILESTONES).alias("_stored")
             )
-            fresh = fresh.join(known, "EncounterID", "left").withColumns(
+            fresh = fresh.join(W.by_packed_id(known), "EncounterID", "left").withColumns(
                 {c: F.when(F.col("_stored").isNotNull(), F.col(f"_stored.{c}")).otherwise(F.col(c)) for c in MILESTONES}
             )
         # Only ids are numbered apart, so the wide rows are built and written in one pass.
-        new_keys = assign_surrogate_keys(ids, ["EncounterID"], "_sk", current_max_key(current, "EncounterSK"))
-        fresh = fresh.join(new_keys, "EncounterID", "left").withColumn(
-            "EncounterSK", F.coalesce("EncounterSK", "_sk")
-        ).select(*W.FACT_COLUMNS)
+        ids = ids.withColumn("EncounterID", C.unpacked_key("EncounterID"))
+        new_keys = assign_surrogate_keys(ids, ["EncounterID"], "_sk", current_max_key(current, "EncounterSK"), whole_rows=True)
+        fresh = W.readable(
+            fresh.join(W.by_packed_id(new_keys), "EncounterID", "left").withColumn("EncounterSK", F.coalesce("EncounterSK", "_sk"))
+        )
         table = fresh if kept is None else kept.unionByName(fresh)
         self.store.write("FactEncounter", table, partition_by=["EncounterYear"])
 

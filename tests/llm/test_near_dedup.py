@@ -4,7 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from wardhouse.llm.near_dedup import SKETCH, choose_bands, drop_near_duplicates, mark_near_duplicates, sketch_limit
+from wardhouse.llm.near_dedup import SKETCH, choose_bands, compare_similar, drop_near_duplicates, mark_near_duplicates, similar_texts, sketch_limit
 
 
 def shingles(text):
@@ -65,6 +65,24 @@ def test_links_count_every_similar_text(spark, docs_of):
     assert {r.doc_id: r.n_links for r in rows} == {i: want.get(s, 0) for i, s in enumerate(sets)}
 
 
+def test_links_between_classes_grow_with_the_texts(spark, docs_of):
+    """Not with their pairs, of which hundreds of similar texts have many."""
+    rng = random.Random(10)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    texts = [" ".join([*original[:i], f"new{i}", *original[i + 1 :]]) for i in range(200)] * 2 + ["no other text is like this one"]
+    _, _, shared, held, near = similar_texts(docs_of(texts), join_classes=False)
+    alone = spark.createDataFrame([], "node binary, component binary")
+    counts, links = compare_similar(shared, held, near, alone, 0.8)
+    assert {r.n_links for r in counts.collect()} == {199} and counts.count() == 200
+    found = [(bytes(r.a), bytes(r.b)) for r in links.collect()]
+    assert 199 <= len(found) <= 2000
+    home = {x: x for pair in found for x in pair}
+    for _ in home:
+        for a, b in found:
+            home[a] = home[b] = min(home[a], home[b])
+    assert len(home) == 200 and len(set(home.values())) == 1
+
+
 def test_one_row_of_each_class_stays(spark, docs_of):
     texts = ["a b c d e f g"] * 50 + [None, "", "z"]
     docs = docs_of(texts).unionAll(docs_of(texts)).withColumn("doc_id", F.when(F.col("doc_id") < 52, F.col("doc_id")))

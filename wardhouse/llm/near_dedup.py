@@ -6,12 +6,13 @@ verified on the full shingle sets. Copies are one text throughout, however many
 
 Classes do not need all pairs of a bucket. Each text is first compared with one other, the leader that
 it shares most buckets with, then with the leaders of buckets that this left apart. Texts found similar
-form a class. Only pairs of a bucket that are still in different classes are compared after that, so no
+form a class. Pairs of a bucket that are still in different classes are compared after that, so no
 link that would join two classes is lost.
 
 The number of texts similar to each one does need all pairs. Large buckets are dealt in blocks, and
-each two blocks are compared in one place by matrix products, so that pairs never become rows. A text
-travels there as its difference from its leader, which goes along once for all its texts.
+each two blocks are compared in one place by matrix products, so that pairs never become rows. This also
+finds the links that join classes. A text travels there as its difference from its leader, which goes along
+once for all its texts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ SIMILARITY = 0.8
 RECALL = 0.9995
 SKETCH = 1024
 BLOCK = 256
+SLOTS = 1 << 25
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = 128) -> tuple[int, int]:
@@ -115,14 +117,14 @@ def digests(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(digest, docs.schema)
 
 
-def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL, join_classes: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame, DataFrame, DataFrame]:
     """The classes that verified links between different texts form, and what they were found from.
 
     Returns the class of each text linked within a bucket (node, component); the classes that later
     links joined, in the same form; the texts of each bucket that holds several (bucket, d, n);
     their shingles (d, grams); and each text that is similar to its leader, with the shingles that only
     one of them has (d, lead, more, less). Classes are followed once: the second pass sees classes, not
-    texts.
+    texts. Without ``join_classes`` it is left to the caller, and its place in the result is None.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     stored = lambda table, name: table.write.parquet(f"{folder}/{name}") or spark.read.parquet(f"{folder}/{name}")
@@ -151,7 +153,13 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     ranked = shared.join(shared.groupBy("d").agg(F.sum("n").alias("met")), "d")
     members = stored(ranked.select("bucket", "d").join(ranked.groupBy("bucket").agg(F.max(F.struct("met", "d"))["d"].alias("lead")), "bucket"), "members")
     wanted = members.select("d").distinct()
-    held = stored(texts.mapInArrow(sets, "d binary, grams array<int>").join(wanted, "d").dropDuplicates(["d"]), "shingles")
+    # Most texts share no bucket. A bit for each wanted one, in a table of bounded size, keeps nearly all
+    # shingles of the others out of the shuffle.
+    slot = F.pmod(F.xxhash64("d"), F.lit(SLOTS))
+    word, bit = F.floor(slot / 64).alias("word"), (slot % 64).cast("int").alias("bit")
+    marks = wanted.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    marked = texts.mapInArrow(sets, "d binary, grams array<int>").select("*", word, bit).join(F.broadcast(marks), "word").where(F.getbit("bits", F.col("bit")) == 1)
+    held = stored(marked.select("d", "grams").join(wanted, "d").dropDuplicates(["d"]), "shingles")
 
     def verified(pairs: DataFrame, *more: Column) -> DataFrame:
         sides = [held.select(F.col("d").alias(side), F.col("grams").alias(f"{side}_grams"), F.size("grams").alias(f"{side}_n")) for side in "ab"]
@@ -171,6 +179,8 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     apart = apart.where(F.coalesce("top", "d") != F.coalesce("lead_top", "lead")).select(F.least("lead", "d").alias("a"), F.greatest("lead", "d").alias("b")).distinct()
     links = stored(near.select(F.col("d").alias("a"), F.col("lead").alias("b")).unionAll(verified(apart)), "links")
     classes = connected_components(links)
+    if not join_classes:
+        return classes, None, shared, held, near
     placed = members.join(classes, F.col("d") == F.col("node"), "left").select("bucket", "d", F.coalesce("component", "d").alias("c"))
     sizes = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max_by("c", F.struct("n", "c")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
@@ -207,8 +217,26 @@ def common(values: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.nda
     return out
 
 
-def count_similar(shared: DataFrame, held: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
-    """For each text the number of different texts similar to it (d, n_links), over all pairs that share a bucket."""
+def least_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes the smallest one that links ``a[i]`` - ``b[i]`` connect it to."""
+    least = np.arange(size)
+    while True:
+        found, low = least.copy(), np.minimum(least[a], least[b])
+        np.minimum.at(found, a, low)
+        np.minimum.at(found, b, low)
+        found = found[found]
+        if (found == least).all():
+            return least
+        least = found
+
+
+def compare_similar(shared: DataFrame, held: DataFrame, near: DataFrame, classes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Compare all pairs of texts that share a bucket.
+
+    Returns for each text the number of different texts similar to it (d, n_links), and which of the
+    given classes these pairs join (a, b). A comparison gives each class at most one link, so that these
+    grow with the texts, not with their pairs.
+    """
     spark, folder = shared.sparkSession, work_dir(shared.sparkSession, "similar-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +256,8 @@ def count_similar(shared: DataFrame, held: DataFrame, near: DataFrame, similarit
             met, met_at = lists["met"]
             of = lambda name, row: lists[name][0][lists[name][1][row] : lists[name][1][row + 1]]
             own, ids, leads = rows.column("own").to_numpy(), rows.column("d"), rows.column("lead")
+            kinds = rows.column("class").combine_chunks().dictionary_encode()
+            kind, joined = kinds.indices.fill_null(-1).to_numpy(), [np.zeros((2, 0), np.int64)]
             for start, end in zip(edges, edges[1:]):
                 bucket, i, j = places[:, start]
                 left, right = (np.flatnonzero(own[start:end] == block) for block in (i, j))
@@ -247,8 +277,14 @@ def count_similar(shared: DataFrame, held: DataFrame, near: DataFrame, similarit
                     found[start + left] += pairs.sum(axis=1)
                     if i != j:
                         found[start + right] += pairs.sum(axis=0)
-            some = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([rows.column("d").combine_chunks().take(pa.array(some)), pa.array(found[some])], names=["d", "n"])
+                    x, y = np.nonzero(pairs & (kind[start + left][:, None] != kind[start + right]))
+                    if len(x):
+                        joined.append(np.unique(np.stack([kind[start + left[x]], kind[start + right[y]]]), axis=1))
+            some, names = np.flatnonzero(found), kinds.dictionary
+            least = least_linked(len(names), *np.concatenate(joined, axis=1))
+            linked = np.flatnonzero(least != np.arange(len(names)))
+            yield pa.RecordBatch.from_pydict({"d": ids.combine_chunks().take(pa.array(some)), "n": pa.array(found[some]), "other": pa.nulls(len(some), pa.binary())})
+            yield pa.RecordBatch.from_pydict({"d": names.take(pa.array(linked)), "n": pa.nulls(len(linked), pa.int64()), "other": names.take(pa.array(least[linked]))})
 
     # Buckets that hold the same texts are compared once.
     alike = shared.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("d")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "d")).alias("y"))
@@ -257,15 +293,18 @@ def count_similar(shared: DataFrame, held: DataFrame, near: DataFrame, similarit
     inside.write.parquet(f"{folder}/inside")
     inside = spark.read.parquet(f"{folder}/inside")
     none = F.array().cast("array<int>")
-    texts = inside.groupBy("d").agg(F.collect_list("bucket").alias("met")).join(near, "d", "left")
-    texts = texts.select("d", "met", F.coalesce("lead", "d").alias("lead"), F.coalesce("more", none).alias("more"), F.coalesce("less", none).alias("less"))
+    texts = inside.groupBy("d").agg(F.collect_list("bucket").alias("met")).join(near, "d", "left").join(classes.withColumnRenamed("node", "d"), "d", "left")
+    texts = texts.select("d", F.coalesce("component", "d").alias("class"), "met", F.coalesce("lead", "d").alias("lead"), F.coalesce("more", none).alias("more"), F.coalesce("less", none).alias("less"))
     spread = inside.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     place = ["bucket", "i", "j", "own"]
     spread = spread.select("d", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own").join(texts, "d")
     leaders = spread.select("bucket", "i", "j", F.lit(-1).cast("long").alias("own"), F.col("lead").alias("d")).distinct().join(held, "d")
-    leaders = leaders.select(*place, "d", F.array().cast("array<long>").alias("met"), F.col("d").alias("lead"), F.col("grams").alias("more"), none.alias("less"))
+    leaders = leaders.select(*place, "d", F.lit(None).cast("binary").alias("class"), F.array().cast("array<long>").alias("met"), F.col("d").alias("lead"), F.col("grams").alias("more"), none.alias("less"))
     dealt = spread.select(*leaders.columns).unionAll(leaders).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    return dealt.mapInArrow(count, "d binary, n long").groupBy("d").agg(F.sum("n").alias("n_links"))
+    dealt.mapInArrow(count, "d binary, n long, other binary").write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    links = found.where("other is not null").select(F.col("d").alias("a"), F.col("other").alias("b"))
+    return found.where("other is null").groupBy("d").agg(F.sum("n").alias("n_links")), links
 
 
 def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL, count_links: bool = True) -> DataFrame:
@@ -281,13 +320,16 @@ def mark_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     Input columns with the new names are replaced, all others are passed on; a null key comes last.
     """
     docs = docs.drop("class_key", "class_id", "class_size", "n_links", "kept")
-    classes, merged, shared, held, near = similar_texts(docs, text, similarity, recall)
+    classes, merged, shared, held, near = similar_texts(docs, text, similarity, recall, join_classes=not count_links)
+    if count_links:  # this compares all pairs, those between classes too
+        counts, links = compare_similar(shared, held, near, classes, similarity)
+        merged = connected_components(links)
     classes = classes.select(F.col("node").alias("_digest"), F.col("component").alias("first_class"))
     merged = merged.select(F.col("node").alias("first_class"), "component")
     rank = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"))
     copies = digests(docs.select(key, text), text).where("_digest is not null").groupBy("_digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
     if count_links:
-        copies = copies.join(count_similar(shared, held, near, similarity).withColumnRenamed("d", "_digest"), "_digest", "left").fillna(0, ["n_links"])
+        copies = copies.join(counts.withColumnRenamed("d", "_digest"), "_digest", "left").fillna(0, ["n_links"])
     else:
         copies = copies.withColumn("n_links", F.lit(None).cast("long"))
     linked = copies.join(classes, "_digest", "left").withColumn("first_class", F.coalesce("first_class", "_digest"))
